@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from editquiz.operators import evaluate, questions, recommend
 from editquiz.plans.context import EditData
-from editquiz.plans.matrices import content_prior
+from editquiz.plans.factors import VECTORS_CTE
+from editquiz.plans.logs import REVISIONS_CTE
+from editquiz.plans.matrices import MATRIX_CTE, content_prior
 from editquiz.sources import readers
 
 KS = evaluate.DEFAULT_KS
@@ -251,3 +253,144 @@ def topic_cohesion_summary(cohesion: DataFrame) -> DataFrame:
 def bootstrap_mean(spark: SparkSession, data_dir: str, times: int = 1000, seed: int = 42) -> DataFrame:
     coh = topic_cohesion(spark, data_dir).filter(F.col("cohesion").isNotNull())
     return evaluate.bootstrap_mean(coh, "cohesion", times, seed)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the jobs above return; tests compare the two.
+
+EVAL_CTE = MATRIX_CTE + "," + VECTORS_CTE.replace("cat AS (", "cat2 AS (") + """,
+tusers AS (SELECT DISTINCT user_id FROM test),
+topics AS (SELECT DISTINCT topic FROM qlong),
+proj AS (SELECT v.user_id, q.topic, sum(v.n * q.value) AS s FROM visible v JOIN qlong q USING (doc_id)
+         GROUP BY v.user_id, q.topic),
+answers AS (SELECT u.user_id, t.topic, round(coalesce(p.s, 0), 9) AS answer
+            FROM tusers u CROSS JOIN topics t LEFT JOIN proj p ON p.user_id = u.user_id AND p.topic = t.topic),
+hu AS (SELECT DISTINCT user_id FROM holdout),
+hans AS (SELECT * FROM answers WHERE user_id IN (SELECT user_id FROM hu)),
+cuts AS (SELECT quantile_cont(answer, [1/7, 2/7, 3/7, 4/7, 5/7, 6/7]) AS q FROM hans),
+levels AS (SELECT user_id, topic, (len(list_filter(q, lambda x: x < answer)) - 3) / 3.0 AS level FROM hans, cuts),
+cand AS (SELECT * FROM qlong WHERE doc_id IN (SELECT doc_id FROM mdocs))
+"""
+
+
+def _ranked_sql(answer_table: str, value: str) -> str:
+    return f"""
+scores AS (SELECT a.user_id, c.doc_id, round(sum(c.value * a.{value}), 9) AS score
+           FROM {answer_table} a JOIN cand c USING (topic) GROUP BY a.user_id, c.doc_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, doc_id) AS position FROM scores),
+recs AS (
+  SELECT r.user_id, r.doc_id, CAST(r.position AS INTEGER) AS position, r.score,
+         CASE WHEN h.doc_id IS NULL THEN 0 ELSE 1 END AS hit
+  FROM ranked r LEFT JOIN holdout h USING (user_id, doc_id)
+  WHERE r.position <= 300 AND NOT EXISTS (SELECT 1 FROM visible v WHERE v.user_id = r.user_id AND v.doc_id = r.doc_id))
+"""
+
+
+METRICS_SQL_TAIL = """,
+ks AS (SELECT unnest([20, 50, 100, 200, 300]) AS k),
+hsize AS (SELECT user_id, count(*) AS h FROM holdout GROUP BY user_id),
+per_user AS (
+  SELECT u.user_id, CAST(ks.k AS INTEGER) AS k,
+         (SELECT count(*) FROM recs r WHERE r.user_id = u.user_id AND r.position <= ks.k AND r.hit = 1) AS hits, u.h
+  FROM hsize u CROSS JOIN ks),
+metrics AS (SELECT user_id, k, hits, hits / k AS precision, hits / h AS recall FROM per_user)
+"""
+
+SUMMARY_SELECT = """
+SELECT k, count(*) AS users, avg(precision) AS precision_mean, stddev_samp(precision) AS precision_sd,
+       avg(recall) AS recall_mean, stddev_samp(recall) AS recall_sd FROM metrics GROUP BY k"""
+
+PROJECTION_ANSWERS_SQL = "WITH " + EVAL_CTE + "SELECT user_id, topic, answer FROM answers"
+
+STRATIFY_ANSWERS_SQL = "WITH " + EVAL_CTE + "SELECT * FROM levels"
+
+MAJORITY_ANSWERS_SQL = "WITH " + EVAL_CTE + """,
+sides AS (SELECT topic, doc_id, CASE WHEN side = 'top' THEN 1 ELSE -1 END AS s FROM extremes),
+votes AS (SELECT v.user_id, s.topic, sum(s.s) AS vote FROM (SELECT DISTINCT user_id, doc_id FROM visible) v
+          JOIN sides s USING (doc_id) GROUP BY v.user_id, s.topic)
+SELECT u.user_id, t.topic, CAST(sign(coalesce(v.vote, 0)) AS INTEGER) AS answer
+FROM tusers u CROSS JOIN topics t LEFT JOIN votes v ON v.user_id = u.user_id AND v.topic = t.topic"""
+
+RECOMMEND_FROM_ANSWERS_SQL = "WITH " + EVAL_CTE + "," + _ranked_sql("levels", "level") + "SELECT * FROM recs"
+
+PRECISION_RECALL_AT_K_SQL = ("WITH " + EVAL_CTE + "," + _ranked_sql("levels", "level") + METRICS_SQL_TAIL
+                             + "SELECT * FROM metrics")
+
+METRIC_SUMMARY_SQL = "WITH " + EVAL_CTE + "," + _ranked_sql("levels", "level") + METRICS_SQL_TAIL + SUMMARY_SELECT
+
+QUESTIONNAIRE_OFFLINE_EVAL_SQL = METRIC_SUMMARY_SQL
+
+QUESTIONNAIRE_EVAL_UNSTRATIFIED_SQL = ("WITH " + EVAL_CTE + ", hraw AS (SELECT * FROM hans)," + _ranked_sql("hraw", "answer")
+                                       + METRICS_SQL_TAIL + SUMMARY_SELECT)
+
+PAGEVIEWS_CTE = r"""
+pv AS (SELECT day, CAST(i AS INTEGER) AS rank, replace(items[1].articles[i].article, '_', ' ') AS title
+       FROM top_views, range(1, len(items[1].articles) + 1) t(i)),
+day_rows AS (SELECT title, rank FROM pv WHERE day = (SELECT max(day) FROM pv)),
+res AS (SELECT d.title, max(c.doc_id) AS doc_id FROM (SELECT DISTINCT title FROM day_rows) d
+        JOIN cat c ON c.title = d.title AND c.namespace = 0 GROUP BY d.title),
+vhits AS (SELECT r.doc_id, min(d.rank) AS rank FROM day_rows d JOIN res r USING (title) GROUP BY r.doc_id),
+resolved AS (SELECT CAST(row_number() OVER (ORDER BY rank) AS INTEGER) AS position, doc_id, rank FROM vhits)
+"""
+
+RESOLVE_PAGEVIEWS_SQL = "WITH " + REVISIONS_CTE + "," + PAGEVIEWS_CTE + "SELECT * FROM resolved"
+
+POPULARITY_CTE = EVAL_CTE + "," + PAGEVIEWS_CTE + """,
+pop AS (SELECT d.doc_id, coalesce(s.score, 0) AS score FROM mdocs d
+        LEFT JOIN (SELECT doc_id, CAST(sum(n) AS DOUBLE) AS score FROM train GROUP BY doc_id) s USING (doc_id)),
+pop_order AS (SELECT doc_id, score, row_number() OVER (ORDER BY score DESC, doc_id) AS position FROM pop),
+edit_recs AS (
+  SELECT u.user_id, o.doc_id, CAST(o.position AS INTEGER) AS position, o.score,
+         CASE WHEN h.doc_id IS NULL THEN 0 ELSE 1 END AS hit
+  FROM hu u CROSS JOIN pop_order o LEFT JOIN holdout h ON h.user_id = u.user_id AND h.doc_id = o.doc_id
+  WHERE o.position <= 300 AND NOT EXISTS (SELECT 1 FROM visible v WHERE v.user_id = u.user_id AND v.doc_id = o.doc_id)),
+view_order AS (SELECT doc_id, row_number() OVER (ORDER BY position) AS position FROM resolved
+               WHERE doc_id IN (SELECT doc_id FROM mdocs)),
+view_recs AS (
+  SELECT u.user_id, o.doc_id, CAST(o.position AS INTEGER) AS position,
+         CASE WHEN h.doc_id IS NULL THEN 0 ELSE 1 END AS hit
+  FROM hu u CROSS JOIN view_order o LEFT JOIN holdout h ON h.user_id = u.user_id AND h.doc_id = o.doc_id
+  WHERE o.position <= 300 AND NOT EXISTS (SELECT 1 FROM visible v WHERE v.user_id = u.user_id AND v.doc_id = o.doc_id))
+"""
+
+RECOMMEND_EDIT_POPULARITY_SQL = "WITH " + POPULARITY_CTE + "SELECT * FROM edit_recs"
+
+RECOMMEND_VIEW_POPULARITY_SQL = "WITH " + POPULARITY_CTE + "SELECT * FROM view_recs"
+
+POPULARITY_BASELINE_EVAL_SQL = "WITH " + POPULARITY_CTE + """,
+ks AS (SELECT unnest([20, 50, 100, 200, 300]) AS k),
+hsize AS (SELECT user_id, count(*) AS h FROM holdout GROUP BY user_id),
+both_recs AS (SELECT 'edits' AS method, user_id, position, hit FROM edit_recs
+              UNION ALL SELECT 'views', user_id, position, hit FROM view_recs),
+per_user AS (
+  SELECT m.method, u.user_id, CAST(ks.k AS INTEGER) AS k, u.h,
+         (SELECT count(*) FROM both_recs r WHERE r.method = m.method AND r.user_id = u.user_id
+            AND r.position <= ks.k AND r.hit = 1) AS hits
+  FROM hsize u CROSS JOIN ks CROSS JOIN (SELECT unnest(['edits', 'views']) AS method) m),
+metrics AS (SELECT method, user_id, k, hits / k AS precision, hits / h AS recall FROM per_user)
+SELECT method, k, count(*) AS users, avg(precision) AS precision_mean, stddev_samp(precision) AS precision_sd,
+       avg(recall) AS recall_mean, stddev_samp(recall) AS recall_sd FROM metrics GROUP BY method, k"""
+
+UNIT_CTE = """,
+nrm AS (SELECT doc_id, sqrt(sum(value * value)) AS nrm FROM qlong GROUP BY doc_id),
+ulong AS (SELECT q.doc_id, q.topic, CASE WHEN n.nrm > 0 THEN q.value / n.nrm ELSE 0 END AS u
+          FROM qlong q JOIN nrm n USING (doc_id))
+"""
+
+EDITOR_PROFILE_COHESION_SQL = "WITH " + EVAL_CTE + UNIT_CTE + """,
+mem AS (SELECT DISTINCT m.user_id, m.doc_id FROM matrix m WHERE m.doc_id IN (SELECT doc_id FROM nrm)),
+sizes AS (SELECT user_id, count(*) AS n FROM mem GROUP BY user_id),
+sq AS (SELECT m.user_id, sum(u.u * u.u) AS sq FROM mem m JOIN ulong u USING (doc_id) GROUP BY m.user_id),
+tot AS (SELECT user_id, sum(s * s) AS tot FROM (
+          SELECT m.user_id, u.topic, sum(u.u) AS s FROM mem m JOIN ulong u USING (doc_id) GROUP BY m.user_id, u.topic)
+        GROUP BY user_id)
+SELECT a.user_id, coalesce(s.n, 0) AS docs,
+       CASE WHEN s.n >= 2 THEN (t.tot - q.sq) / (s.n * (s.n - 1)) END AS cohesion
+FROM (SELECT DISTINCT user_id FROM matrix) a LEFT JOIN sizes s USING (user_id) LEFT JOIN sq q USING (user_id)
+LEFT JOIN tot t USING (user_id)"""
+
+QUESTION_CONTRAST_SQL = "WITH " + VECTORS_CTE + UNIT_CTE + """,
+means AS (SELECT e.topic, e.side, u.topic AS dim, avg(u.u) AS m FROM extremes e JOIN ulong u USING (doc_id)
+          GROUP BY e.topic, e.side, u.topic)
+SELECT a.topic, sum(a.m * b.m) AS contrast FROM means a JOIN means b
+  ON a.topic = b.topic AND a.dim = b.dim AND a.side = 'top' AND b.side = 'bottom' GROUP BY a.topic"""

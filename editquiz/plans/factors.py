@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from editquiz.operators import matrix, questions, topics
 from editquiz.operators.indexing import dense_index
 from editquiz.plans.context import EditData
+from editquiz.plans.matrices import MATRIX_CTE
 from editquiz.sources import readers
 
 
@@ -127,3 +128,45 @@ def joint_topic_model(spark: SparkSession, data_dir: str, samples: int = 10_000_
                                   topics.ModelParams(batch_size=batch_size), samples, d.params.seed)
     return fit.P.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "vec").unionByName(
         fit.Q.select(F.lit("doc").alias("kind"), F.col("doc_id").alias("id"), "vec"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the jobs above return; tests compare the two.
+
+VECTORS_CTE = r"""
+qlong AS (SELECT doc_id, CAST(i - 1 AS INTEGER) AS topic, vec[i] AS value FROM doc_vectors, range(1, len(vec) + 1) t(i)),
+cat AS (
+  SELECT doc_id, namespace,
+         regexp_replace(regexp_replace(title, '^\s+|\s+$', '', 'g'), '^"+|"+$', '', 'g') AS title
+  FROM article_titles),
+extremes AS (
+  SELECT topic, 'top' AS side, CAST(rank AS INTEGER) AS rank, doc_id, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic ORDER BY value DESC, doc_id) AS rank FROM qlong) WHERE rank <= 20
+  UNION ALL
+  SELECT topic, 'bottom', CAST(rank AS INTEGER), doc_id, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic ORDER BY value ASC, doc_id) AS rank FROM qlong) WHERE rank <= 20),
+normed AS (
+  SELECT q.doc_id, q.topic, CASE WHEN s.nrm > 0 THEN q.value / s.nrm ELSE 0 END AS value
+  FROM qlong q JOIN (SELECT topic, sqrt(sum(value * value)) AS nrm FROM qlong GROUP BY topic) s USING (topic)),
+questions AS (
+  SELECT e.topic, e.side, e.rank, e.doc_id, e.value AS weight, c.title FROM (
+    SELECT topic, 'top' AS side, CAST(rank AS INTEGER) AS rank, doc_id, value FROM (
+      SELECT *, row_number() OVER (PARTITION BY topic ORDER BY value DESC, doc_id) AS rank FROM normed) WHERE rank <= 20
+    UNION ALL
+    SELECT topic, 'bottom', CAST(rank AS INTEGER), doc_id, value FROM (
+      SELECT *, row_number() OVER (PARTITION BY topic ORDER BY value ASC, doc_id) AS rank FROM normed) WHERE rank <= 20) e
+  LEFT JOIN cat c USING (doc_id))
+"""
+
+GRAM_SQL = "WITH " + VECTORS_CTE + """
+SELECT a.topic AS i, b.topic AS j, sum(a.value * b.value) AS value FROM qlong a JOIN qlong b USING (doc_id)
+GROUP BY a.topic, b.topic"""
+
+TOPIC_EXTREMES_SQL = "WITH " + VECTORS_CTE + "SELECT * FROM extremes"
+
+QUESTIONNAIRE_SQL = "WITH " + VECTORS_CTE + "SELECT * FROM questions"
+
+AVOID_LIST_SQL = "WITH " + VECTORS_CTE + "SELECT doc_id, any_value(title) AS title FROM questions GROUP BY doc_id"
+
+CONFIDENCE_SQL = "WITH " + MATRIX_CTE + """
+SELECT user_id, doc_id, CASE WHEN n > 0 THEN 1 ELSE 0 END AS r, 1 + 10 * ln(1 + n / 20.0) AS c FROM train"""

@@ -128,3 +128,128 @@ def doc_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, idx): edited docs numbered 0..n-1 in id order."""
     edits = EditData(spark, data_dir).clean_edits
     return indexing.build_index(edits, "doc_id")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables (registered as views under their names)
+# stating what the jobs above return.  Tests compare each job with its SQL.
+
+REVISIONS_CTE = r"""
+rev AS (
+  SELECT rev_id, doc_id, rev_ts, user_id, user_name, comment FROM (
+    SELECT *, row_number() OVER (PARTITION BY rev_id) AS _k FROM revisions) WHERE _k = 1 AND user_id IS NOT NULL),
+cat AS (
+  SELECT doc_id, namespace,
+         regexp_replace(regexp_replace(title, '^\s+|\s+$', '', 'g'), '^"+|"+$', '', 'g') AS title
+  FROM article_titles),
+bots AS (
+  SELECT DISTINCT regexp_replace(user_name, '^\s+|\s+$', '', 'g') AS user_name FROM bot_names
+  WHERE length(regexp_replace(user_name, '^\s+|\s+$', '', 'g')) > 0),
+listy AS (
+  SELECT doc_id FROM cat
+  WHERE coalesce(regexp_matches(lower(title), 'lists? of |index of |rosters? of |glossary of |discography|line-up'), false)),
+dated AS (
+  SELECT doc_id FROM cat WHERE coalesce(
+    regexp_matches(title, '(^|\?)[0-9]')
+    OR regexp_matches(title, '(Jan(uary)?|Feb(ruary)?|Mar(ch)?|Apr(il)?|May|June?|July?|Aug(ust)?|Sep(tember)?|Oct(ober)?|Nov(ember)?|Dec(ember)?)\s+[0-9]')
+    OR regexp_matches(title, '\s(in|before|at the)\s+[0-9]{4}')
+    OR regexp_matches(title, ',\s+[0-9]'), false)),
+clean AS (
+  SELECT rev_id, doc_id, rev_ts, user_id, user_name FROM rev r
+  WHERE NOT EXISTS (SELECT 1 FROM bots b WHERE b.user_name = r.user_name)
+    AND doc_id IN (SELECT doc_id FROM cat WHERE namespace = 0)
+    AND doc_id NOT IN (SELECT doc_id FROM listy)
+    AND doc_id NOT IN (SELECT doc_id FROM dated))
+"""
+
+READ_REVISIONS_SQL = "WITH " + REVISIONS_CTE + "SELECT * FROM rev"
+READ_CATALOG_SQL = "WITH " + REVISIONS_CTE + "SELECT * FROM cat"
+READ_BOT_LIST_SQL = "WITH " + REVISIONS_CTE + "SELECT * FROM bots"
+TITLE_MAP_SQL = "WITH " + REVISIONS_CTE + "SELECT doc_id, title FROM cat"
+
+READ_PAGEVIEWS_SQL = r"""
+SELECT day, CAST(i AS INTEGER) AS rank, replace(items[1].articles[i].article, '_', ' ') AS title,
+       items[1].articles[i].views AS views
+FROM top_views, range(1, len(items[1].articles) + 1) t(i)
+"""
+
+REMOVE_BOTS_SQL = "WITH " + REVISIONS_CTE + """
+SELECT rev_id, doc_id, rev_ts, user_id, user_name FROM rev r
+WHERE NOT EXISTS (SELECT 1 FROM bots b WHERE b.user_name = r.user_name)"""
+
+KEEP_CONTENT_PAGES_SQL = "WITH " + REVISIONS_CTE + """
+SELECT rev_id, doc_id, rev_ts, user_id, user_name FROM rev WHERE doc_id IN (SELECT doc_id FROM cat WHERE namespace = 0)"""
+
+DROP_LIST_TITLES_SQL = "WITH " + REVISIONS_CTE + """
+SELECT rev_id, doc_id, rev_ts, user_id, user_name FROM rev WHERE doc_id NOT IN (SELECT doc_id FROM listy)"""
+
+DROP_DATED_TITLES_SQL = "WITH " + REVISIONS_CTE + """
+SELECT rev_id, doc_id, rev_ts, user_id, user_name FROM rev WHERE doc_id NOT IN (SELECT doc_id FROM dated)"""
+
+DROP_ANONYMOUS_SQL = "WITH " + REVISIONS_CTE + """
+SELECT rev_id, doc_id, rev_ts, user_id, user_name FROM rev WHERE user_id <> 0"""
+
+CLEAN_EDITS_SQL = "WITH " + REVISIONS_CTE + "SELECT * FROM clean"
+
+
+def core_rounds_sql(source: str, rounds: int = 12, min_doc: int = 20, min_user: int = 20,
+                    max_user_docs: int = 200_000) -> str:
+    """CTEs c0..cN unrolling the core filter's alternating passes over weighted cells ``source``."""
+    parts = [f"""c0 AS (SELECT * FROM {source} WHERE user_id NOT IN (
+        SELECT user_id FROM {source} GROUP BY user_id HAVING count(*) > {max_user_docs}))"""]
+    for r in range(1, rounds + 1):
+        parts.append(f"""d{r} AS (SELECT * FROM c{r - 1} WHERE doc_id IN (
+            SELECT doc_id FROM c{r - 1} GROUP BY doc_id HAVING sum(n) >= {min_doc}))""")
+        parts.append(f"""c{r} AS (SELECT * FROM d{r} WHERE user_id IN (
+            SELECT user_id FROM d{r} GROUP BY user_id HAVING sum(n) >= {min_user}))""")
+    return ",\n".join(parts)
+
+
+CORE_FILTER_SQL = "WITH " + REVISIONS_CTE + """,
+cells AS (SELECT user_id, doc_id, count(*) AS n FROM clean GROUP BY user_id, doc_id),
+""" + core_rounds_sql("cells") + """
+SELECT rev_id, doc_id, user_id FROM clean e
+WHERE EXISTS (SELECT 1 FROM c12 c WHERE c.user_id = e.user_id AND c.doc_id = e.doc_id)"""
+
+TOP_DECILE_DOCS_SQL = "WITH " + REVISIONS_CTE + """,
+counts AS (SELECT doc_id, count(*) AS edits FROM clean GROUP BY doc_id),
+ranked AS (SELECT doc_id, edits, row_number() OVER (ORDER BY edits, doc_id) - 1 AS r, count(*) OVER () AS n FROM counts)
+SELECT doc_id, edits FROM ranked WHERE r >= 0.9 * n"""
+
+DOC_ACTIVITY_SQL = "WITH " + REVISIONS_CTE + """
+SELECT doc_id, count(*) AS edits, count(DISTINCT user_id) AS editors FROM clean GROUP BY doc_id"""
+
+USER_ACTIVITY_SQL = "WITH " + REVISIONS_CTE + """
+SELECT user_id, count(*) AS edits, count(DISTINCT doc_id) AS docs FROM clean GROUP BY user_id"""
+
+DOC_LENGTHS_SQL = "WITH " + REVISIONS_CTE + """
+SELECT doc_id, CAST(sum(n) AS BIGINT) AS words FROM doc_terms
+WHERE doc_id IN (SELECT doc_id FROM clean) GROUP BY doc_id"""
+
+ACTIVITY_SUMMARY_SQL = "WITH " + REVISIONS_CTE + """,
+da AS (SELECT doc_id, count(*) AS edits, count(DISTINCT user_id) AS editors FROM clean GROUP BY doc_id),
+ua AS (SELECT user_id, count(*) AS edits, count(DISTINCT doc_id) AS docs FROM clean GROUP BY user_id),
+dl AS (SELECT doc_id, sum(n) AS words FROM doc_terms WHERE doc_id IN (SELECT doc_id FROM clean) GROUP BY doc_id)
+SELECT (SELECT avg(edits) FROM da) AS doc_edits, (SELECT avg(editors) FROM da) AS doc_editors,
+       (SELECT avg(words) FROM dl) AS doc_words, (SELECT avg(edits) FROM ua) AS user_edits,
+       (SELECT avg(docs) FROM ua) AS user_docs"""
+
+EDIT_STATISTICS_SQL = "WITH " + REVISIONS_CTE + """,
+words AS (SELECT doc_id, CAST(sum(n) AS BIGINT) AS words FROM doc_terms GROUP BY doc_id)
+SELECT 'doc' AS kind, c.doc_id AS id, count(*) AS edits, count(DISTINCT user_id) AS distinct_count, any_value(w.words) AS words
+FROM clean c LEFT JOIN words w ON c.doc_id = w.doc_id GROUP BY c.doc_id
+UNION ALL
+SELECT 'user', user_id, count(*), count(DISTINCT doc_id), CAST(NULL AS BIGINT) FROM clean GROUP BY user_id"""
+
+KEEP_LISTS_CTE = """
+words AS (SELECT doc_id, sum(n) AS words FROM doc_terms GROUP BY doc_id),
+keep AS (
+  SELECT 'doc' AS kind, doc_id AS id FROM words WHERE words >= 100 AND doc_id IN (SELECT doc_id FROM clean)
+  UNION ALL
+  SELECT DISTINCT 'user', user_id FROM clean)
+"""
+
+KEEP_LISTS_SQL = "WITH " + REVISIONS_CTE + "," + KEEP_LISTS_CTE + "SELECT * FROM keep"
+
+DOC_INDEX_SQL = "WITH " + REVISIONS_CTE + """
+SELECT doc_id, row_number() OVER (ORDER BY doc_id) - 1 AS idx FROM (SELECT DISTINCT doc_id FROM clean)"""

@@ -10,6 +10,7 @@ from editquiz.operators import filters, matrix, sampling, stats, text
 from editquiz.operators.indexing import build_index
 from editquiz.operators.topk import bottom_k_hash
 from editquiz.plans.context import EditData
+from editquiz.plans.logs import KEEP_LISTS_CTE, REVISIONS_CTE, core_rounds_sql
 from editquiz.sources import readers
 from editquiz.sources.tables import read_table
 
@@ -146,3 +147,124 @@ def holdout_with_negatives(spark: SparkSession, data_dir: str, n: int = 20, seed
 
 def validation_split(spark: SparkSession, data_dir: str, frac: float = 0.05, one_in: int = 5) -> DataFrame:
     return sampling.validation_split(EditData(spark, data_dir).train, frac, one_in)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the jobs above return; tests compare the two.
+
+
+
+MATRIX_CTE = REVISIONS_CTE + "," + KEEP_LISTS_CTE + """,
+kept AS (SELECT * FROM clean WHERE doc_id IN (SELECT id FROM keep WHERE kind = 'doc')
+         AND user_id IN (SELECT id FROM keep WHERE kind = 'user')),
+cells AS (SELECT user_id, doc_id, count(*) AS n FROM kept GROUP BY user_id, doc_id),
+""" + core_rounds_sql("cells") + """,
+core AS (SELECT * FROM c12 WHERE user_id <> 0),
+splitu AS (SELECT user_id, row_number() OVER (ORDER BY md5('42:' || user_id), user_id) - 1 AS r,
+                  count(*) OVER () AS nu FROM (SELECT DISTINCT user_id FROM core)),
+matrix AS (SELECT c.user_id, c.doc_id, c.n, CASE WHEN s.r < floor(0.1 * s.nu) THEN 'test' ELSE 'train' END AS split
+           FROM core c JOIN splitu s USING (user_id)),
+test AS (SELECT user_id, doc_id, n FROM matrix WHERE split = 'test'),
+train AS (SELECT user_id, doc_id, n FROM matrix WHERE split = 'train'),
+holdout AS (
+  SELECT user_id, doc_id, 1 AS label FROM (
+    SELECT user_id, doc_id,
+           row_number() OVER (PARTITION BY user_id ORDER BY md5('42:' || user_id || ':' || doc_id), doc_id) AS r,
+           count(*) OVER (PARTITION BY user_id) AS d
+    FROM test) WHERE floor(0.5 * d) >= 20 AND r <= 20),
+visible AS (SELECT * FROM test t WHERE NOT EXISTS (
+  SELECT 1 FROM holdout h WHERE h.user_id = t.user_id AND h.doc_id = t.doc_id)),
+mdocs AS (SELECT DISTINCT doc_id FROM matrix)
+"""
+
+USER_DOC_COUNTS_CTE = REVISIONS_CTE + """,
+udc AS (SELECT user_id, doc_id, count(*) AS n FROM clean WHERE user_id <> 0 GROUP BY user_id, doc_id)
+"""
+
+USER_DOC_COUNTS_SQL = "WITH " + USER_DOC_COUNTS_CTE + "SELECT * FROM udc"
+
+ACTIVE_MATRIX_ROWS_SQL = "WITH " + USER_DOC_COUNTS_CTE + """
+SELECT * FROM udc WHERE user_id IN (SELECT user_id FROM udc GROUP BY user_id HAVING count(*) >= 20)"""
+
+USER_DOC_MATRIX_SQL = "WITH " + MATRIX_CTE + "SELECT * FROM matrix"
+
+MATRIX_INFO_SQL = "WITH " + MATRIX_CTE + """
+SELECT 'all' AS split, count(DISTINCT user_id) AS users, count(DISTINCT doc_id) AS docs, count(*) AS cells,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS total FROM matrix
+UNION ALL
+SELECT split, count(DISTINCT user_id), count(DISTINCT doc_id), count(*), CAST(sum(n) AS BIGINT) FROM matrix GROUP BY split"""
+
+IRF_WEIGHT_SQL = "WITH " + USER_DOC_COUNTS_CTE + """,
+colsum AS (SELECT doc_id, sum(n) AS s FROM udc GROUP BY doc_id)
+SELECT u.user_id, u.doc_id, u.n * ln((SELECT count(DISTINCT user_id) FROM udc) / (1.0 + c.s)) AS value
+FROM udc u JOIN colsum c USING (doc_id)"""
+
+CO_EDIT_COUNTS_SQL = "WITH " + MATRIX_CTE + """
+SELECT a.doc_id AS doc_a, b.doc_id AS doc_b, CAST(sum(a.n * b.n) AS BIGINT) AS value, count(*) AS users
+FROM matrix a JOIN matrix b ON a.user_id = b.user_id AND a.doc_id < b.doc_id
+GROUP BY a.doc_id, b.doc_id"""
+
+MAP_CONCEPTS_CTE = """
+cmap AS (SELECT concept_id, max(doc_id) AS doc_id FROM concept_docs GROUP BY concept_id),
+mapped AS (SELECT m.doc_id, t.term_id, CAST(sum(t.n) AS BIGINT) AS n FROM concept_terms t JOIN cmap m USING (concept_id)
+           GROUP BY m.doc_id, t.term_id)
+"""
+
+MAP_CONCEPTS_SQL = "WITH " + MAP_CONCEPTS_CTE + "SELECT * FROM mapped"
+
+MATRIX_ADD_SQL = "WITH " + MAP_CONCEPTS_CTE + """,
+a AS (SELECT doc_id, term_id, sum(n) AS n FROM doc_terms GROUP BY doc_id, term_id)
+SELECT doc_id, term_id, CAST(sum(n) AS BIGINT) AS n FROM (SELECT * FROM a UNION ALL SELECT * FROM mapped)
+GROUP BY doc_id, term_id HAVING sum(n) <> 0"""
+
+TERMS_CTE = """
+pairs AS (SELECT doc_id, term_id, sum(n) AS n FROM doc_terms GROUP BY doc_id, term_id HAVING sum(n) > 0),
+dfs AS (SELECT term_id, count(*) AS df FROM pairs GROUP BY term_id),
+ndocs AS (SELECT count(DISTINCT doc_id) AS N FROM doc_terms),
+kept_terms AS (SELECT term_id, df FROM dfs, ndocs WHERE df > 50 AND df < 0.1 * N)
+"""
+
+PRUNE_TERMS_SQL = "WITH " + TERMS_CTE + "SELECT * FROM kept_terms"
+
+TF_IDF_SQL = "WITH " + TERMS_CTE + """
+SELECT p.doc_id, p.term_id, ln(1 + p.n) * ln((SELECT N FROM ndocs) / k.df) AS weight
+FROM pairs p JOIN kept_terms k USING (term_id)"""
+
+TFIDF_MATRIX_SQL = "WITH " + MATRIX_CTE + """,
+mpairs AS (SELECT doc_id, term_id, sum(n) AS n FROM doc_terms WHERE doc_id IN (SELECT doc_id FROM mdocs)
+           GROUP BY doc_id, term_id HAVING sum(n) > 0),
+mdf AS (SELECT term_id, count(*) AS df FROM mpairs GROUP BY term_id),
+mn AS (SELECT count(*) AS N FROM mdocs),
+mkept AS (SELECT term_id, df FROM mdf, mn WHERE df > 50 AND df < 0.1 * N)
+SELECT p.doc_id, p.term_id, ln(1 + p.n) * ln((SELECT N FROM mn) / k.df) AS weight
+FROM mpairs p JOIN mkept k USING (term_id)"""
+
+TITLE_WORD_COUNTS_SQL = r"""
+WITH cat AS (
+  SELECT doc_id, namespace,
+         regexp_replace(regexp_replace(title, '^\s+|\s+$', '', 'g'), '^"+|"+$', '', 'g') AS title
+  FROM article_titles),
+toks AS (SELECT doc_id, unnest(regexp_extract_all(lower(title), '\p{L}+')) AS token FROM cat WHERE namespace = 0)
+SELECT doc_id, token, count(*) AS n FROM toks GROUP BY doc_id, token"""
+
+HOLDOUT_SET_SQL = "WITH " + MATRIX_CTE + "SELECT * FROM holdout"
+
+VISIBLE_HISTORY_SQL = "WITH " + MATRIX_CTE + "SELECT * FROM visible"
+
+HOLDOUT_WITH_NEGATIVES_SQL = "WITH " + MATRIX_CTE + """,
+hu AS (SELECT DISTINCT user_id FROM holdout),
+neg AS (
+  SELECT user_id, doc_id, 0 AS label FROM (
+    SELECT u.user_id, d.doc_id,
+           row_number() OVER (PARTITION BY u.user_id ORDER BY md5('42:neg:' || u.user_id || ':' || d.doc_id), d.doc_id) AS r
+    FROM hu u CROSS JOIN mdocs d
+    WHERE NOT EXISTS (SELECT 1 FROM test t WHERE t.user_id = u.user_id AND t.doc_id = d.doc_id)) WHERE r <= 20)
+SELECT * FROM holdout UNION ALL SELECT * FROM neg"""
+
+VALIDATION_SPLIT_SQL = "WITH " + MATRIX_CTE + """,
+tu AS (SELECT user_id, row_number() OVER (ORDER BY user_id) - 1 AS r, count(*) OVER () AS m
+       FROM (SELECT DISTINCT user_id FROM train)),
+vc AS (SELECT t.user_id, t.doc_id, row_number() OVER (ORDER BY t.user_id, t.doc_id) - 1 AS p
+       FROM train t JOIN tu USING (user_id) WHERE tu.r >= floor(0.95 * tu.m))
+SELECT t.user_id, t.doc_id, t.n, CASE WHEN vc.p % 5 = 0 THEN 'masked' ELSE 'fit' END AS role
+FROM train t LEFT JOIN vc USING (user_id, doc_id)"""
