@@ -202,7 +202,7 @@ def truncated_svd(cells: DataFrame, k: int = 20, row: str = "doc_id", col: str =
     kk = min(k, n_cols)
     svd = RowMatrix(vec_rdd, numCols=n_cols).computeSVD(kk, computeU=False)
     sigma = np.asarray(svd.s.toArray())
-    vmat = np.asarray(svd.V.toArray()).reshape(n_cols, -1)
+    vmat = np.array(svd.V.toArray(), dtype=float).reshape(n_cols, -1)
     ids = [r[col] for r in index.orderBy("_c").select(col).collect()]
     index.unpersist()
     for c in range(vmat.shape[1]):
