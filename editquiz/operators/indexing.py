@@ -85,3 +85,8 @@ def build_index(df: DataFrame, on: str, order_by: Sequence[str] | None = None, n
     """Distinct keys of ``on`` with dense zero-based indices in ``order_by`` (default key) order."""
     keys = df.select(on).distinct()
     return dense_index(keys, list(order_by or [on]), name=name, rows_per_bucket=rows_per_bucket)
+
+
+def align_rows(cells: DataFrame, index: DataFrame, on: str, name: str = "idx") -> DataFrame:
+    """Keep the cells whose ``on`` key is in another matrix's index and number them by that index."""
+    return cells.join(index.select(on, F.col(name)), on)

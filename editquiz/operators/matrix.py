@@ -55,6 +55,22 @@ def matrix_scale(cells: DataFrame, by, col: str = "doc_id", value: str = "n") ->
     return cells.join(by, col).withColumn(value, F.col(value) * F.col("weight")).drop("weight")
 
 
+def matrix_multiply(a: DataFrame, b: DataFrame, a_keys=("row_id", "col_id"), b_keys=("row_id", "col_id"),
+                    value: str = "value") -> DataFrame:
+    """Sparse product A * B as (row_id, col_id, value): join on A's column = B's row, sum the products.
+
+    Each inner index contributes (cells of A in that column) x (cells of B in
+    that row) products before the partial aggregate; for a self product with
+    heavy inner keys use ``co_occurrence``, which salts them.
+    """
+    ar, ac = a_keys
+    br, bc = b_keys
+    left = a.select(F.col(ar).alias("_r"), F.col(ac).alias("_k"), F.col(value).alias("_va"))
+    right = b.select(F.col(br).alias("_k"), F.col(bc).alias("_c"), F.col(value).alias("_vb"))
+    prod = left.join(right, "_k").groupBy("_r", "_c").agg(F.sum(F.col("_va") * F.col("_vb")).alias(value))
+    return prod.select(F.col("_r").alias("row_id"), F.col("_c").alias("col_id"), value)
+
+
 def co_occurrence(cells: DataFrame, row: str = "user_id", col: str = "doc_id", value: str = "n",
                   pairs_per_task: int = 50_000_000) -> DataFrame:
     """The transpose product: for columns a < b, sum over rows of value(a) * value(b).
@@ -172,18 +188,23 @@ def pca(factors: DataFrame, dim: int, k: int = 5, vec: str = "vec"):
     return loads, vals[order]
 
 
+GRAM_SVD_MAX_COLS = 4096
+
+
 def truncated_svd(cells: DataFrame, k: int = 20, row: str = "doc_id", col: str = "term_id",
                   value: str = "weight", rows_per_bucket: int | None = None):
     """Top-k singular values and right singular vectors of a sparse matrix (uncentred).
 
-    Columns get dense indices, rows become sparse vectors, and MLlib's
-    distributed SVD (ARPACK over distributed Gramian-vector products) does the
-    work; only V (columns x k) returns to the driver, which is bounded by the
-    vocabulary.  Each vector is signed so its largest-magnitude entry is
+    Columns get dense indices and rows become sparse vectors.  Up to
+    ``GRAM_SVD_MAX_COLS`` columns, one distributed pass sums the Gramian X'X
+    and NumPy takes its top eigenpairs; wider matrices use MLlib's ARPACK
+    solver over distributed Gramian-vector products.  Only V (columns x k)
+    returns to the driver, which is bounded by the vocabulary.  Each vector is signed so its largest-magnitude entry is
     positive (ties: smaller column id).  Returns (col ids, sigma, V).
     """
     if not 1 <= k <= 1000:
         raise ValueError(f"k must be between 1 and 1000, got {k}")
+    from pyspark import StorageLevel
     from pyspark.mllib.linalg import Vectors as MV
     from pyspark.mllib.linalg.distributed import RowMatrix
 
@@ -200,11 +221,23 @@ def truncated_svd(cells: DataFrame, k: int = 20, row: str = "doc_id", col: str =
     vec_rdd = rows.select(F.transform("_e", lambda e: e["_c"]).alias("i"), F.transform("_e", lambda e: e["v"]).alias("v")).rdd.map(
         lambda r: MV.sparse(n_cols, r["i"], r["v"]))
     kk = min(k, n_cols)
-    svd = RowMatrix(vec_rdd, numCols=n_cols).computeSVD(kk, computeU=False)
-    sigma = np.asarray(svd.s.toArray())
-    vmat = np.array(svd.V.toArray(), dtype=float).reshape(n_cols, -1)
+    vec_rdd = vec_rdd.persist(StorageLevel.MEMORY_AND_DISK)
+    mat = RowMatrix(vec_rdd, numCols=n_cols)
+    if n_cols <= GRAM_SVD_MAX_COLS:
+        # Narrow matrix: one pass sums the columns x columns Gramian; its eigenpairs give V and sigma.
+        g = np.array(mat.computeGramianMatrix().toArray(), dtype=float)
+        vals, vecs = np.linalg.eigh(g)
+        order = np.argsort(-vals, kind="stable")[:kk]
+        sigma = np.sqrt(np.maximum(vals[order], 0.0))
+        vmat = np.array(vecs[:, order], dtype=float)
+    else:
+        # Wide matrix: ARPACK over distributed Gramian-vector products, one pass per iteration.
+        svd = mat.computeSVD(kk, computeU=False)
+        sigma = np.asarray(svd.s.toArray())
+        vmat = np.array(svd.V.toArray(), dtype=float).reshape(n_cols, -1)
     ids = [r[col] for r in index.orderBy("_c").select(col).collect()]
     index.unpersist()
+    vec_rdd.unpersist()
     for c in range(vmat.shape[1]):
         vmat[:, c] = fix_sign(vmat[:, c])
     return ids, sigma, vmat

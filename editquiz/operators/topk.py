@@ -126,8 +126,10 @@ def top_k_dot(users: DataFrame, docs: DataFrame, take, user_block: int = 4096, d
         lambda a, b: _dot_kernel(a.drop(columns=["_ub", "_db"]), b.drop(columns=["_ub", "_db"])), OUT_SCHEMA)
     best = best.withColumn("score", F.round("score", 9))
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("doc_id"))
-    ranked = best.withColumn("rank", F.row_number().over(w)).join(u.select("user_id", "_take"), "user_id")
-    return ranked.filter(F.col("rank") <= F.col("_take")).drop("_take")
+    ranked = best.withColumn("rank", F.row_number().over(w))
+    if isinstance(take, int):
+        return ranked.filter(F.col("rank") <= take)
+    return ranked.join(u.select("user_id", "_take"), "user_id").filter(F.col("rank") <= F.col("_take")).drop("_take")
 
 
 def bottom_k_hash(users: DataFrame, docs: DataFrame, take, seed: str, user_block: int = 1024,
@@ -142,5 +144,7 @@ def bottom_k_hash(users: DataFrame, docs: DataFrame, take, seed: str, user_block
     best = _cogrouped(u, d, nu, nd, user_block, doc_block).applyInPandas(
         lambda a, b: kernel(a.drop(columns=["_ub", "_db"]), b.drop(columns=["_ub", "_db"])), HASH_OUT_SCHEMA)
     w = Window.partitionBy("user_id").orderBy(F.asc("key"), F.asc("doc_id"))
-    ranked = best.withColumn("rank", F.row_number().over(w)).join(u, "user_id")
-    return ranked.filter(F.col("rank") <= F.col("_take")).drop("_take")
+    ranked = best.withColumn("rank", F.row_number().over(w))
+    if isinstance(take, int):
+        return ranked.filter(F.col("rank") <= take)
+    return ranked.join(u, "user_id").filter(F.col("rank") <= F.col("_take")).drop("_take")

@@ -76,7 +76,8 @@ class EditData:
     # ------------------------------------------------------------ cleaning
     @cached_property
     def clean_edits(self) -> DataFrame:
-        return filters.clean_edits(self.revisions, self.catalog, self.bots).persist()
+        edits = self.revision_log.clean_rows(filters.EDIT_COLUMNS)
+        return filters.clean_edits(edits, self.catalog, self.bots).persist()
 
     @cached_property
     def keep_lists(self) -> DataFrame:

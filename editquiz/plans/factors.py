@@ -120,12 +120,19 @@ def validation_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.validation_error(pairs, P, qbar, dim)
 
 
-def joint_topic_model(spark: SparkSession, data_dir: str, samples: int = 10_000_000, batch_size: int = 20_000,
-                      k: int | None = None) -> DataFrame:
-    """(kind, id, vec): fitted user and doc topic factors."""
+def joint_topic_model(spark: SparkSession, data_dir: str, steps: int = 20, batch_size: int = 20_000,
+                      samples: int | None = None, k: int | None = None) -> DataFrame:
+    """(kind, id, vec): user and doc topic factors after seeded minibatch descent.
+
+    ``samples`` (the original setting, 10,000,000 = 500 steps of 20,000)
+    fixes the training length in samples; when omitted the fit runs ``steps``
+    minibatch steps, which keeps the job's length independent of how few
+    cells a small data set has.
+    """
     d, qbar, _, dim = _model_inputs(spark, data_dir, k)
+    total = samples if samples is not None else steps * min(batch_size, d.train.count())
     fit = topics.fit_joint_topics(d.train, d.matrix_docs, qbar, dim,
-                                  topics.ModelParams(batch_size=batch_size), samples, d.params.seed)
+                                  topics.ModelParams(batch_size=batch_size), total, d.params.seed)
     return fit.P.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "vec").unionByName(
         fit.Q.select(F.lit("doc").alias("kind"), F.col("doc_id").alias("id"), "vec"))
 

@@ -37,7 +37,7 @@ def run_clean_edits(spark: SparkSession, data: str, out: str) -> dict:
     _write(d.clean_edits, out, "clean_edits")
     _write(d.revision_log.quarantine, out, "quarantine")
     report = d.revision_log.report()
-    report.update(filters.clean_edits_report(d.revisions, d.catalog, d.bots).first().asDict())
+    report.update(filters.clean_edits_report(d.revision_log.clean_rows(["rev_id", "doc_id", "user_id", "user_name"]), d.catalog, d.bots).first().asDict())
     return report
 
 
@@ -157,7 +157,7 @@ def run_online_bundle_export(spark: SparkSession, data: str, out: str) -> dict:
 
 def run_joint_topic_model(spark: SparkSession, data: str, out: str, samples: int = 10_000_000,
                           batch_size: int = 20_000) -> dict:
-    res = factors.joint_topic_model(spark, data, samples, batch_size)
+    res = factors.joint_topic_model(spark, data, batch_size=batch_size, samples=samples)
     _write(res, out, "factors")
     return {"samples": samples, "batch_size": batch_size}
 

@@ -39,27 +39,27 @@ def title_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_bots(spark: SparkSession, data_dir: str) -> DataFrame:
     d = EditData(spark, data_dir)
-    return filters.remove_bots(d.revisions.select(*EDIT_COLUMNS), d.bots).select(*EDIT_COLUMNS)
+    return filters.remove_bots(d.revision_log.clean_rows(EDIT_COLUMNS), d.bots).select(*EDIT_COLUMNS)
 
 
 def keep_content_pages(spark: SparkSession, data_dir: str, namespaces=(0,)) -> DataFrame:
     d = EditData(spark, data_dir)
-    return filters.keep_content_pages(d.revisions.select(*EDIT_COLUMNS), d.catalog, namespaces).select(*EDIT_COLUMNS)
+    return filters.keep_content_pages(d.revision_log.clean_rows(EDIT_COLUMNS), d.catalog, namespaces).select(*EDIT_COLUMNS)
 
 
 def drop_list_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     d = EditData(spark, data_dir)
-    return filters.drop_list_titles(d.revisions.select(*EDIT_COLUMNS), d.catalog).select(*EDIT_COLUMNS)
+    return filters.drop_list_titles(d.revision_log.clean_rows(EDIT_COLUMNS), d.catalog).select(*EDIT_COLUMNS)
 
 
 def drop_dated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     d = EditData(spark, data_dir)
-    return filters.drop_dated_titles(d.revisions.select(*EDIT_COLUMNS), d.catalog).select(*EDIT_COLUMNS)
+    return filters.drop_dated_titles(d.revision_log.clean_rows(EDIT_COLUMNS), d.catalog).select(*EDIT_COLUMNS)
 
 
 def drop_anonymous(spark: SparkSession, data_dir: str, anonymous_id: int = 0) -> DataFrame:
     d = EditData(spark, data_dir)
-    return filters.drop_anonymous(d.revisions.select(*EDIT_COLUMNS), anonymous_id)
+    return filters.drop_anonymous(d.revision_log.clean_rows(EDIT_COLUMNS), anonymous_id)
 
 
 def clean_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def clean_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_edits_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed by each cleaning filter, judged alone, plus quarantined and repeated rows."""
     d = EditData(spark, data_dir)
-    return filters.clean_edits_report(d.revisions, d.catalog, d.bots)
+    return filters.clean_edits_report(d.revision_log.clean_rows(["rev_id", "doc_id", "user_id", "user_name"]), d.catalog, d.bots)
 
 
 def core_filter(spark: SparkSession, data_dir: str, min_doc: int = 20, min_user: int = 20,

@@ -39,6 +39,16 @@ class RevisionLog:
     clean: DataFrame
     quarantine: DataFrame
 
+    def clean_rows(self, columns: list[str]) -> DataFrame:
+        """Kept rows projected to ``columns`` (which must include rev_id), each rev_id once.
+
+        Projecting before de-duplicating lets the scan skip unread columns
+        such as long edit summaries.
+        """
+        if "rev_id" not in columns:
+            raise ValueError("rev_id is needed to tell repeated deliveries apart")
+        return self.raw.select(*columns).filter(F.col("user_id").isNotNull()).distinct()
+
     def report(self) -> dict:
         """Row counts: delivered, kept, quarantined and repeated deliveries removed."""
         delivered = self.raw.count()
@@ -55,12 +65,15 @@ class RevisionLog:
 def validate_revisions(raw: DataFrame) -> RevisionLog:
     """Split a typed revision frame into kept rows and quarantine, one row per rev_id.
 
-    Repeated deliveries share ``rev_id`` and are exact copies, so one shuffle on
-    ``rev_id`` removes them; the key is near-unique and cannot be skewed.
+    Rows that share a ``rev_id`` are exact copies, so removing repeats is a
+    ``distinct``: a hash aggregate with map-side combining, keyed on the
+    columns a consumer actually reads (Catalyst prunes the rest), on a
+    near-unique key that cannot be skewed.  The editor check runs first and
+    is pushed into the Parquet scan.
     """
-    once = raw.select(*REVISION_COLUMNS).dropDuplicates(["rev_id"])
-    clean = once.filter(F.col("user_id").isNotNull())
-    quarantine = once.filter(F.col("user_id").isNull())
+    cols = raw.select(*REVISION_COLUMNS)
+    clean = cols.filter(F.col("user_id").isNotNull()).distinct()
+    quarantine = cols.filter(F.col("user_id").isNull()).distinct()
     return RevisionLog(raw=raw, clean=clean, quarantine=quarantine)
 
 
@@ -111,3 +124,24 @@ def vector_width(vectors: DataFrame, col: str = "vec") -> int:
     """Width of a vector column (one small aggregate)."""
     row = vectors.select(F.max(F.size(col)).alias("w")).first()
     return int(row["w"] or 0)
+
+
+@dataclass
+class StoredMatrix:
+    """A count matrix written by the matrix job: splits, dense indexes and test users."""
+
+    train: DataFrame
+    test: DataFrame
+    user_index: DataFrame
+    doc_index: DataFrame
+    test_users: DataFrame
+
+
+def read_matrix(spark: SparkSession, folder: str) -> StoredMatrix:
+    """Read back the outputs of ``plans.jobs.run_user_doc_matrix``."""
+    import os
+
+    def part(name: str) -> DataFrame:
+        return spark.read.parquet(os.path.join(folder, name))
+
+    return StoredMatrix(part("train"), part("test"), part("user_index"), part("doc_index"), part("test_users"))

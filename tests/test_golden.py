@@ -202,3 +202,34 @@ def test_confidence(spark):
     c = {r.doc_id: (r.r, r.c) for r in topics.confidence(cells).collect()}
     assert c[1][0] == 1 and c[1][1] == pytest.approx(7.931472, abs=1e-6)
     assert c[2][1] >= 1
+
+
+def test_matrix_multiply_matches_numpy(spark):
+    import numpy as np
+
+    a = [(0, 0, 1.0), (0, 2, 2.0), (1, 1, 3.0), (2, 0, -1.0)]
+    b = [(0, 1, 4.0), (1, 0, 5.0), (2, 1, 1.0), (2, 2, 2.0)]
+    A = spark.createDataFrame(a, "row_id bigint, col_id bigint, value double")
+    B = spark.createDataFrame(b, "row_id bigint, col_id bigint, value double")
+    got = {(r.row_id, r.col_id): r.value for r in matrix.matrix_multiply(A, B).collect()}
+    da, db = np.zeros((3, 3)), np.zeros((3, 3))
+    for i, j, v in a:
+        da[i, j] = v
+    for i, j, v in b:
+        db[i, j] = v
+    want = da @ db
+    assert all(abs(got.get((i, j), 0.0) - want[i, j]) < 1e-12 for i in range(3) for j in range(3))
+
+
+def test_job_outputs_round_trip(spark, data_root, tmp_path):
+    import os
+
+    from editquiz.plans import jobs
+    from editquiz.sources.readers import read_matrix
+
+    folder = os.path.join(data_root, "sf0.01")
+    report = jobs.run_user_doc_matrix(spark, folder, str(tmp_path))
+    stored = read_matrix(spark, str(tmp_path))
+    assert stored.train.count() + stored.test.count() == report["nonzeros"]
+    assert stored.doc_index.count() == report["columns"] and stored.user_index.count() == report["rows"]
+    assert report["core_rounds"] >= 1
