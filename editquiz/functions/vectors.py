@@ -39,23 +39,29 @@ def unit(a: Column) -> Column:
     return F.transform(a, lambda x: F.when(n > 0, x / n).otherwise(F.lit(0.0)))
 
 
+def _num(v: float) -> str:
+    """A double literal in SQL text (repr keeps every digit)."""
+    return f"CAST({float(v)!r} AS DOUBLE)"
+
+
 def minus_const(a: Column, values: Sequence[float]) -> Column:
     """a[i] - values[i] with driver-side constants (a bounded, small vector)."""
-    consts = F.array(*[F.lit(float(v)) for v in values])
+    consts = F.expr("array(" + ", ".join(_num(v) for v in values) + ")") if values else F.array().cast("array<double>")
     return sub(a, consts)
 
 
-def times_matrix(a: Column, m: Sequence[Sequence[float]]) -> Column:
-    """Row vector times a small constant matrix: out[j] = sum_i a[i] * m[i][j]."""
+def times_matrix(name: str, m: Sequence[Sequence[float]]) -> Column:
+    """The vector column ``name`` times a small constant matrix: out[j] = sum_i name[i] * m[i][j].
+
+    The whole product is parsed as one SQL expression, so building it costs a
+    single call however large the matrix.
+    """
     rows = len(m)
     cols = len(m[0]) if rows else 0
-    out = []
+    terms = []
     for j in range(cols):
-        term = F.lit(0.0)
-        for i in range(rows):
-            term = term + a[i] * F.lit(float(m[i][j]))
-        out.append(term)
-    return F.array(*out)
+        terms.append(" + ".join(f"`{name}`[{i}] * {_num(m[i][j])}" for i in range(rows)) or "CAST(0 AS DOUBLE)")
+    return F.expr("array(" + ", ".join(terms) + ")") if terms else F.array().cast("array<double>")
 
 
 def component_sums(vec: str, dim: int, weight: Column | None = None, prefix: str = "_s") -> list[Column]:

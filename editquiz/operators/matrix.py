@@ -9,14 +9,20 @@ bring only that small matrix to the driver, where NumPy finishes the job.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from editquiz.functions import vectors as V
 
+# Ship the per-partition kernels with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # ---------------------------------------------------------------- sparse cells
 
 
@@ -119,17 +125,44 @@ def to_cells(vectors: DataFrame, row: str = "user_id", col: str = "doc_id") -> D
 # ---------------------------------------------------------------- dense factors
 
 
+def _partial_moments(k: int):
+    """Per-partition row count, column sums and X'X of a k-wide vector column, as one row."""
+    def run(batches):
+        n = 0
+        total = np.zeros(k)
+        g = np.zeros((k, k))
+        for b in batches:
+            col = b.column(0)
+            if len(col) == 0:
+                continue
+            x = col.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, k)
+            n += x.shape[0]
+            total += x.sum(axis=0)
+            g += x.T @ x
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([n], pa.int64()), pa.array([total.tolist()], pa.list_(pa.float64())),
+             pa.array([g.ravel().tolist()], pa.list_(pa.float64()))], names=["n", "s", "g"])
+    return run
+
+
+def moments(factors: DataFrame, dim: int, vec: str = "vec") -> tuple[int, np.ndarray, np.ndarray]:
+    """(rows, column sums, X'X) in one pass: each partition reduces its rows with NumPy, and the
+    driver adds one small row per partition (bounded by partitions x dim^2)."""
+    if dim == 0:
+        return factors.count(), np.zeros(0), np.zeros((0, 0))
+    parts = factors.select(F.col(vec).cast("array<double>")).mapInArrow(
+        _partial_moments(dim), "n bigint, s array<double>, g array<double>").collect()
+    n = sum(int(r["n"]) for r in parts)
+    total = np.sum([np.array(r["s"]) for r in parts], axis=0) if parts else np.zeros(dim)
+    g = np.sum([np.array(r["g"]) for r in parts], axis=0).reshape(dim, dim) if parts else np.zeros((dim, dim))
+    return n, total, g
+
+
 def column_stats(factors: DataFrame, dim: int, vec: str = "vec") -> dict:
-    """Per-dimension mean and L2 norm, and the row count (one aggregate)."""
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.avg(F.col(vec)[i]).alias(f"_m{i}") for i in range(dim)]
-    aggs += [F.sqrt(F.sum(F.col(vec)[i] * F.col(vec)[i])).alias(f"_q{i}") for i in range(dim)]
-    row = factors.agg(*aggs).first()
-    return {
-        "n": row["_n"],
-        "mean": [row[f"_m{i}"] or 0.0 for i in range(dim)],
-        "norm": [row[f"_q{i}"] or 0.0 for i in range(dim)],
-    }
+    """Per-dimension mean and L2 norm, and the row count (one pass)."""
+    n, total, g = moments(factors, dim, vec)
+    mean = (total / n).tolist() if n else [0.0] * dim
+    return {"n": n, "mean": mean, "norm": np.sqrt(np.maximum(np.diag(g), 0.0)).tolist()}
 
 
 def normalize_columns(factors: DataFrame, dim: int, vec: str = "vec") -> DataFrame:
@@ -150,19 +183,17 @@ def prepare_prior(factors: DataFrame, dim: int, k: int | None = None, vec: str =
 
 
 def gram(factors: DataFrame, dim: int, center: bool = False, vec: str = "vec") -> np.ndarray:
-    """X'X, or the centred scatter matrix (no division by n), as a dim x dim array."""
-    x = F.col(vec)
-    if center:
-        means = column_stats(factors, dim, vec)["mean"]
-        x = V.minus_const(x, means)
-    terms = factors.select(x.alias("_x"))
-    aggs = [F.sum(F.col("_x")[i] * F.col("_x")[j]).alias(f"_g{i}_{j}") for i in range(dim) for j in range(i, dim)]
-    row = terms.agg(*aggs).first()
-    g = np.zeros((dim, dim))
-    for i in range(dim):
-        for j in range(i, dim):
-            g[i, j] = g[j, i] = row[f"_g{i}_{j}"] or 0.0
-    return g
+    """X'X, or the centred scatter matrix (no division by n), as a dim x dim array.
+
+    Centring subtracts the means first and takes a second pass, which keeps
+    the scatter accurate when means are large relative to the spread.
+    """
+    if not center:
+        return moments(factors, dim, vec)[2]
+    n, total, _ = moments(factors, dim, vec)
+    means = (total / n).tolist() if n else [0.0] * dim
+    centred = factors.select(V.minus_const(F.col(vec), means).alias(vec))
+    return moments(centred, dim, vec)[2]
 
 
 def matrix_table(spark: SparkSession, m: np.ndarray, names=("i", "j", "value")) -> DataFrame:
