@@ -4,10 +4,13 @@ Rankings here score every candidate doc for every user, which is what the
 ranking means.  The work is done as a blocked product: users are cut into
 blocks of at most ``user_block`` rows and docs into blocks of at most
 ``doc_block`` rows; ``cogroup`` brings each user block together with each doc
-block, a NumPy kernel scores the block, and only each user's best ``take``
-docs leave it.  A final per-user window keeps the overall best.  Memory per
-task is bounded by the block sizes, and rows leaving the kernel are bounded
-by (doc blocks x take) per user.
+block, a NumPy kernel scores the block (128 users at a time), and only each
+user's best ``take`` docs leave it.  A final per-user window keeps the
+overall best.  Memory per task is bounded by the block sizes, and rows
+leaving the kernel are bounded by (doc blocks x take) per user.  The
+shuffle copies each user once per doc block and each doc once per user
+block, users x docs x (1/doc_block + 1/user_block) rows in all, so blocks
+are made as large as task memory allows.
 """
 
 from __future__ import annotations
@@ -38,7 +41,7 @@ HASH_OUT_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
 ])
 
-CHUNK_USERS = 256
+CHUNK_USERS = 128
 
 
 def _pick(order_keys: list[np.ndarray], take: int) -> np.ndarray:
@@ -109,7 +112,7 @@ def _cogrouped(users: DataFrame, docs: DataFrame, n_users: int, n_docs: int, use
     return u.groupBy("_ub", "_db").cogroup(d.groupBy("_ub", "_db"))
 
 
-def top_k_dot(users: DataFrame, docs: DataFrame, take, user_block: int = 4096, doc_block: int = 16384,
+def top_k_dot(users: DataFrame, docs: DataFrame, take, user_block: int = 16384, doc_block: int = 65536,
               n_users: int | None = None, n_docs: int | None = None) -> DataFrame:
     """(user_id, doc_id, score, rank): each user's best ``take`` docs by dot product.
 
