@@ -244,12 +244,17 @@ def topic_cohesion(spark: SparkSession, data_dir: str, width: int = 20, k: int =
         ((F.col("top_cohesion") + F.col("bottom_cohesion")) / 2).alias("cohesion"))
 
 
-def topic_cohesion_summary(cohesion: DataFrame) -> DataFrame:
+def summarize_cohesion(cohesion: DataFrame) -> DataFrame:
     """Total, mean and sample standard deviation of cohesion over topics."""
     return cohesion.agg(F.sum("cohesion").alias("total"), F.avg("cohesion").alias("mean"),
                         F.stddev_samp("cohesion").alias("sd"))
 
 
+def topic_cohesion_summary(spark: SparkSession, data_dir: str, width: int = 20, k: int = 20) -> DataFrame:
+    """(total, mean, sd): how coherent the questionnaire's topics are overall."""
+    return summarize_cohesion(topic_cohesion(spark, data_dir, width, k))
+
+
 def bootstrap_mean(spark: SparkSession, data_dir: str, times: int = 1000, seed: int = 42) -> DataFrame:
     coh = topic_cohesion(spark, data_dir).filter(F.col("cohesion").isNotNull())
     return evaluate.bootstrap_mean(coh, "cohesion", times, seed)
