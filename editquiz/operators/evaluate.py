@@ -46,15 +46,15 @@ def metric_summary(metrics: DataFrame, by: Sequence[str] = ("k",)) -> DataFrame:
     )
 
 
-def random_baseline(holdout: DataFrame, n_docs: DataFrame, ks: Sequence[int] = DEFAULT_KS) -> DataFrame:
+def random_baseline(holdout: DataFrame, n_docs: int, ks: Sequence[int] = DEFAULT_KS) -> DataFrame:
     """(user_id, k, truncated_mean, truncated_sd, closed_mean, closed_sd) of a random ranking.
 
     Hits within k follow Binomial(k, p), p = h / N.  The truncated sums stop at
     i = h, as originally coded; the closed forms are k p and sqrt(k p (1 - p)).
-    ``n_docs`` is a one-row frame with column N.
+    ``n_docs`` is the number of candidate docs N.
     """
     h = holdout.filter(F.col("label") == 1).groupBy("user_id").agg(F.count(F.lit(1)).alias("h"))
-    g = h.crossJoin(F.broadcast(n_docs)).withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
+    g = h.withColumn("N", F.lit(int(n_docs))).withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
     g = g.withColumn("p", F.col("h") / F.col("N"))
     # w(i) = C(k, i) p^i (1 - p)^(k - i), built up as w(i) = w(i - 1) * (k - i + 1) / i * p / (1 - p).
     init = F.struct(F.pow(1 - F.col("p"), F.col("k")).alias("w"), F.lit(0.0).alias("m1"), F.lit(0.0).alias("m2"))

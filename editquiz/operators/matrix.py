@@ -41,9 +41,9 @@ def irf_weight(cells: DataFrame, binary: bool = False, row: str = "user_id", col
                value: str = "n") -> DataFrame:
     """(row, col, value): n * ln(n_rows / (1 + column sum)); may be zero or negative."""
     base = cells.select(row, col, (F.lit(1) if binary else F.col(value)).cast("double").alias("_v"))
-    n_rows = base.agg(F.countDistinct(row).alias("_rows"))
+    n_rows = base.select(row).distinct().count()
     sums = base.groupBy(col).agg(F.sum("_v").alias("_s"))
-    w = sums.crossJoin(F.broadcast(n_rows)).select(col, F.log(F.col("_rows") / (1.0 + F.col("_s"))).alias("_w"))
+    w = sums.select(col, F.log(F.lit(float(n_rows)) / (1.0 + F.col("_s"))).alias("_w"))
     return base.join(w, col).select(row, col, (F.col("_v") * F.col("_w")).alias("value"))
 
 

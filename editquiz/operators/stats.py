@@ -40,11 +40,14 @@ def doc_lengths(term_counts: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def activity_summary(docs: DataFrame, users: DataFrame, lengths: DataFrame) -> DataFrame:
-    """One row with the means of the five per-key measures."""
-    d = docs.agg(F.avg("edits").alias("doc_edits"), F.avg("editors").alias("doc_editors"))
-    w = lengths.agg(F.avg("words").alias("doc_words"))
-    u = users.agg(F.avg("edits").alias("user_edits"), F.avg("docs").alias("user_docs"))
-    return d.crossJoin(w).crossJoin(u).select("doc_edits", "doc_editors", "doc_words", "user_edits", "user_docs")
+    """One row with the means of the five per-key measures (three small aggregates)."""
+    d = docs.agg(F.avg("edits").alias("doc_edits"), F.avg("editors").alias("doc_editors")).first()
+    w = lengths.agg(F.avg("words").alias("doc_words")).first()
+    u = users.agg(F.avg("edits").alias("user_edits"), F.avg("docs").alias("user_docs")).first()
+    row = (d["doc_edits"], d["doc_editors"], w["doc_words"], u["user_edits"], u["user_docs"])
+    return docs.sparkSession.createDataFrame(
+        [tuple(None if v is None else float(v) for v in row)],
+        "doc_edits double, doc_editors double, doc_words double, user_edits double, user_docs double")
 
 
 def edit_statistics(edits: DataFrame, term_counts: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def map_concepts(concept_terms: DataFrame, concept_docs: DataFrame) -> DataFrame
         F.sum("n").cast("bigint").alias("n"))
 
 
-def document_frequency(term_counts: DataFrame, docs: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+def document_frequency(term_counts: DataFrame, docs: DataFrame | None = None) -> tuple[DataFrame, DataFrame, int]:
     """(positive pair totals, df per term, N) restricted to ``docs`` when given.
 
     N is the number of docs in ``docs`` when given (docs without terms count),
@@ -36,16 +36,14 @@ def document_frequency(term_counts: DataFrame, docs: DataFrame | None = None) ->
     pairs = sum_pairs(tc).filter(F.col("n") > 0)
     df = pairs.groupBy("term_id").agg(F.count(F.lit(1)).alias("df"))
     universe = docs.select("doc_id").distinct() if docs is not None else term_counts.select("doc_id").distinct()
-    n_docs = universe.agg(F.count(F.lit(1)).alias("N"))
-    return pairs, df, n_docs
+    return pairs, df, universe.count()
 
 
 def prune_terms(term_counts: DataFrame, docs: DataFrame | None = None, min_df: int = 50,
                 max_df: float = 0.1) -> DataFrame:
     """(term_id, df) for terms with min_df < df < max_df * N, both strict."""
     _, df, n_docs = document_frequency(term_counts, docs)
-    return df.crossJoin(F.broadcast(n_docs)).filter(
-        (F.col("df") > min_df) & (F.col("df") < F.lit(max_df) * F.col("N"))).select("term_id", "df")
+    return df.filter((F.col("df") > min_df) & (F.col("df") < F.lit(max_df * n_docs))).select("term_id", "df")
 
 
 def tf_idf(term_counts: DataFrame, docs: DataFrame | None = None, min_df: int = 50, max_df: float = 0.1,
@@ -55,9 +53,9 @@ def tf_idf(term_counts: DataFrame, docs: DataFrame | None = None, min_df: int =
     ``int_division=True`` floors N / df as the original integer arithmetic did.
     """
     pairs, df, n_docs = document_frequency(term_counts, docs)
-    kept = df.crossJoin(F.broadcast(n_docs)).filter(
-        (F.col("df") > min_df) & (F.col("df") < F.lit(max_df) * F.col("N")))
-    ratio = F.floor(F.col("N") / F.col("df")) if int_division else F.col("N") / F.col("df")
+    kept = df.filter((F.col("df") > min_df) & (F.col("df") < F.lit(max_df * n_docs)))
+    total = F.lit(float(n_docs))
+    ratio = F.floor(total / F.col("df")) if int_division else total / F.col("df")
     idf = kept.select("term_id", F.log(ratio).alias("idf"))
     return pairs.join(idf, "term_id").select(
         "doc_id", "term_id", (F.log1p(F.col("n").cast("double")) * F.col("idf")).alias("weight")

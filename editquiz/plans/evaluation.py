@@ -167,8 +167,7 @@ def metric_summary(spark: SparkSession, data_dir: str, ks: Sequence[int] = KS) -
 
 def random_baseline(spark: SparkSession, data_dir: str, ks: Sequence[int] = KS) -> DataFrame:
     d = EditData(spark, data_dir)
-    n = d.matrix_docs.agg(F.count(F.lit(1)).alias("N"))
-    return evaluate.random_baseline(d.holdout, n, ks)
+    return evaluate.random_baseline(d.holdout, d.matrix_docs.count(), ks)
 
 
 def _summary(d: EditData, recs: DataFrame, ks: Sequence[int]) -> DataFrame:

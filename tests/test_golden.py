@@ -191,9 +191,9 @@ def test_one_gradient_step(spark):
 
 def test_random_baseline(spark):
     hold = spark.createDataFrame([(1, d, 1) for d in range(20)], "user_id bigint, doc_id bigint, label int")
-    r = evaluate.random_baseline(hold, spark.createDataFrame([(1000,)], "N bigint"), [20]).first()
+    r = evaluate.random_baseline(hold, 1000, [20]).first()
     assert r.closed_mean == pytest.approx(0.4) and r.closed_sd == pytest.approx(0.626099, abs=1e-6)
-    r2 = evaluate.random_baseline(hold, spark.createDataFrame([(100,)], "N bigint"), [300]).first()
+    r2 = evaluate.random_baseline(hold, 100, [300]).first()
     assert r2.closed_mean == pytest.approx(60.0) and r2.truncated_mean == pytest.approx(1.6e-9, rel=0.2)
 
 
