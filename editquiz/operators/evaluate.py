@@ -50,7 +50,7 @@ def random_baseline(holdout: DataFrame, n_docs: int, ks: Sequence[int] = DEFAULT
     """(user_id, k, truncated_mean, truncated_sd, closed_mean, closed_sd) of a random ranking.
 
     Hits within k follow Binomial(k, p), p = h / N.  The truncated sums stop at
-    i = h, as originally coded; the closed forms are k p and sqrt(k p (1 - p)).
+    i = h (a truncated form); the closed forms are k p and sqrt(k p (1 - p)).
     ``n_docs`` is the number of candidate docs N.
     """
     h = holdout.filter(F.col("label") == 1).groupBy("user_id").agg(F.count(F.lit(1)).alias("h"))

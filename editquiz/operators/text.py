@@ -50,7 +50,7 @@ def tf_idf(term_counts: DataFrame, docs: DataFrame | None = None, min_df: int =
            int_division: bool = False) -> DataFrame:
     """(doc_id, term_id, weight) with weight = ln(1 + n) * ln(N / df) over pruned terms.
 
-    ``int_division=True`` floors N / df as the original integer arithmetic did.
+    ``int_division=True`` floors N / df (integer division).
     """
     pairs, df, n_docs = document_frequency(term_counts, docs)
     kept = df.filter((F.col("df") > min_df) & (F.col("df") < F.lit(max_df * n_docs)))

@@ -259,7 +259,7 @@ def bootstrap_mean(spark: SparkSession, data_dir: str, times: int = 1000, seed:
     return evaluate.bootstrap_mean(coh, "cohesion", times, seed)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB SQL stating what the jobs above return; tests compare the two.
 
 EVAL_CTE = MATRIX_CTE + "," + VECTORS_CTE.replace("cat AS (", "cat2 AS (") + """,

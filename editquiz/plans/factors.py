@@ -124,7 +124,7 @@ def joint_topic_model(spark: SparkSession, data_dir: str, steps: int = 20, batch
                       samples: int | None = None, k: int | None = None) -> DataFrame:
     """(kind, id, vec): user and doc topic factors after seeded minibatch descent.
 
-    ``samples`` (the original setting, 10,000,000 = 500 steps of 20,000)
+    ``samples`` (10,000,000 = 500 steps of 20,000 in the full-length fit)
     fixes the training length in samples; when omitted the fit runs ``steps``
     minibatch steps, which keeps the job's length independent of how few
     cells a small data set has.
@@ -137,7 +137,7 @@ def joint_topic_model(spark: SparkSession, data_dir: str, steps: int = 20, batch
         fit.Q.select(F.lit("doc").alias("kind"), F.col("doc_id").alias("id"), "vec"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB SQL stating what the jobs above return; tests compare the two.
 
 VECTORS_CTE = r"""

@@ -130,7 +130,7 @@ def doc_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexing.build_index(edits, "doc_id")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB SQL over the input tables (registered as views under their names)
 # stating what the jobs above return.  Tests compare each job with its SQL.
 

@@ -149,7 +149,7 @@ def validation_split(spark: SparkSession, data_dir: str, frac: float = 0.05, one
     return sampling.validation_split(EditData(spark, data_dir).train, frac, one_in)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB SQL stating what the jobs above return; tests compare the two.
 
 

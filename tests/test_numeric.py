@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against NumPy brute force, exact round trips or stated bounds."""
+"""Jobs without result SQL, checked against NumPy brute force, exact round trips or stated bounds."""
 
 import hashlib
 import os
