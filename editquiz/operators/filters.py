@@ -188,43 +188,73 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+MAX_BROADCAST_KEYS = 5_000_000
+
+
+def _drop_keys(cells: DataFrame, bad: DataFrame, key: str, held: list) -> tuple[DataFrame, int]:
+    """Anti-join the keys in ``bad``; a removal set under the bound is broadcast, so cells stay put.
+
+    The set is cached (and added to ``held``) so counting it and applying it
+    compute it once; the caller releases it after the next checkpoint.
+    """
+    bad = bad.persist()
+    held.append(bad)
+    n_bad = bad.count()
+    if n_bad == 0:
+        return cells, 0
+    side = F.broadcast(bad) if n_bad <= MAX_BROADCAST_KEYS else bad
+    return cells.join(side, key, "left_anti"), n_bad
+
+
+def _release(held: list) -> None:
+    for df in held:
+        df.unpersist()
+    held.clear()
+
+
 def core_filter(cells: DataFrame, min_doc: int = 20, min_user: int = 20, max_user_docs: int | None = 200_000,
                 max_rounds: int = 100, user: str = "user_id", doc: str = "doc_id", weight: str = "n") -> CoreResult:
     """The largest sub-matrix where every doc and every user has enough edits.
 
     ``cells`` is a weighted edge list (user, doc, n): n edits of one pair.  Users
-    with more than ``max_user_docs`` distinct docs are dropped once; then doc
-    and user thresholds (on total edits) are applied in turn until a full round
-    removes nothing.  The result is the unique fixed point.  Each round's cells
-    are checkpointed, so lineage stays one round deep and a lost executor
-    recomputes one round at most.  A threshold of 0 disables its side.
+    with more than ``max_user_docs`` distinct docs are dropped once; then docs
+    below ``min_doc`` total edits and users below ``min_user`` are removed in
+    turn until a full round removes nothing.  The result is the unique fixed
+    point (removing a violating key never helps another key pass).
+
+    Totals are partial-then-final aggregates; what a round removes is a set of
+    failing keys, usually small after the first round, which is broadcast
+    (below a checked size) and anti-joined, so the cells are not reshuffled.
+    Each round's cells are checkpointed, so lineage stays one round deep and
+    a lost executor recomputes one round at most.  A threshold of 0 disables
+    its side.  ``history`` lists (docs removed, users removed) per round.
     """
     cur = cells
+    held: list = []
     if max_user_docs is not None and max_user_docs > 0:
         heavy = cur.groupBy(user).agg(F.count(F.lit(1)).alias("_d")).filter(F.col("_d") > max_user_docs)
-        cur = cur.join(heavy.select(user), user, "left_anti")
+        cur, _ = _drop_keys(cur, heavy.select(user), user, held)
     cur = _checkpoint(cur)
-    size = cur.count()
-    history = [size]
+    _release(held)
+    history = []
     rounds = 0
     while True:
         if rounds >= max_rounds:
             raise RuntimeError(f"core filter did not converge within {max_rounds} rounds")
         rounds += 1
-        nxt = cur
+        n_docs = n_users = 0
         if min_doc > 0:
-            ok = nxt.groupBy(doc).agg(F.sum(weight).alias("_t")).filter(F.col("_t") >= min_doc)
-            nxt = nxt.join(ok.select(doc), doc, "left_semi")
+            low = cur.groupBy(doc).agg(F.sum(weight).alias("_t")).filter(F.col("_t") < min_doc).select(doc)
+            cur, n_docs = _drop_keys(cur, low, doc, held)
         if min_user > 0:
-            ok = nxt.groupBy(user).agg(F.sum(weight).alias("_t")).filter(F.col("_t") >= min_user)
-            nxt = nxt.join(ok.select(user), user, "left_semi")
-        nxt = _checkpoint(nxt)
-        new_size = nxt.count()
-        history.append(new_size)
-        cur = nxt
-        if new_size == size:
+            low = cur.groupBy(user).agg(F.sum(weight).alias("_t")).filter(F.col("_t") < min_user).select(user)
+            cur, n_users = _drop_keys(cur, low, user, held)
+        history.append((n_docs, n_users))
+        if n_docs == 0 and n_users == 0:
+            _release(held)
             break
-        size = new_size
+        cur = _checkpoint(cur)
+        _release(held)
     return CoreResult(cells=cur, rounds=rounds, history=history)
 
 
