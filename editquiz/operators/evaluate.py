@@ -98,6 +98,13 @@ def set_mean_unit(members: DataFrame, vectors: DataFrame, dim: int, set_cols: Se
     return sums.select(*set_cols, "n", V.assemble(dim).alias("vec"))
 
 
+def inter_set_cosine(a: DataFrame, b: DataFrame, vectors: DataFrame, dim: int, set_cols: Sequence[str]) -> DataFrame:
+    """Mean cosine over all pairs across two sets per key: the dot product of their mean unit vectors."""
+    ma = set_mean_unit(a, vectors, dim, set_cols).select(*set_cols, F.col("vec").alias("_a"))
+    mb = set_mean_unit(b, vectors, dim, set_cols).select(*set_cols, F.col("vec").alias("_b"))
+    return ma.join(mb, list(set_cols)).select(*set_cols, V.dot(F.col("_a"), F.col("_b")).alias("cosine"))
+
+
 def bootstrap_mean(values: DataFrame, value: str, times: int = 1000, seed: int = 42) -> DataFrame:
     """Bootstrap the mean of ``value``: (resamples, mean, sd, p025, p975).
 

@@ -258,6 +258,12 @@ def core_filter(cells: DataFrame, min_doc: int = 20, min_user: int = 20, max_use
     return CoreResult(cells=cur, rounds=rounds, history=history)
 
 
+def filter_by_percentile(edits: DataFrame, on: str = "doc_id", p: float = 0.9) -> DataFrame:
+    """Keep edits of the keys ranked (by edit count, then key) at or above the p-th percentile."""
+    counts = edits.groupBy(on).agg(F.count(F.lit(1)).alias("_c"))
+    return edits.join(top_percentile(counts, on, "_c", p).select(on), on, "left_semi")
+
+
 def top_percentile(counts: DataFrame, key: str, value: str, p: float = 0.9) -> DataFrame:
     """Rows ranked (by value, then key, ascending) at position r >= p * n."""
     from editquiz.operators.indexing import dense_index

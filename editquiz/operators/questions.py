@@ -162,15 +162,20 @@ def apply_cuts(answers: DataFrame, cuts: list[float], L: int, value: str = "answ
 
 
 def stratify_answers(answers: DataFrame, levels: int = 7, approximate: bool = False,
-                     accuracy: int = 10000) -> Stratified:
-    """Bin answers into L levels in [-1, 1] by quantiles pooled over all users and topics."""
+                     accuracy: int = 10000, int_division: bool = False) -> Stratified:
+    """Bin answers into L levels in [-1, 1] by quantiles pooled over all users and topics.
+
+    ``int_division=True`` floors the cut percentages (100 i / L) and the levels
+    as integer arithmetic would, which collapses seven levels to
+    -1, -1, -1, 0, 0, 0, 1.
+    """
     L = level_count(levels)
-    fractions = [i / L for i in range(1, L)]
+    fractions = [((100 * i) // L) / 100 if int_division else i / L for i in range(1, L)]
     if approximate:
         cuts = approx_quantiles(answers, "answer", fractions, accuracy)
     else:
         cuts = exact_quantiles(answers, "answer", fractions, ["user_id", "topic"])
-    return Stratified(levels=apply_cuts(answers, cuts, L), cuts=cuts)
+    return Stratified(levels=apply_cuts(answers, cuts, L, int_division=int_division), cuts=cuts)
 
 
 def majority_answers(seen: DataFrame, extremes: DataFrame, users: DataFrame, n_q: int) -> DataFrame:

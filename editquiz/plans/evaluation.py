@@ -220,12 +220,10 @@ def question_contrast(spark: SparkSession, data_dir: str, width: int = 20) -> Da
     v = readers.read_doc_vectors(spark, data_dir)
     dim = readers.vector_width(v)
     ext = questions.topic_extremes(v, dim, width).select("topic", "side", "doc_id")
-    means = evaluate.set_mean_unit(ext, v, dim, ["topic", "side"])
-    top = means.filter(F.col("side") == "top").select("topic", F.col("vec").alias("_a"))
-    bot = means.filter(F.col("side") == "bottom").select("topic", F.col("vec").alias("_b"))
-    from editquiz.functions.vectors import dot
-
-    return top.join(bot, "topic").select("topic", dot(F.col("_a"), F.col("_b")).alias("contrast"))
+    top = ext.filter(F.col("side") == "top").select("topic", "doc_id")
+    bottom = ext.filter(F.col("side") == "bottom").select("topic", "doc_id")
+    return evaluate.inter_set_cosine(top, bottom, v, dim, ["topic"]).select(
+        "topic", F.col("cosine").alias("contrast"))
 
 
 def topic_cohesion(spark: SparkSession, data_dir: str, width: int = 20, k: int = 20) -> DataFrame:

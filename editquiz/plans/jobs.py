@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editquiz.operators import evaluate, filters, questions, stats
-from editquiz.operators.indexing import build_index, dense_index
+from editquiz.operators.indexing import dense_index
 from editquiz.plans import evaluation, factors, matrices
 from editquiz.plans.context import EditData, MatrixParams
 from editquiz.sources import readers
+from editquiz.sources.writers import write_matrix
 
 
 def _write(df: DataFrame, out: str, name: str, fmt: str = "parquet") -> str:
@@ -67,17 +68,11 @@ def run_user_doc_matrix(spark: SparkSession, data: str, out: str, min_doc: int =
                      max_rounds=max_rounds)
     d = EditData(spark, data, p)
     m = d.matrix
-    _write(m.filter(F.col("split") == "train").select("user_id", "doc_id", "n"), out, "train")
-    _write(m.filter(F.col("split") == "test").select("user_id", "doc_id", "n"), out, "test")
-    _write(build_index(m, "user_id"), out, "user_index")
-    _write(build_index(m, "doc_id"), out, "doc_index")
-    _write(d.test_users, out, "test_users")
     info = {r["split"]: r.asDict() for r in stats.matrix_info(m).collect()}
     manifest = {"rows": info["all"]["users"], "columns": info["all"]["docs"], "nonzeros": info["all"]["cells"],
                 "core_rounds": d.core_rounds, "min_doc": min_doc, "min_user": min_user,
                 "max_user_docs": max_user_docs, "test_frac": test_frac, "splits": info}
-    spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(out, "manifest"))
+    write_matrix(m, out, manifest)
     return manifest
 
 

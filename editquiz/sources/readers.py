@@ -88,11 +88,22 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.select("doc_id", "namespace", clean_title(F.col("title")).alias("title"))
 
 
+def id_list(df: DataFrame, column: str) -> DataFrame:
+    """One column of trimmed, non-empty values, each once: a keep or discard list."""
+    value = strip_blanks(F.col(column).cast("string"))
+    return df.select(value.alias(column)).filter(F.length(column) > 0).distinct()
+
+
+def read_id_list(spark: SparkSession, path: str, column: str = "value") -> DataFrame:
+    """A list stored as text (one entry per line) or as a one-column Parquet table."""
+    if path.endswith(".parquet"):
+        return id_list(spark.read.parquet(path), column)
+    return id_list(spark.read.text(path).withColumnRenamed("value", column), column)
+
+
 def read_bot_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trimmed, non-empty bot names; case and inner spaces kept."""
-    bots = read_table(spark, data_dir, "bot_names")
-    name = strip_blanks(F.col("user_name"))
-    return bots.select(name.alias("user_name")).filter(F.length("user_name") > 0).distinct()
+    return id_list(read_table(spark, data_dir, "bot_names"), "user_name")
 
 
 def flatten_pageviews(top_views: DataFrame) -> DataFrame:

@@ -233,3 +233,17 @@ def test_job_outputs_round_trip(spark, data_root, tmp_path):
     assert stored.train.count() + stored.test.count() == report["nonzeros"]
     assert stored.doc_index.count() == report["columns"] and stored.user_index.count() == report["rows"]
     assert report["core_rounds"] >= 1
+
+
+def test_integer_division_collapses_levels(spark):
+    rows = [(u, 0, float(u)) for u in range(70)]
+    ans = spark.createDataFrame(rows, "user_id bigint, topic int, answer double")
+    st = questions.stratify_answers(ans, 7, int_division=True)
+    assert st.cuts == pytest.approx([69 * f / 100 for f in (14, 28, 42, 57, 71, 85)])
+    levels = sorted({r.level for r in st.levels.collect()})
+    assert levels == [-1.0, 0.0, 1.0]
+    by_b = {}
+    for r in st.levels.collect():
+        b = sum(1 for c in st.cuts if r.user_id > c)
+        by_b[b] = r.level
+    assert [by_b[b] for b in range(7)] == [-1, -1, -1, 0, 0, 0, 1]
