@@ -18,6 +18,7 @@ from editquiz.plans.factors import VECTORS_CTE
 from editquiz.plans.logs import REVISIONS_CTE
 from editquiz.plans.matrices import MATRIX_CTE, content_prior
 from editquiz.sources import readers
+from editquiz.sources.tables import read_table
 
 KS = evaluate.DEFAULT_KS
 DEPTH = 300
@@ -106,18 +107,18 @@ def recommend_edit_popularity(spark: SparkSession, data_dir: str, k: int = DEPTH
     return _edit_popularity(EditData(spark, data_dir), k)
 
 
-def resolve_views(views: DataFrame, catalog: DataFrame, day=None) -> DataFrame:
+def resolve_views(views: DataFrame, catalog: DataFrame, day=None, days: DataFrame | None = None) -> DataFrame:
     """(position, doc_id, rank): one day's list resolved to content docs, gaps closed.
 
-    A title resolves to the largest namespace-0 doc_id with exactly that title;
-    a doc reached twice keeps its smallest rank.  The list is one day's short
-    ranked list, so a single window over it is cheap.
+    ``day`` defaults to the latest day of ``days`` (the daily-list table), or of
+    ``views`` when that is not given.  A title resolves to the largest
+    namespace-0 doc_id with exactly that title; a doc reached twice keeps its
+    smallest rank.  The list is one day's short ranked list, so a single window
+    over it is cheap.
     """
     if day is None:
-        day_col = views.agg(F.max("day").alias("day"))
-        chosen = views.join(F.broadcast(day_col), "day")
-    else:
-        chosen = views.filter(F.col("day") == F.lit(day))
+        day = (days if days is not None else views).agg(F.max("day").alias("day")).first()["day"]
+    chosen = views.filter(F.col("day") == F.lit(day))
     titles = chosen.select("title", "rank")
     docs = catalog.filter(F.col("namespace") == 0).select("doc_id", "title").join(
         titles.select("title").distinct(), "title", "left_semi")
@@ -128,11 +129,13 @@ def resolve_views(views: DataFrame, catalog: DataFrame, day=None) -> DataFrame:
 
 
 def resolve_pageviews(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
-    return resolve_views(readers.read_pageviews(spark, data_dir), readers.read_catalog(spark, data_dir), day)
+    top = read_table(spark, data_dir, "top_views")
+    return resolve_views(readers.flatten_pageviews(top), readers.read_catalog(spark, data_dir), day, days=top)
 
 
 def _view_popularity(d: EditData, k: int = DEPTH) -> DataFrame:
-    resolved = resolve_views(readers.read_pageviews(d.spark, d.data_dir), d.catalog)
+    top = read_table(d.spark, d.data_dir, "top_views")
+    resolved = resolve_views(readers.flatten_pageviews(top), d.catalog, days=top)
     order = recommend.view_popularity_order(resolved, d.matrix_docs)
     return recommend.global_order_recs(order, d.holdout_users, d.visible, d.holdout, k, with_score=False)
 
@@ -145,8 +148,10 @@ def _als(d: EditData, k: int = DEPTH, rank: int = 50) -> DataFrame:
     fit = d.train.unionByName(d.visible)
     users, docs = recommend.als_factors(fit, rank=rank)
     targets = users.join(d.holdout_users, "user_id", "left_semi")
-    return recommend.rank_by_scores_dense(targets, docs.join(d.matrix_docs, "doc_id", "left_semi"),
-                                          d.visible, d.holdout, k)
+    # Matrix docs seen only in held-out cells have no factor; they stay candidates with score 0.
+    cands = d.matrix_docs.join(docs, "doc_id", "left").select(
+        "doc_id", F.coalesce(F.col("vec"), F.array_repeat(F.lit(0.0), rank)).alias("vec"))
+    return recommend.rank_by_scores_dense(targets, cands, d.visible, d.holdout, k)
 
 
 def recommend_als(spark: SparkSession, data_dir: str, k: int = DEPTH, rank: int = 50) -> DataFrame:
@@ -236,7 +241,9 @@ def topic_cohesion(spark: SparkSession, data_dir: str, width: int = 20, k: int =
     coh = evaluate.set_cohesion(ext, qbar, dim_bar, ["topic", "side"])
     top = coh.filter(F.col("side") == "top").select("topic", F.col("cohesion").alias("top_cohesion"))
     bot = coh.filter(F.col("side") == "bottom").select("topic", F.col("cohesion").alias("bottom_cohesion"))
-    return top.join(bot, "topic", "full").select(
+    # Every topic gets a row, with null cohesion when the content space has no docs.
+    topics = spark.range(d.width).select(F.col("id").cast("int").alias("topic"))
+    return topics.join(top, "topic", "left").join(bot, "topic", "left").select(
         "topic", "top_cohesion", "bottom_cohesion",
         ((F.col("top_cohesion") + F.col("bottom_cohesion")) / 2).alias("cohesion"))
 
