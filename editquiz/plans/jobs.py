@@ -163,6 +163,38 @@ def run_doc_index(spark: SparkSession, data: str, out: str) -> dict:
     return {"docs": spark.read.parquet(os.path.join(out, "doc_index")).count()}
 
 
+def run_stream_ingest(spark: SparkSession, data: str, out: str, max_files: int = 0) -> dict:
+    """Stream the revision files under ``data`` into ``out``; rerun with the same ``out`` to resume."""
+    from editquiz.streaming import jobs as streams
+
+    t = streams.ingest_revisions(spark, streams.stream_source(data), out, max_files or None)
+    return {"revisions": streams.read_appended(spark, t.path("revisions")).count(),
+            "quarantined": streams.read_appended(spark, t.path("quarantine")).count()}
+
+
+def run_stream_daily_activity(spark: SparkSession, data: str, out: str, max_files: int = 0) -> dict:
+    from editquiz.streaming import jobs as streams
+
+    t = streams.daily_activity_stream(spark, streams.stream_source(data), out, max_files or None)
+    return {"days": streams.read_latest(spark, t.path("daily"), streams.DAILY_SCHEMA).count(),
+            "closed_days": streams.read_latest(spark, t.path("closed"), streams.DAILY_SCHEMA).count()}
+
+
+def run_stream_user_activity(spark: SparkSession, data: str, out: str, max_files: int = 0) -> dict:
+    from editquiz.streaming import jobs as streams
+
+    t = streams.user_activity_stream(spark, streams.stream_source(data), out, max_files or None)
+    return {"users": streams.read_latest(spark, t.path("users"), streams.USERS_SCHEMA).count()}
+
+
+def run_stream_matrix(spark: SparkSession, data: str, out: str, max_files: int = 0) -> dict:
+    from editquiz.streaming import jobs as streams
+
+    t = streams.matrix_stream(spark, streams.stream_source(data), readers.read_catalog(spark, data),
+                              readers.read_bot_list(spark, data), out, max_files or None)
+    return {"cells": streams.read_latest(spark, t.path("counts"), streams.PAIRS_SCHEMA).count()}
+
+
 JOBS: dict[str, Callable[..., dict]] = {
     "clean-edits": run_clean_edits,
     "edit-statistics": run_edit_statistics,
@@ -179,6 +211,10 @@ JOBS: dict[str, Callable[..., dict]] = {
     "online-bundle-export": run_online_bundle_export,
     "joint-topic-model": run_joint_topic_model,
     "doc-index": run_doc_index,
+    "stream-ingest": run_stream_ingest,
+    "stream-daily-activity": run_stream_daily_activity,
+    "stream-user-activity": run_stream_user_activity,
+    "stream-matrix": run_stream_matrix,
 }
 
 
