@@ -73,7 +73,3 @@ def component_sums(vec: str, dim: int, weight: Column | None = None, prefix: str
 def assemble(dim: int, prefix: str = "_s") -> Column:
     """Array from the columns made by ``component_sums``."""
     return F.array(*[F.coalesce(F.col(f"{prefix}{i}"), F.lit(0.0)) for i in range(dim)])
-
-
-def drop_components(dim: int, prefix: str = "_s") -> list[str]:
-    return [f"{prefix}{i}" for i in range(dim)]

@@ -8,7 +8,6 @@ bring only that small matrix to the driver, where NumPy finishes the job.
 
 from __future__ import annotations
 
-import math
 import sys
 
 import numpy as np
@@ -288,7 +287,3 @@ def project_rows(cells: DataFrame, basis: DataFrame, dim: int, row: str = "doc_i
         return j.select(row).distinct().select(row, F.array().cast("array<double>").alias("vec"))
     sums = j.groupBy(row).agg(*V.component_sums("vec", dim, F.col(value)))
     return sums.select(row, V.assemble(dim).alias("vec"))
-
-
-def width_of(n: int) -> int:
-    return max(1, int(math.ceil(n)))

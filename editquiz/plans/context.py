@@ -9,7 +9,6 @@ consumers), the smaller links are persisted.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -137,7 +136,3 @@ class EditData:
     def n_q(self, requested: int | None = None) -> int:
         w = self.width
         return w if requested is None else max(0, min(requested, w))
-
-
-def floor_frac(frac: float, n: int) -> int:
-    return int(math.floor(frac * n))

@@ -247,3 +247,36 @@ def test_integer_division_collapses_levels(spark):
         b = sum(1 for c in st.cuts if r.user_id > c)
         by_b[b] = r.level
     assert [by_b[b] for b in range(7)] == [-1, -1, -1, 0, 0, 0, 1]
+
+
+def test_small_matrix_and_list_operators(spark, tmp_path):
+    from editquiz.operators.indexing import align_rows
+    from editquiz.sources.readers import read_id_list
+
+    cells = spark.createDataFrame([(1, 10, 3), (1, 11, 1), (2, 10, 2), (3, 12, 5)], "user_id bigint, doc_id bigint, n bigint")
+    assert {r.n for r in matrix.binarize(cells).collect()} == {1}
+    scaled = {(r.user_id, r.doc_id): r.n for r in matrix.matrix_scale(cells, 2).collect()}
+    assert scaled[(1, 10)] == 6
+    weights = spark.createDataFrame([(10, 0.5), (11, 2.0)], "doc_id bigint, weight double")
+    by_col = {(r.user_id, r.doc_id): r.n for r in matrix.matrix_scale(cells, weights).collect()}
+    assert by_col == {(1, 10): 1.5, (1, 11): 2.0, (2, 10): 1.0}
+    t = {(r.user_id, r.doc_id) for r in matrix.transpose(cells).collect()}
+    assert t == {(10, 1), (11, 1), (10, 2), (12, 3)}
+    vecs = matrix.to_vectors(cells)
+    assert {r.user_id: list(r.doc_ids) for r in vecs.collect()} == {1: [10, 11], 2: [10], 3: [12]}
+    back = {(r.user_id, r.doc_id, r.value) for r in matrix.to_cells(vecs).collect()}
+    assert back == {(1, 10, 3.0), (1, 11, 1.0), (2, 10, 2.0), (3, 12, 5.0)}
+    ids = spark.createDataFrame([(1,), (3,)], "user_id bigint")
+    assert {r.user_id for r in filters.keep_ids(cells, ids, "user_id").collect()} == {1, 3}
+    assert {r.user_id for r in filters.discard_ids(cells, ids, "user_id").collect()} == {2}
+    edits = spark.createDataFrame([(1, 10), (1, 10), (1, 11), (2, 10)], "user_id bigint, doc_id bigint")
+    assert {r.user_id for r in filters.filter_by_count(edits, "user_id", 3).collect()} == {1}
+    assert {r.user_id for r in filters.filter_by_count(edits, "user_id", 1, distinct_of="doc_id", bound="upper").collect()} == {2}
+    top = filters.filter_by_percentile(edits, "doc_id", 0.5)
+    assert {r.doc_id for r in top.collect()} == {10}
+    index = spark.createDataFrame([(10, 0), (12, 1)], "doc_id bigint, idx bigint")
+    assert {(r.doc_id, r.idx) for r in align_rows(cells, index, "doc_id").collect()} == {(10, 0), (12, 1)}
+    # A made-up list file: padding, an empty line and a repeat.
+    f = tmp_path / "ids.txt"
+    f.write_text("  alpha \nbeta\n\nalpha\nBeta\n")
+    assert sorted(r.value for r in read_id_list(spark, str(f)).collect()) == ["Beta", "alpha", "beta"]
