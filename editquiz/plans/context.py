@@ -87,12 +87,15 @@ class EditData:
     def matrix(self) -> DataFrame:
         """(user_id, doc_id, n, split): the core of the kept edits, without the anonymous user."""
         p = self.params
-        kl = self.keep_lists
-        docs = kl.filter(F.col("kind") == "doc").select(F.col("id").alias("doc_id"))
-        users = kl.filter(F.col("kind") == "user").select(F.col("id").alias("user_id"))
-        edits = self.clean_edits.join(docs, "doc_id", "left_semi").join(users, "user_id", "left_semi")
-        cells = edits.groupBy("user_id", "doc_id").agg(F.count(F.lit(1)).alias("n"))
+        # Edits become (user, doc, n) cells first: a partial aggregate, so repeats of a pair never shuffle.
+        cells = self.clean_edits.groupBy("user_id", "doc_id").agg(F.count(F.lit(1)).alias("n"))
+        # The user keep list is every cleaned editor, so only the doc keep list restricts the cells.
+        docs = self.keep_lists.filter(F.col("kind") == "doc").select(F.col("id").alias("doc_id")).persist()
+        n_docs = docs.count()
+        docs_side = F.broadcast(docs) if n_docs <= filters.MAX_BROADCAST_KEYS else docs
+        cells = cells.join(docs_side, "doc_id", "left_semi")
         core = filters.core_filter(cells, p.min_doc, p.min_user, p.max_user_docs, p.max_rounds)
+        docs.unpersist()
         self.core_rounds = core.rounds
         kept = filters.drop_anonymous(core.cells, p.anonymous_id)
         split = sampling.split_users(kept, p.test_frac, p.seed)
