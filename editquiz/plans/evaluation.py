@@ -8,11 +8,12 @@ popularity and collaborative-filtering baselines on the same holdout.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from editquiz.operators import evaluate, questions, recommend
+from editquiz.operators import evaluate, questions, recommend, sampling
 from editquiz.plans.context import EditData
 from editquiz.plans.factors import VECTORS_CTE
 from editquiz.plans.logs import REVISIONS_CTE
@@ -73,13 +74,46 @@ def latent_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ recommenders
 
 
-def _answer_ranking(d: EditData, stratified: bool = True, k: int = DEPTH) -> DataFrame:
-    ans = _holdout_answers(d)
-    if stratified:
-        vecs = questions.answers_to_vectors(questions.stratify_answers(ans).levels, d.width, "level")
+@dataclass
+class QuestionnaireEvaluation:
+    answers: DataFrame
+    cuts: list | None
+    recommendations: DataFrame
+    per_user: DataFrame
+    summary: DataFrame
+
+
+def evaluate_questionnaire(test: DataFrame, holdout: DataFrame, factors: DataFrame, n_q: int,
+                           stratify: bool = True, levels: int = 7, ks: Sequence[int] = KS,
+                           k: int | None = None) -> QuestionnaireEvaluation:
+    """Offline evaluation of a questionnaire for held-out editors, from plain tables.
+
+    ``test`` holds the test editors' cells (user_id, doc_id, n), ``holdout`` their
+    held-out positives, ``factors`` the candidate docs' vectors (doc_id, vec).
+    The visible history (test minus holdout) answers every question by
+    projection; answers are optionally stratified into ``levels`` pooled
+    levels; every candidate is scored by the answers, ranked with raw
+    positions up to ``k`` (default: the largest cut-off), seen docs removed;
+    then precision and recall at each cut-off, per editor and summarised.
+    """
+    depth = k or max(ks)
+    visible = sampling.mask_holdout(test, holdout)
+    holders = holdout.select("user_id").distinct()
+    ans = questions.projection_answers(visible, factors, test.select("user_id").distinct(), n_q).join(
+        holders, "user_id", "left_semi")
+    cuts = None
+    if stratify:
+        st = questions.stratify_answers(ans, levels)
+        vecs, cuts = questions.answers_to_vectors(st.levels, n_q, "level"), st.cuts
     else:
-        vecs = questions.answers_to_vectors(ans, d.width, "answer")
-    return recommend.rank_by_scores(vecs, d.candidates, d.visible, d.holdout, k)
+        vecs = questions.answers_to_vectors(ans, n_q, "answer")
+    recs = recommend.rank_by_scores(vecs, factors, visible, holdout, depth)
+    per_user = evaluate.precision_recall_at_k(recs, holdout, ks)
+    return QuestionnaireEvaluation(ans, cuts, recs, per_user, evaluate.metric_summary(per_user))
+
+
+def _answer_ranking(d: EditData, stratified: bool = True, k: int = DEPTH) -> DataFrame:
+    return evaluate_questionnaire(d.test, d.holdout, d.candidates, d.width, stratified, k=k).recommendations
 
 
 def recommend_from_answers(spark: SparkSession, data_dir: str, k: int = DEPTH) -> DataFrame:
