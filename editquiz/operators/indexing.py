@@ -64,8 +64,13 @@ def dense_index(df: DataFrame, order_cols: Sequence[str], name: str = "idx",
     """Add ``name``: the zero-based position of each row in ``order_cols`` order.
 
     Rows must be unique on ``order_cols``; ties would be numbered arbitrarily.
+    Up to ``rows_per_bucket`` rows form a single bucket and are numbered by one
+    window; more rows are cut into range buckets numbered in parallel.
     """
     n = df.count() if n_rows is None else n_rows
+    if n <= rows_per_bucket:
+        # One bounded bucket: a single ordered window, no offsets needed.
+        return df.withColumn(name, (F.row_number().over(Window.orderBy(*order_cols)) - 1).cast("bigint"))
     bucket = range_bucket(df, order_cols, n, rows_per_bucket)
     b = df.withColumn("__bkt", bucket)
     counts = b.groupBy("__bkt").agg(F.count(F.lit(1)).alias("__cnt"))

@@ -61,3 +61,10 @@ def test_result_independent_of_partition_count(spark, sf):
     assert sorted(a) == sorted(b)
     assert sorted((r.user_id, r.doc_id, r.position, r.hit) for r in r_a) == sorted(
         (r.user_id, r.doc_id, r.position, r.hit) for r in r_b)
+
+
+@pytest.mark.parametrize("job", [logs.doc_index, logs.top_decile_docs, matrices.validation_split,
+                                 factors.sample_batch, factors.online_bundle, evaluation.random_baseline])
+def test_no_nested_loop_or_cartesian_joins(spark, sf, job):
+    text = formatted(job(spark, sf))
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
