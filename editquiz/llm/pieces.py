@@ -8,6 +8,7 @@ given out; the search never holds a whole long text.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections.abc import Iterator
@@ -19,9 +20,10 @@ from pyspark.sql import DataFrame
 from editquiz.llm.text import chunks
 
 SPACE = "▁"
-#: Segments kept in a worker's memory with their ids, and the longest that is kept.
-CACHED = 300_000
+#: Segments that a worker remembers with their ids, and the longest such.  Frequent ones come early.
+CACHED = 600_000
 CACHED_LENGTH = 24
+_UNSEEN, _UNKNOWN = -math.inf, object()
 _SEGMENT = re.compile(" +[^ ]*")
 
 
@@ -37,6 +39,7 @@ class PieceVocabulary:
 
         model = SentencePieceProcessor(model_file=model_file)
         size = model.get_piece_size()
+        self.digest = hashlib.sha256(model.serialized_model_proto()).hexdigest()
         self.surface = [b""] * size
         self.bytes = [-1] * 256
         self.scores: dict[str, tuple[float, int]] = {}
@@ -54,6 +57,9 @@ class PieceVocabulary:
         if min(self.bytes) < 0:
             raise ValueError("the model needs a piece for every byte")
         self.longest = max(map(len, self.scores))
+        self.single = {p for p in self.scores if len(p) == 1}
+        #: Pieces, and None for what only starts a longer piece.
+        self.known: dict[str, tuple[float, int] | None] = {p[:k]: None for p in self.scores for k in range(1, len(p))} | self.scores
         self.byte_score = min(s for s, _ in self.scores.values()) - 10
         #: No piece holds a space after another character: each run of spaces starts a segment of its own.
         self.by_words = not any(" " in p.lstrip(" ") for p in self.scores)
@@ -61,65 +67,68 @@ class PieceVocabulary:
 
 def best_pieces(text: str, vocabulary: PieceVocabulary) -> Iterator[int]:
     """The ids of the likeliest segmentation of ``text``, each given as soon as it is certain."""
-    scores, reach = vocabulary.scores, vocabulary.longest
-    n, done = len(text), 0
-    # For each boundary from ``done`` on: its best score, the boundary before it and the id between (-1: bytes).
-    best: dict[int, tuple[float, int, int]] = {0: (0.0, 0, -1)}
-    check = 4 * reach
+    known, reach, n = vocabulary.known.get, vocabulary.longest, len(text)
+    # From the last certain boundary on: each boundary's best score, the boundary before it and the id between (-1: bytes).
+    done, window = 0, min(n, 4 * reach) + reach + 1
+    scores, before, ids = [0.0] + [_UNSEEN] * window, [0] * (window + 1), [-1] * (window + 1)
     for start in range(n):
-        score = best[start][0]
-        known = False
+        score = scores[start - done]
         for end in range(start + 1, min(start + reach, n) + 1):
-            if found := scores.get(text[start:end]):
-                total = score + found[0]
-                known |= end == start + 1
-                if end not in best or total > best[end][0]:
-                    best[end] = (total, start, found[1])
-        if not known:
+            found = known(text[start:end], _UNKNOWN)
+            if found is _UNKNOWN:  # no piece starts like this
+                break
+            if found is not None and score + found[0] > scores[end - done]:
+                scores[end - done], before[end - done], ids[end - done] = score + found[0], start, found[1]
+        if scores[start + 1 - done] == _UNSEEN or text[start] not in vocabulary.single:
             total = score + vocabulary.byte_score * len(text[start].encode())
-            if start + 1 not in best or total > best[start + 1][0]:
-                best[start + 1] = (total, start, -1)
-        if start + 1 == n or start - done >= check:
+            if total > scores[start + 1 - done]:
+                scores[start + 1 - done], before[start + 1 - done], ids[start + 1 - done] = total, start, -1
+        if start + 1 == n or start + reach + 1 - done >= window:
             # Go back from the boundaries that later pieces can start at until one is left.
-            open_ends = {n} if start + 1 == n else {b for b in best if b > start}
+            open_ends = {n} if start + 1 == n else {b for b in range(start + 1, min(start + reach, n) + 1) if scores[b - done] != _UNSEEN}
             while len(open_ends) > 1:
                 last = max(open_ends)
                 open_ends.remove(last)
-                open_ends.add(best[last][1])
+                open_ends.add(before[last - done])
             (boundary,) = open_ends
-            check = 4 * reach if boundary > done else check + 4 * reach
-            yield from _ids_between(text, done, boundary, best, vocabulary)
-            for b in range(done, boundary):
-                best.pop(b, None)
-            done = boundary
-
-
-def _ids_between(text: str, done: int, boundary: int, best: dict, vocabulary: PieceVocabulary) -> Iterator[int]:
-    path = []
-    at = boundary
-    while at > done:
-        _, before, piece = best[at]
-        path.append([piece] if piece >= 0 else [vocabulary.bytes[b] for b in text[before:at].encode()])
-        at = before
-    for ids in reversed(path):
-        yield from ids
+            path, at = [], boundary
+            while at > done:
+                piece, at_before = ids[at - done], before[at - done]
+                path.append([piece] if piece >= 0 else [vocabulary.bytes[b] for b in text[at_before:at].encode()])
+                at = at_before
+            for part in reversed(path):
+                yield from part
+            gone = boundary - done
+            for column, empty in ((scores, _UNSEEN), (before, 0), (ids, -1)):
+                del column[:gone]
+                column.extend([empty] * (gone or window))
+            window, done = max(window, len(scores) - 1), boundary
 
 
 class _Segments(dict):
-    """Ids of recent segments as bytes; missing ones are searched."""
+    """Ids of the segments seen so far, as bytes; missing ones are searched."""
 
     def __init__(self, vocabulary: PieceVocabulary):
         self.vocabulary = vocabulary
 
     def __missing__(self, segment: str) -> bytes:
         ids = np.fromiter(best_pieces(segment, self.vocabulary), np.int32).tobytes()
-        if len(segment) <= CACHED_LENGTH:
-            if len(self) >= CACHED:
-                self.clear()
+        if len(segment) <= CACHED_LENGTH and len(self) < CACHED:
             self[segment] = ids
         return ids
 
 
+#: The segments of the model that this worker used last; they serve all of its tasks.
+_remembered: dict[str, _Segments] = {}
+
+
+def _segments(vocabulary: PieceVocabulary) -> _Segments:
+    if vocabulary.digest not in _remembered:
+        _remembered.clear()
+        _remembered[vocabulary.digest] = _Segments(vocabulary)
+    return _remembered[vocabulary.digest]
+
+
 def encode(text: str, segments: _Segments) -> bytes:
     """The ids of a text as 32-bit integers.  A space is set before the text, as the model expects."""
     vocabulary = segments.vocabulary
@@ -139,7 +148,7 @@ def encode_texts(docs: DataFrame, vocabulary: PieceVocabulary, id_col: str = "do
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments = _Segments(shared.value)
+        segments = _segments(shared.value)
         for batch in chunks(batches, "text"):
             coded = [None if t is None else encode(t, segments) for t in batch.column("text").to_pylist()]
             offsets = np.concatenate([[0], np.cumsum([len(c or b"") // 4 for c in coded])]).astype(np.int32)

@@ -27,10 +27,12 @@ SHORT_LINE = 4
 
 SYMBOLS = b"#*$%&|<>"
 WHITE = b" \t\n\r\x0b\x0c"
-PUNCTUATION = re.compile(r"[^\w\s]")
-NAVIGATION_MARKS = {"|", ">", ">>", "»", "›", "·", "•", "/", "::", "→", "←"}
+PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+NAVIGATION_MARKS = frozenset(m.encode() for m in ("|", ">", ">>", "»", "›", "·", "•", "/", "::", "→", "←"))
 NAVIGATION_WORDS = re.compile(r"(?i)^\W*(home|menu|search|log ?in|log ?out|sign (in|up)|next|previous|back to top|skip to (main )?content|read more|share|contact( us)?|about( us)?|sitemap|subscribe)\W*$")
 BOILERPLATE = re.compile(r"(?i)all rights reserved|\bcookies?\b.{0,80}\b(accept|consent|policy|settings|experience)|\b(accept|use)\b.{0,20}\bcookies\b|terms of (use|service)|privacy policy|javascript (is|must be|needs to be) |lorem ipsum")
+#: One of these is in every boilerplate line.
+BOILERPLATE_CUES = (b"rights reserved", b"cookie", b"terms of ", b"privacy policy", b"javascript", b"lorem ipsum")
 ENDINGS = (".", "!", "?", "…", ":", ";", '"', "'", "”", "’", "»", ")", "。", "！", "？", "۔", "।")
 
 SCHEMA = (
@@ -39,16 +41,20 @@ SCHEMA = (
 )
 
 
-def failing_rule(line: str) -> str | None:
+def failing_rule(line: bytes) -> str | None:
     """The first rule that a line with at least one word fails: navigation, boilerplate, punctuation or none."""
-    words = line.split() or [line]
-    if 3 * sum(w in NAVIGATION_MARKS for w in words) >= len(words) or NAVIGATION_WORDS.match(line):
+    words = line.split()
+    if 3 * sum(map(NAVIGATION_MARKS.__contains__, words)) >= len(words):
         return "navigation"
-    if BOILERPLATE.search(line):
+    lower = line.lower()
+    if any(cue in lower for cue in BOILERPLATE_CUES) and BOILERPLATE.search(line.decode()):
         return "boilerplate"
     if len(words) < SHORT_LINE:
-        return None if line.rstrip().endswith(ENDINGS) or any(c.isdigit() for c in line) else "punctuation"
-    if len(PUNCTUATION.findall(line)) > MAX_PUNCTUATION * sum(map(len, words)):
+        text = line.decode()
+        if NAVIGATION_WORDS.match(text):
+            return "navigation"
+        return None if text.rstrip().endswith(ENDINGS) or any(c.isdigit() for c in text) else "punctuation"
+    if len(line) - len(line.translate(None, PUNCTUATION)) > MAX_PUNCTUATION * sum(map(len, words)):
         return "punctuation"
     return None
 
@@ -70,17 +76,16 @@ def _repeated_words(words: np.ndarray) -> int:
 
 def _judge(text: str, raw: bytes, words: np.ndarray) -> tuple[tuple, str]:
     n = len(words)
-    seen: set[str] = set()
+    seen: set[bytes] = set()
     dup_lines = removed = lost = 0
     kept_lines = []
-    for line in text.split("\n"):
-        size = len(line.encode().split())
-        if size:
+    for line in raw.split(b"\n"):
+        if line and not line.isspace():
             dup_lines += line in seen
             seen.add(line)
             if failing_rule(line):
                 removed += 1
-                lost += size
+                lost += len(line.split())
                 continue
         kept_lines.append(line)
     repeated = _repeated_words(words)
@@ -88,7 +93,7 @@ def _judge(text: str, raw: bytes, words: np.ndarray) -> tuple[tuple, str]:
     kept = not base_failed and 100 * lost <= MAX_LOST_PERCENT * n
     white = len(raw) - len(raw.translate(None, WHITE))
     symbols = len(raw) - len(raw.translate(None, SYMBOLS))
-    return (n, len(text) - white, symbols, dup_lines, repeated, base_failed, removed, lost, kept), "\n".join(kept_lines)
+    return (n, len(text) - white, symbols, dup_lines, repeated, base_failed, removed, lost, kept), b"\n".join(kept_lines).decode() if removed else text
 
 
 def judge_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", with_text: bool = False) -> DataFrame:

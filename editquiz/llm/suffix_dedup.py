@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from editquiz.llm.tables import stored
-from editquiz.llm.text import chunks, column_bytes, prefix_hashes, span_hashes
+from editquiz.llm.text import chunks, column_bytes, mix, prefix_hashes, span_hashes
 
 #: Bytes of a string that may occur only once.
 LENGTH = 200
@@ -67,6 +67,25 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return text[new], first - offsets[text[new]], count, grams[place[new]].view(np.int64), stretch.view(np.int64)
 
 
+def _settle(text: np.ndarray, first: np.ndarray, count: np.ndarray, anchor: np.ndarray, stretch: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Join the runs whose stretch has occurred before, and mark all that occur repeatedly.
+
+    One run of each stretch keeps its anchor, to be compared with others.  The
+    rest get an anchor that no k-gram has but by chance, so a text that repeats
+    one phrase for long doesn't gather its many runs under the phrase's anchor.
+    """
+    _, heads, which, times = np.unique(stretch, return_index=True, return_inverse=True, return_counts=True)
+    settled = times[which] > 1
+    later = settled.copy()
+    later[heads] = False
+    joined = np.zeros(len(text), bool)
+    joined[1:] = later[1:] & later[:-1] & (text[1:] == text[:-1]) & (first[1:] == first[:-1] + count[:-1])
+    starts = np.flatnonzero(~joined)
+    total = np.add.reduceat(count, starts) if len(starts) else count
+    own = np.where(later, mix(first.astype(np.uint64) + stretch.view(np.uint64)).view(np.int64), anchor)
+    return text[starts], first[starts], total, own[starts], np.where(later, own, stretch)[starts], settled[starts]
+
+
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     """Positions of ``data`` in the order of the suffixes there, compared over ``depth`` bytes at least."""
     n = len(data)
@@ -243,10 +262,10 @@ def find_repeats(source: DataFrame) -> DataFrame:
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
-            text, *columns = find_anchors(*column_bytes(batch.column("text")))
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(text)), *map(pa.array, columns)], ["id", "first", "count", "anchor", "stretch"])
+            text, *columns = _settle(*find_anchors(*column_bytes(batch.column("text"))))
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(text)), *map(pa.array, columns)], ["id", "first", "count", "anchor", "stretch", "settled"])
 
-    found = source.mapInArrow(anchors, "id long, first long, count long, anchor long, stretch long")
+    found = source.mapInArrow(anchors, "id long, first long, count long, anchor long, stretch long, settled boolean")
     # Equal stretches settle each other; one of them stays to be compared with the anchor's other stretches.
     own = Window.partitionBy("anchor")
     sorted_own = own.orderBy("stretch")
@@ -257,8 +276,8 @@ def find_repeats(source: DataFrame) -> DataFrame:
         following.eqNullSafe(F.col("stretch")).alias("more"),
         (F.min("stretch").over(own) != F.max("stretch").over(own)).alias("differ"),
     )
-    marked = stored(marked.filter("again or more or differ"), "anchors")
-    settled = marked.filter("again or more").select("id", "first", (F.col("first") + F.col("count")).alias("last"))
+    marked = stored(marked.filter("settled or again or more or differ"), "anchors")
+    settled = marked.filter("settled or again or more").select("id", "first", (F.col("first") + F.col("count")).alias("last"))
     wanted = marked.filter("differ and not again").groupBy("id").agg(F.collect_list(F.struct("anchor", "first", "count")).alias("runs"))
     wanted = stored(wanted, "stretches")
     if wanted.count() <= MAX_BROADCAST_ROWS:
