@@ -24,7 +24,8 @@ SPACE = "▁"
 CACHED = 600_000
 CACHED_LENGTH = 24
 _UNSEEN, _UNKNOWN = -math.inf, object()
-_SEGMENT = re.compile(" +[^ ]*")
+#: Spaces with the letters and digits, or with the marks, that follow; raised digits stand with marks in pieces.
+_SEGMENT = re.compile(r" *(?:[^\W_¹²³]+|(?:[^\w ]|[_¹²³])+)| +")
 
 
 class PieceVocabulary:
@@ -61,13 +62,13 @@ class PieceVocabulary:
         #: Pieces, and None for what only starts a longer piece.
         self.known: dict[str, tuple[float, int] | None] = {p[:k]: None for p in self.scores for k in range(1, len(p))} | self.scores
         self.byte_score = min(s for s, _ in self.scores.values()) - 10
-        #: No piece holds a space after another character: each run of spaces starts a segment of its own.
-        self.by_words = not any(" " in p.lstrip(" ") for p in self.scores)
+        #: Where no piece spans two segments, every best path passes the boundary between them.
+        self.by_words = all(_SEGMENT.fullmatch(p) for p in self.scores)
 
 
 def best_pieces(text: str, vocabulary: PieceVocabulary) -> Iterator[int]:
     """The ids of the likeliest segmentation of ``text``, each given as soon as it is certain."""
-    known, reach, n = vocabulary.known.get, vocabulary.longest, len(text)
+    known, single, reach, n = vocabulary.known.get, vocabulary.single, vocabulary.longest, len(text)
     # From the last certain boundary on: each boundary's best score, the boundary before it and the id between (-1: bytes).
     done, window = 0, min(n, 4 * reach) + reach + 1
     scores, before, ids = [0.0] + [_UNSEEN] * window, [0] * (window + 1), [-1] * (window + 1)
@@ -79,7 +80,7 @@ def best_pieces(text: str, vocabulary: PieceVocabulary) -> Iterator[int]:
                 break
             if found is not None and score + found[0] > scores[end - done]:
                 scores[end - done], before[end - done], ids[end - done] = score + found[0], start, found[1]
-        if scores[start + 1 - done] == _UNSEEN or text[start] not in vocabulary.single:
+        if text[start] not in single:
             total = score + vocabulary.byte_score * len(text[start].encode())
             if total > scores[start + 1 - done]:
                 scores[start + 1 - done], before[start + 1 - done], ids[start + 1 - done] = total, start, -1

@@ -212,9 +212,9 @@ def _match_anchor_rows(rows: Iterator[tuple]) -> Iterator[tuple]:
         if spread is not None:
             starts = np.concatenate([np.arange(f, f + c) for f, c in zip(firsts, counts, strict=True)])
             run = np.repeat(np.arange(len(ids)), counts)
-            where = np.rec.fromarrays([np.array(ids)[run], np.array(origins)[run] + starts - firsts[run]])
+            where = np.stack([np.array(ids)[run], np.array(origins)[run] + starts - firsts[run]], axis=1)
             repeated[starts], earlier = spread.match(span_hashes(prefix_hashes(data), starts, starts + LENGTH), where, repeated[starts])
-            yield from ((i.item(), p.item(), p.item() + 1) for i, p in zip(earlier.f0, earlier.f1, strict=True))
+            yield from ((i, at, at + 1) for i, at in earlier.tolist())
         for i, origin, first, count in zip(ids, origins, firsts, counts, strict=True):
             for a, b in zip(*_runs(repeated[first : first + count]), strict=True):
                 yield i, int(origin + a), int(origin + b)
