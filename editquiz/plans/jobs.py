@@ -167,7 +167,7 @@ def run_stream_ingest(spark: SparkSession, data: str, out: str, max_files: int =
     """Stream the revision files under ``data`` into ``out``; rerun with the same ``out`` to resume."""
     from editquiz.streaming import jobs as streams
 
-    t = streams.ingest_revisions(spark, streams.stream_source(data), out, max_files or None)
+    t = streams.ingest_revisions(spark, streams.stream_source(spark, data), out, max_files or None)
     return {"revisions": streams.read_appended(spark, t.path("revisions")).count(),
             "quarantined": streams.read_appended(spark, t.path("quarantine")).count()}
 
@@ -175,7 +175,7 @@ def run_stream_ingest(spark: SparkSession, data: str, out: str, max_files: int =
 def run_stream_daily_activity(spark: SparkSession, data: str, out: str, max_files: int = 0) -> dict:
     from editquiz.streaming import jobs as streams
 
-    t = streams.daily_activity_stream(spark, streams.stream_source(data), out, max_files or None)
+    t = streams.daily_activity_stream(spark, streams.stream_source(spark, data), out, max_files or None)
     return {"days": streams.read_latest(spark, t.path("daily"), streams.DAILY_SCHEMA).count(),
             "closed_days": streams.read_latest(spark, t.path("closed"), streams.DAILY_SCHEMA).count()}
 
@@ -183,14 +183,14 @@ def run_stream_daily_activity(spark: SparkSession, data: str, out: str, max_file
 def run_stream_user_activity(spark: SparkSession, data: str, out: str, max_files: int = 0) -> dict:
     from editquiz.streaming import jobs as streams
 
-    t = streams.user_activity_stream(spark, streams.stream_source(data), out, max_files or None)
+    t = streams.user_activity_stream(spark, streams.stream_source(spark, data), out, max_files or None)
     return {"users": streams.read_latest(spark, t.path("users"), streams.USERS_SCHEMA).count()}
 
 
 def run_stream_matrix(spark: SparkSession, data: str, out: str, max_files: int = 0) -> dict:
     from editquiz.streaming import jobs as streams
 
-    t = streams.matrix_stream(spark, streams.stream_source(data), readers.read_catalog(spark, data),
+    t = streams.matrix_stream(spark, streams.stream_source(spark, data), readers.read_catalog(spark, data),
                               readers.read_bot_list(spark, data), out, max_files or None)
     return {"cells": streams.read_latest(spark, t.path("counts"), streams.PAIRS_SCHEMA).count()}
 

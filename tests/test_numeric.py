@@ -100,14 +100,15 @@ def test_training_loss_equals_brute_force(spark, sf):
         return int(hashlib.md5(f"42:{tag}:{x}".encode()).hexdigest()[:8], 16)
 
     su = [u for u in users if h("lossu", u) < 2**32 / 3]
-    sd = [x for x in docs if h("lossd", x) < 2**32 / 4 and x in q]
+    sd = [x for x in docs if h("lossd", x) < 2**32 / 4]
+    assert any(x not in q for x in sd)  # docs without a vector count as zero vectors
     err = 0.0
     for u in su:
         for x in sd:
             n = cells.get((u, x), 0)
             c = 1 + 10 * np.log1p(n / 20)
             r = 1.0 if n > 0 else 0.0
-            err += c * (r - p[u] @ q[x]) ** 2
+            err += c * (r - p[u] @ q.get(x, np.zeros(w))) ** 2
     assert got.error == pytest.approx(err, rel=1e-9)
     assert got.user_penalty == pytest.approx(sum(v @ v for v in p.values()), rel=1e-9)
     assert got.prior_penalty == pytest.approx(0.0, abs=1e-12)
