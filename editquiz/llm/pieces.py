@@ -163,19 +163,31 @@ def encode_texts(docs: DataFrame, vocabulary: PieceVocabulary, id_col: str = "do
 def decode_ids(encoded: DataFrame, vocabulary: PieceVocabulary, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
     """Decode each row's ids: (id, ids, text), the inverse of ``encode_texts``.
 
-    Null ids give a null text; control pieces give no characters, and bytes
-    that are not valid UTF-8 give replacement characters.
+    Null ids give a null text; control pieces and nulls among the ids give no
+    characters, and bytes that are not valid UTF-8 give replacement characters.
     """
     source = encoded.select(encoded[id_col].alias("id"), encoded[ids_col].cast("array<int>").alias("ids"))
     kind = source.schema["id"].dataType.simpleString()
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.surface)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        surface = shared.value.__getitem__
+        surface = pa.array(shared.value, pa.large_binary())
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = [None if ids is None else b"".join(map(surface, ids)).decode("utf-8", "replace").removeprefix(" ") for ids in part.column("ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("ids"), pa.array(texts, pa.string())], [id_col, "ids", "text"])
+                texts = pa.array(spell(part.column("ids"), surface), pa.string())
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("ids"), texts], [id_col, "ids", "text"])
 
     return source.mapInArrow(run, f"`{id_col}` {kind}, ids array<int>, text string")
+
+
+def spell(ids: pa.ListArray, surface: pa.LargeBinaryArray) -> list[str | None]:
+    """The text of each list of ids.  All pieces are looked up at once and lie in one buffer, of which each text is a part."""
+    spelled = surface.take(ids.flatten())
+    _, offsets, data = spelled.buffers()
+    places = np.frombuffer(offsets, np.int64)[spelled.offset : spelled.offset + len(spelled) + 1] if len(spelled) else np.zeros(1, np.int64)
+    ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    bounds = places[np.concatenate([[0], ends]).astype(np.int64)].tolist()
+    whole = memoryview(data or b"")
+    texts = (str(whole[a:b], "utf-8", "replace").removeprefix(" ") for a, b in zip(bounds, bounds[1:]))
+    return [text if valid else None for text, valid in zip(texts, ids.is_valid().to_pylist())]
