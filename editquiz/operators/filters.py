@@ -108,13 +108,16 @@ def clean_edits(revisions: DataFrame, catalog: DataFrame, bots: DataFrame | None
     """One-pass cleaning: no listed bots, catalogued content pages, no list-like or dated titles.
 
     Each filter judges a row on its own, so the catalog checks fold into one
-    semi join against the surviving doc set.
+    semi join against the surviving doc set, which is broadcast up to a checked
+    size so that the log is not shuffled.  Of ``EDIT_COLUMNS``, the result has
+    those that ``revisions`` has.
     """
-    edits = revisions.select(*EDIT_COLUMNS)
+    columns = [c for c in EDIT_COLUMNS if c in revisions.columns]
+    edits = revisions.select(*columns)
     if bots is not None:
         edits = remove_bots(edits, bots)
-    docs = content_doc_set(catalog, namespaces, drop_lists, drop_dated)
-    return edits.join(docs, "doc_id", "left_semi").select(*EDIT_COLUMNS)
+    docs = _small(content_doc_set(catalog, namespaces, drop_lists, drop_dated), MAX_BROADCAST_KEYS)
+    return edits.join(docs, "doc_id", "left_semi").select(*columns)
 
 
 def clean_edits_report(revisions: DataFrame, catalog: DataFrame, bots: DataFrame,

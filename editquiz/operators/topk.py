@@ -50,6 +50,16 @@ def _pick(order_keys: list[np.ndarray], take: int) -> np.ndarray:
     return idx[:take]
 
 
+def _best(scores: np.ndarray, ids: np.ndarray, take: int) -> np.ndarray:
+    """Indices of the ``take`` highest scores, smaller ids first among equals; only scores at the cut or above are sorted."""
+    if 0 < take < len(scores):
+        cut = np.partition(-scores, take - 1)[take - 1]
+        if not np.isnan(cut):
+            above = np.flatnonzero(-scores <= cut)
+            return above[_pick([ids[above], -scores[above]], take)]
+    return _pick([ids, -scores], take)
+
+
 def _dot_kernel(users: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
     if users.empty or docs.empty:
         return pd.DataFrame({"user_id": pd.Series([], dtype="int64"), "doc_id": pd.Series([], dtype="int64"),
@@ -70,7 +80,7 @@ def _dot_kernel(users: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
         r = np.round(s, 9)
         for row in range(a.shape[0]):
             take = int(min(takes_all[lo + row], len(dids)))
-            sel = _pick([dids, -r[row]], take)
+            sel = _best(r[row], dids, take)
             out_u.append(np.full(len(sel), uids_all[lo + row], dtype=np.int64))
             out_d.append(dids[sel])
             out_s.append(s[row, sel])

@@ -76,11 +76,22 @@ class EditData:
     @cached_property
     def clean_edits(self) -> DataFrame:
         edits = self.revision_log.clean_rows(filters.EDIT_COLUMNS)
-        return filters.clean_edits(edits, self.catalog, self.bots).persist()
+        return filters.clean_edits(edits, self.catalog, self.bots)
+
+    @cached_property
+    def edit_pairs(self) -> DataFrame:
+        """(rev_id, doc_id, user_id) of the cleaned edits, for jobs that read them once."""
+        edits = self.revision_log.clean_rows(["rev_id", "doc_id", "user_id", "user_name"])
+        return filters.clean_edits(edits, self.catalog, self.bots).select("rev_id", "doc_id", "user_id")
+
+    @cached_property
+    def kept_pairs(self) -> DataFrame:
+        """The same, kept for jobs that read them several times."""
+        return self.edit_pairs.persist()
 
     @cached_property
     def keep_lists(self) -> DataFrame:
-        return stats.build_keep_lists(self.clean_edits, self.doc_terms, self.params.min_words)
+        return stats.build_keep_lists(self.kept_pairs, self.doc_terms, self.params.min_words)
 
     # ------------------------------------------------------------ matrix
     @cached_property
@@ -88,7 +99,7 @@ class EditData:
         """(user_id, doc_id, n, split): the core of the kept edits, without the anonymous user."""
         p = self.params
         # Edits become (user, doc, n) cells first: a partial aggregate, so repeats of a pair never shuffle.
-        cells = self.clean_edits.groupBy("user_id", "doc_id").agg(F.count(F.lit(1)).alias("n"))
+        cells = self.kept_pairs.groupBy("user_id", "doc_id").agg(F.count(F.lit(1)).alias("n"))
         # The user keep list is every cleaned editor, so only the doc keep list restricts the cells.
         docs = self.keep_lists.filter(F.col("kind") == "doc").select(F.col("id").alias("doc_id")).persist()
         n_docs = docs.count()

@@ -44,7 +44,7 @@ def run_clean_edits(spark: SparkSession, data: str, out: str) -> dict:
 
 def run_edit_statistics(spark: SparkSession, data: str, out: str) -> dict:
     d = EditData(spark, data)
-    e = d.clean_edits
+    e = d.kept_pairs
     docs, users = stats.doc_activity(e), stats.user_activity(e)
     lengths = stats.doc_lengths(d.doc_terms, e)
     _write(docs, out, "doc_activity")
@@ -59,7 +59,7 @@ def run_keep_lists(spark: SparkSession, data: str, out: str, min_words: int = 10
     keep = d.keep_lists.persist()
     _write(keep.filter(F.col("kind") == "doc").select(F.col("id").alias("doc_id")), out, "keep_docs")
     _write(keep.filter(F.col("kind") == "user").select(F.col("id").alias("user_id")), out, "keep_users")
-    return stats.keep_list_report(d.clean_edits, keep)
+    return stats.keep_list_report(d.kept_pairs, keep)
 
 
 def run_user_doc_matrix(spark: SparkSession, data: str, out: str, min_doc: int = 20, min_user: int = 20,
@@ -135,7 +135,8 @@ def run_als_baseline_eval(spark: SparkSession, data: str, out: str, rank: int =
 def run_title_map_export(spark: SparkSession, data: str, out: str) -> dict:
     """The id-to-title map as JSON lines, one {"doc_id", "title"} entry per line, written by many tasks."""
     m = readers.read_catalog(spark, data).select(F.col("doc_id").cast("string").alias("doc_id"), "title")
-    path = _write(m, out, "title_map", "json")
+    path = os.path.join(out, "title_map")
+    m.write.mode("overwrite").json(path, ignoreNullFields=False)
     return {"entries": spark.read.json(path).count()}
 
 
@@ -158,7 +159,7 @@ def run_joint_topic_model(spark: SparkSession, data: str, out: str, samples: int
 
 
 def run_doc_index(spark: SparkSession, data: str, out: str) -> dict:
-    idx = dense_index(EditData(spark, data).clean_edits.select("doc_id").distinct(), ["doc_id"])
+    idx = dense_index(EditData(spark, data).edit_pairs.select("doc_id").distinct(), ["doc_id"])
     _write(idx, out, "doc_index")
     return {"docs": spark.read.parquet(os.path.join(out, "doc_index")).count()}
 

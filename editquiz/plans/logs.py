@@ -77,7 +77,7 @@ def core_filter(spark: SparkSession, data_dir: str, min_doc: int = 20, min_user:
                 max_user_docs: int = 200_000, max_rounds: int = 100) -> DataFrame:
     """(rev_id, doc_id, user_id) of cleaned edits inside the activity core."""
     d = EditData(spark, data_dir)
-    edits = d.clean_edits
+    edits = d.kept_pairs
     cells = edits.groupBy("user_id", "doc_id").agg(F.count(F.lit(1)).alias("n"))
     core = filters.core_filter(cells, min_doc, min_user, max_user_docs, max_rounds)
     return edits.join(core.cells.select("user_id", "doc_id"), ["user_id", "doc_id"], "left_semi").select(
@@ -86,37 +86,37 @@ def core_filter(spark: SparkSession, data_dir: str, min_doc: int = 20, min_user:
 
 def top_decile_docs(spark: SparkSession, data_dir: str, p: float = 0.9) -> DataFrame:
     """(doc_id, edits): docs ranked at or above the p-th percentile of edit counts."""
-    edits = EditData(spark, data_dir).clean_edits
+    edits = EditData(spark, data_dir).edit_pairs
     counts = edits.groupBy("doc_id").agg(F.count(F.lit(1)).alias("edits"))
     return filters.top_percentile(counts, "doc_id", "edits", p)
 
 
 def doc_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.doc_activity(EditData(spark, data_dir).clean_edits)
+    return stats.doc_activity(EditData(spark, data_dir).edit_pairs)
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.user_activity(EditData(spark, data_dir).clean_edits)
+    return stats.user_activity(EditData(spark, data_dir).edit_pairs)
 
 
 def approx_doc_editors(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    return stats.approx_doc_activity(EditData(spark, data_dir).clean_edits, rsd)
+    return stats.approx_doc_activity(EditData(spark, data_dir).edit_pairs, rsd)
 
 
 def doc_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     d = EditData(spark, data_dir)
-    return stats.doc_lengths(d.doc_terms, d.clean_edits)
+    return stats.doc_lengths(d.doc_terms, d.edit_pairs)
 
 
 def activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     d = EditData(spark, data_dir)
-    e = d.clean_edits
+    e = d.kept_pairs
     return stats.activity_summary(stats.doc_activity(e), stats.user_activity(e), stats.doc_lengths(d.doc_terms, e))
 
 
 def edit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     d = EditData(spark, data_dir)
-    return stats.edit_statistics(d.clean_edits, d.doc_terms)
+    return stats.edit_statistics(d.kept_pairs, d.doc_terms)
 
 
 def keep_lists(spark: SparkSession, data_dir: str, min_words: int = 100) -> DataFrame:
@@ -126,7 +126,7 @@ def keep_lists(spark: SparkSession, data_dir: str, min_words: int = 100) -> Data
 
 def doc_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, idx): edited docs numbered 0..n-1 in id order."""
-    edits = EditData(spark, data_dir).clean_edits
+    edits = EditData(spark, data_dir).edit_pairs
     return indexing.build_index(edits, "doc_id")
 
 

@@ -17,7 +17,7 @@ from editquiz.sources.tables import read_table
 
 def user_doc_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(user_id, doc_id, n): cleaned edits per user and doc, without the anonymous user."""
-    e = filters.drop_anonymous(EditData(spark, data_dir).clean_edits)
+    e = filters.drop_anonymous(EditData(spark, data_dir).edit_pairs)
     return e.groupBy("user_id", "doc_id").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -289,3 +289,15 @@ def test_title_vocabulary_is_dense(spark, sf):
     con = duck(sf)
     want = con.execute(mx.TITLE_WORD_COUNTS_SQL).fetchdf()
     assert set(v.token) == set(want.token)
+
+
+def test_best_scores_equal_a_full_sort():
+    from editquiz.operators.topk import _best
+
+    rng = np.random.default_rng(5)
+    for n in (0, 1, 7, 200):
+        ids = rng.permutation(n)
+        for scores in (rng.integers(0, 5, n).astype(float), np.where(rng.random(n) < 0.6, np.nan, 1.0)):
+            order = np.lexsort([ids, -scores])
+            for take in (0, 1, 5, n, n + 3):
+                assert _best(scores, ids, take).tolist() == order[:take].tolist()

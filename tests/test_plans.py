@@ -68,3 +68,11 @@ def test_result_independent_of_partition_count(spark, sf):
 def test_no_nested_loop_or_cartesian_joins(spark, sf, job):
     text = formatted(job(spark, sf))
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_single_reader_neither_caches_nor_reads_unused_columns(spark, sf):
+    spark.catalog.clearCache()  # other tests' jobs keep equal plans
+    text = formatted(logs.doc_activity(spark, sf))
+    assert "InMemoryTableScan" not in text
+    scan = text[text.index("revisions.parquet"):]
+    assert "rev_ts" not in scan.split("ReadSchema:")[1].split("\n")[0]
