@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 
 from editquiz.llm import pieces
@@ -37,3 +38,12 @@ def test_round_trip(spark, vocabulary):
     rows = [(i, t) for i, t in enumerate([*TEXTS, None, TEXTS[2]])]
     decoded = pieces.decode_ids(pieces.encode_texts(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary), vocabulary)
     assert sorted((r.doc_id, r.text) for r in decoded.collect()) == rows
+
+
+def test_spelling_of_missing_empty_and_sliced_lists():
+    surface = pa.array([b"", b" a", b"b", b"\xff"], pa.large_binary())
+    ids = pa.array([[1, 2], None, [], [None, 2], [1, 3], [0]], pa.list_(pa.int32()))
+    texts = ["ab", None, "", "b", "a\ufffd", ""]
+    assert pieces.spell(ids, surface) == texts
+    assert pieces.spell(ids.slice(1, 4), surface) == texts[1:5]
+    assert pieces.spell(ids.slice(0, 0), surface) == []
