@@ -261,6 +261,30 @@ def core_filter(cells: DataFrame, min_doc: int = 20, min_user: int = 20, max_use
     return CoreResult(cells=cur, rounds=rounds, history=history)
 
 
+def filter_once(cells: DataFrame, discard_docs: DataFrame | None = None, discard_users: DataFrame | None = None,
+                min_doc: int = 20, min_user: int = 20, max_user_docs: int = 200_000) -> DataFrame:
+    """One pass over weighted cells (user_id, doc_id, n): discard lists, then one threshold per side.
+
+    The steps follow one another, each counting what the one before left: the
+    listed docs go, then the listed users (without a list, those with more than
+    ``max_user_docs`` docs), then docs below ``min_doc`` edits, then users below
+    ``min_user``.  Nothing is repeated, so docs may end below their threshold.
+    """
+    held: list = []
+    cur = _checkpoint(cells)
+    if discard_docs is not None:
+        cur, _ = _drop_keys(cur, discard_docs.select("doc_id").distinct(), "doc_id", held)
+    if discard_users is None:
+        discard_users = cur.groupBy("user_id").agg(F.count(F.lit(1)).alias("_d")).filter(F.col("_d") > max_user_docs)
+    cur, _ = _drop_keys(cur, discard_users.select("user_id").distinct(), "user_id", held)
+    for key, least in (("doc_id", min_doc), ("user_id", min_user)):
+        low = cur.groupBy(key).agg(F.sum("n").alias("_t")).filter(F.col("_t") < least)
+        cur, _ = _drop_keys(cur, low.select(key), key, held)
+    cur = _checkpoint(cur)
+    _release(held)
+    return cur
+
+
 def filter_by_percentile(edits: DataFrame, on: str = "doc_id", p: float = 0.9) -> DataFrame:
     """Keep edits of the keys ranked (by edit count, then key) at or above the p-th percentile."""
     counts = edits.groupBy(on).agg(F.count(F.lit(1)).alias("_c"))

@@ -9,6 +9,7 @@ bring only that small matrix to the driver, where NumPy finishes the job.
 from __future__ import annotations
 
 import sys
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +38,14 @@ def transpose(cells: DataFrame, row: str = "user_id", col: str = "doc_id") -> Da
 
 
 def irf_weight(cells: DataFrame, binary: bool = False, row: str = "user_id", col: str = "doc_id",
-               value: str = "n") -> DataFrame:
-    """(row, col, value): n * ln(n_rows / (1 + column sum)); may be zero or negative."""
+               value: str = "n", n_rows: int | None = None) -> DataFrame:
+    """(row, col, value): n * ln(n_rows / (1 + column sum)); may be zero or negative.
+
+    ``n_rows`` defaults to the rows with a cell; give it where empty rows count, too.
+    """
     base = cells.select(row, col, (F.lit(1) if binary else F.col(value)).cast("double").alias("_v"))
-    n_rows = base.select(row).distinct().count()
+    if n_rows is None:
+        n_rows = base.select(row).distinct().count()
     sums = base.groupBy(col).agg(F.sum("_v").alias("_s"))
     w = sums.select(col, F.log(F.lit(float(n_rows)) / (1.0 + F.col("_s"))).alias("_w"))
     return base.join(w, col).select(row, col, (F.col("_v") * F.col("_w")).alias("value"))
@@ -287,3 +292,50 @@ def project_rows(cells: DataFrame, basis: DataFrame, dim: int, row: str = "doc_i
         return j.select(row).distinct().select(row, F.array().cast("array<double>").alias("vec"))
     sums = j.groupBy(row).agg(*V.component_sums("vec", dim, F.col(value)))
     return sums.select(row, V.assemble(dim).alias("vec"))
+
+
+#: Bytes of a projection basis up to which every executor gets a copy.
+MAX_BROADCAST_BYTES = 256 << 20
+
+
+@dataclass
+class RowVectors:
+    """Short vectors of a matrix's rows, and the column basis V that they come from."""
+
+    vectors: DataFrame
+    basis: DataFrame
+    sigma: np.ndarray
+
+
+def svd_row_vectors(cells: DataFrame, k: int = 20, rows: DataFrame | None = None, transposed: bool = False,
+                    binary: bool = True, reweight: bool = True, row: str = "doc_id", col: str = "user_id",
+                    value: str = "n") -> RowVectors:
+    """One vector of k - 1 values per row: X * V without V's first column, by decreasing singular value.
+
+    ``rows`` selects the rows, and those without cells get a zero vector;
+    ``transposed`` swaps rows and columns first; ``binary`` turns values into 1;
+    ``reweight`` multiplies each column by ln(rows / (1 + its sum)).  Values
+    beyond the rank of X are 0.  V is held by the driver: columns x k doubles.
+    """
+    if not 1 <= k <= 1000:
+        raise ValueError(f"k must be between 1 and 1000, got {k}")
+    if transposed:
+        row, col = col, row
+    rows = (cells if rows is None else rows).select(row).distinct().persist()
+    x = cells.select(row, col, F.col(value).cast("double").alias("value")).join(rows, row, "left_semi")
+    if reweight:
+        x = irf_weight(x, binary, row, col, "value", n_rows=rows.count())
+    elif binary:
+        x = binarize(x, "value")
+    x = x.persist()
+    ids, sigma, v = truncated_svd(x, k, row, col, "value")
+    full = np.zeros((len(ids), k))
+    full[:, : v.shape[1]] = v
+    spark = cells.sparkSession
+    side = vectors_table(spark, ids, full[:, 1:], col)
+    if full.nbytes <= MAX_BROADCAST_BYTES:
+        side = F.broadcast(side)
+    found = project_rows(x, side, k - 1, row, col, "value")
+    zero = F.array_repeat(F.lit(0.0), k - 1)
+    vectors = rows.join(found, row, "left").select(row, F.coalesce("vec", zero).alias("vec"))
+    return RowVectors(vectors, vectors_table(spark, ids, full, col), sigma)

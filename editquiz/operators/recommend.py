@@ -34,9 +34,8 @@ def rank_by_scores(user_vectors: DataFrame, candidates: DataFrame, seen: DataFra
     return flag_hits(out, holdout).select("user_id", "doc_id", "position", "score", "hit")
 
 
-def rank_by_scores_dense(user_vectors: DataFrame, candidates: DataFrame, seen: DataFrame, holdout: DataFrame,
-                         k: int = 300) -> DataFrame:
-    """Dense positions: seen docs are skipped before numbering, so each user gets min(k, unseen) rows.
+def rank_unseen(user_vectors: DataFrame, candidates: DataFrame, seen: DataFrame, k: int = 300) -> DataFrame:
+    """(user_id, doc_id, position, score): seen docs are skipped before numbering, so each user gets min(k, unseen) rows.
 
     Each user block keeps k + (the user's seen count) docs, enough to fill k
     after removing seen ones; a user's seen count is bounded by the bot ceiling.
@@ -49,7 +48,13 @@ def rank_by_scores_dense(user_vectors: DataFrame, candidates: DataFrame, seen: D
     unseen = best.join(seen_pairs, ["user_id", "doc_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.asc("rank"))
     out = unseen.withColumn("position", F.row_number().over(w).cast("int")).filter(F.col("position") <= k)
-    return flag_hits(out.select("user_id", "doc_id", "position", "score"), holdout).select(
+    return out.select("user_id", "doc_id", "position", "score")
+
+
+def rank_by_scores_dense(user_vectors: DataFrame, candidates: DataFrame, seen: DataFrame, holdout: DataFrame,
+                         k: int = 300) -> DataFrame:
+    """The ranking of ``rank_unseen`` with held-out hits flagged."""
+    return flag_hits(rank_unseen(user_vectors, candidates, seen, k), holdout).select(
         "user_id", "doc_id", "position", "score", "hit")
 
 

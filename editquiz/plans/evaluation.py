@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from editquiz.operators import evaluate, questions, recommend, sampling
+from editquiz.operators import evaluate, filters, questions, recommend, sampling
 from editquiz.plans.context import EditData
 from editquiz.plans.factors import VECTORS_CTE
 from editquiz.plans.logs import REVISIONS_CTE
@@ -58,6 +58,17 @@ def majority_answers(spark: SparkSession, data_dir: str, width: int = 20) -> Dat
     return questions.majority_answers(d.visible, ext, d.test_users, nq)
 
 
+def editor_answer_agreement(spark: SparkSession, data_dir: str, width: int = 20) -> DataFrame:
+    """(user_id, agreeing, share): on how many topics an editor's projection and majority answers have the same sign."""
+    d = EditData(spark, data_dir)
+    nq = d.width
+    ext = questions.topic_extremes(d.doc_vectors, nq, width)
+    votes = questions.majority_answers(d.visible, ext, d.test_users, nq).withColumnRenamed("answer", "vote")
+    same = F.signum("answer") == F.signum(F.col("vote").cast("double"))
+    both = _projection(d).join(votes, ["user_id", "topic"]).groupBy("user_id")
+    return both.agg(F.count_if(same).cast("int").alias("agreeing")).withColumn("share", F.col("agreeing") / F.lit(nq))
+
+
 def _profiles(d: EditData, answers: DataFrame, value: str, width: int = 20) -> DataFrame:
     dim = d.width
     ext = questions.topic_extremes(d.doc_vectors, dim, width)
@@ -132,6 +143,22 @@ def recommend_from_profiles(spark: SparkSession, data_dir: str, k: int = DEPTH)
     return _profile_ranking(EditData(spark, data_dir), False, k)
 
 
+def newcomer_recommendations(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """(user_id, position, doc_id, score): docs for editors who have too few edits for the count matrix.
+
+    Their few edits answer the questionnaire; editors none of whose docs has a vector get no list.
+    """
+    d = EditData(spark, data_dir)
+    cells = filters.drop_anonymous(d.kept_pairs, d.params.anonymous_id).groupBy("user_id", "doc_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    few = cells.groupBy("user_id").agg(F.sum("n").alias("_t")).filter(F.col("_t") < d.params.min_user)
+    seen = cells.join(few, "user_id", "left_semi").persist()
+    known = seen.join(d.doc_vectors.select("doc_id"), "doc_id", "left_semi").select("user_id").distinct()
+    answers = questions.projection_answers(seen, d.doc_vectors, known, d.width).persist()
+    levels = questions.answers_to_vectors(questions.stratify_answers(answers).levels, d.width, "level")
+    return recommend.rank_unseen(levels, d.candidates, seen, k).select("user_id", "position", "doc_id", "score")
+
+
 def _edit_popularity(d: EditData, k: int = DEPTH) -> DataFrame:
     order = recommend.edit_popularity_order(d.train, d.matrix_docs, k)
     return recommend.global_order_recs(order, d.holdout_users, d.visible, d.holdout, k)
@@ -437,3 +464,21 @@ means AS (SELECT e.topic, e.side, u.topic AS dim, avg(u.u) AS m FROM extremes e
           GROUP BY e.topic, e.side, u.topic)
 SELECT a.topic, sum(a.m * b.m) AS contrast FROM means a JOIN means b
   ON a.topic = b.topic AND a.dim = b.dim AND a.side = 'top' AND b.side = 'bottom' GROUP BY a.topic"""
+
+EDITOR_ANSWER_AGREEMENT_SQL = (MAJORITY_ANSWERS_SQL.replace("SELECT u.user_id, t.topic, CAST(", ", majority AS (SELECT u.user_id, t.topic, CAST(") + """)
+SELECT user_id, CAST(count(*) FILTER (sign(a.answer) = m.answer) AS INTEGER) AS agreeing,
+       count(*) FILTER (sign(a.answer) = m.answer) / 16 AS share
+FROM answers a JOIN majority m USING (user_id, topic) GROUP BY user_id""")
+
+NEWCOMER_RECOMMENDATIONS_SQL = "WITH " + EVAL_CTE + """,
+few_cells AS (SELECT user_id, doc_id, count(*) AS n FROM clean WHERE user_id <> 0 GROUP BY user_id, doc_id
+              QUALIFY sum(count(*)) OVER (PARTITION BY user_id) < 20),
+few_answers AS (SELECT c.user_id, q.topic, round(sum(c.n * q.value), 9) AS answer FROM few_cells c JOIN qlong q USING (doc_id)
+                GROUP BY c.user_id, q.topic),
+few_cuts AS (SELECT quantile_cont(answer, [1/7, 2/7, 3/7, 4/7, 5/7, 6/7]) AS q FROM few_answers),
+few_levels AS (SELECT user_id, topic, (len(list_filter(q, lambda x: x < answer)) - 3) / 3.0 AS level FROM few_answers, few_cuts),
+few_scores AS (SELECT l.user_id, c.doc_id, round(sum(c.value * l.level), 9) AS score FROM few_levels l JOIN cand c USING (topic)
+               GROUP BY l.user_id, c.doc_id)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, doc_id) AS INTEGER) AS position, doc_id, score
+FROM few_scores s WHERE NOT EXISTS (SELECT 1 FROM few_cells c WHERE c.user_id = s.user_id AND c.doc_id = s.doc_id)
+QUALIFY position <= 20"""

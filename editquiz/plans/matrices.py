@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +33,61 @@ def user_doc_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return EditData(spark, data_dir).matrix
 
 
+def _cells(d: EditData) -> DataFrame:
+    return d.kept_pairs.groupBy("user_id", "doc_id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def one_pass_matrix(spark: SparkSession, data_dir: str, discard_docs: DataFrame | None = None,
+                    discard_users: DataFrame | None = None) -> DataFrame:
+    """(user_id, doc_id, n) after discard lists and one threshold per side: a quick, wider count matrix.
+
+    By default short docs (under 100 words) and users with very many docs are discarded.
+    """
+    d = EditData(spark, data_dir)
+    p = d.params
+    cells = _cells(d)
+    if discard_docs is None:
+        words = d.doc_terms.groupBy("doc_id").agg(F.sum("n").alias("words"))
+        long_docs = words.filter(F.col("words") >= p.min_words).select("doc_id")
+        discard_docs = d.kept_pairs.select("doc_id").distinct().join(long_docs, "doc_id", "left_anti")
+    kept = filters.filter_once(cells, discard_docs, discard_users, p.min_doc, p.min_user, p.max_user_docs)
+    return filters.drop_anonymous(kept, p.anonymous_id).select("user_id", "doc_id", "n")
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str, min_users: Sequence[int] = (20, 40),
+                    min_docs: Sequence[int] = (20, 75), min_words: Sequence[int] = (100, 500)) -> DataFrame:
+    """Size of the count matrix for every combination of thresholds, to choose them before building it.
+
+    A stricter core lies within each looser one, so it starts from the last
+    looser result instead of from all cells.
+    """
+    d = EditData(spark, data_dir)
+    p = d.params
+    cells = _cells(d).persist()
+    reports = []
+    for words in sorted(min_words):
+        docs = stats.build_keep_lists(d.kept_pairs, d.doc_terms, words).filter(F.col("kind") == "doc")
+        base = filters.keep_ids(cells, docs.select(F.col("id").alias("doc_id")), "doc_id")
+        ceiling: int | None = p.max_user_docs
+        for least_user in sorted(min_users):
+            core = base
+            for step, least_doc in enumerate(sorted(min_docs)):
+                core = filters.core_filter(core, least_doc, least_user, ceiling, p.max_rounds).cells
+                ceiling = None  # users above it are gone from all that follows
+                if step == 0:
+                    base = core
+                info = stats.matrix_info(filters.drop_anonymous(core, p.anonymous_id), split_col=None)
+                reports.append(info.select(F.lit(least_user).alias("min_user"), F.lit(least_doc).alias("min_doc"),
+                                           F.lit(words).alias("min_words"), "users", "docs", "cells", "total"))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def edit_svd_vectors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """(doc_id, vec): doc vectors from who edits what, an alternative to those from texts."""
+    d = EditData(spark, data_dir)
+    return matrix.svd_row_vectors(d.train, k, rows=d.matrix_docs).vectors
+
+
 def matrix_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.matrix_info(EditData(spark, data_dir).matrix)
 
@@ -268,3 +326,25 @@ vc AS (SELECT t.user_id, t.doc_id, row_number() OVER (ORDER BY t.user_id, t.doc_
        FROM train t JOIN tu USING (user_id) WHERE tu.r >= floor(0.95 * tu.m))
 SELECT t.user_id, t.doc_id, t.n, CASE WHEN vc.p % 5 = 0 THEN 'masked' ELSE 'fit' END AS role
 FROM train t LEFT JOIN vc USING (user_id, doc_id)"""
+
+ONE_PASS_MATRIX_SQL = "WITH " + REVISIONS_CTE + """,
+long_docs AS (SELECT doc_id FROM doc_terms GROUP BY doc_id HAVING sum(n) >= 100),
+s1 AS (SELECT user_id, doc_id, count(*) AS n FROM clean WHERE doc_id IN (SELECT doc_id FROM long_docs) GROUP BY user_id, doc_id),
+s2 AS (SELECT * FROM s1 WHERE user_id IN (SELECT user_id FROM s1 GROUP BY user_id HAVING count(*) <= 200000)),
+s3 AS (SELECT * FROM s2 WHERE doc_id IN (SELECT doc_id FROM s2 GROUP BY doc_id HAVING sum(n) >= 20)),
+s4 AS (SELECT * FROM s3 WHERE user_id IN (SELECT user_id FROM s3 GROUP BY user_id HAVING sum(n) >= 20))
+SELECT * FROM s4 WHERE user_id <> 0"""
+
+
+def _sweep_row_sql(min_user: int, min_doc: int, min_words: int) -> str:
+    return f"""
+SELECT {min_user} AS min_user, {min_doc} AS min_doc, {min_words} AS min_words, count(DISTINCT user_id) AS users,
+       count(DISTINCT doc_id) AS docs, count(*) AS cells, CAST(coalesce(sum(n), 0) AS BIGINT) AS total
+FROM (WITH w AS (SELECT * FROM all_cells WHERE doc_id IN (SELECT doc_id FROM words WHERE words >= {min_words})),
+      {core_rounds_sql("w", min_doc=min_doc, min_user=min_user)} SELECT * FROM c12 WHERE user_id <> 0)"""
+
+
+THRESHOLD_SWEEP_SQL = "WITH " + REVISIONS_CTE + """,
+words AS (SELECT doc_id, sum(n) AS words FROM doc_terms GROUP BY doc_id),
+all_cells AS MATERIALIZED (SELECT user_id, doc_id, count(*) AS n FROM clean GROUP BY user_id, doc_id)
+""" + " UNION ALL ".join(_sweep_row_sql(u, d, w) for u in (20, 40) for d in (20, 75) for w in (100, 500))

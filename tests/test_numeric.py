@@ -74,6 +74,27 @@ def test_truncated_svd_and_content_prior_match_numpy(spark, sf):
         assert np.allclose(proj[d], want[i], atol=1e-9)
 
 
+@pytest.mark.parametrize("solver_width", [4096, 10])
+def test_edit_vectors_match_numpy(spark, monkeypatch, solver_width):
+    """Both solvers; one doc has no cells, and k may exceed the rank."""
+    monkeypatch.setattr(matrix, "GRAM_SVD_MAX_COLS", solver_width)
+    rng = np.random.default_rng(3)
+    dense = (rng.random((30, 14)) < rng.uniform(0.1, 0.7, 14)).astype(float)
+    dense[7] = 0
+    cells = [(int(u), int(d), int(rng.integers(1, 9))) for d, u in zip(*np.nonzero(dense), strict=True)]
+    table = spark.createDataFrame(cells, "user_id long, doc_id long, n long")
+    x = dense * np.log(30 / (1 + dense.sum(axis=0)))
+    _, _, vt = np.linalg.svd(x, full_matrices=False)
+    basis = np.array([v * np.sign(v[np.argmax(np.abs(v))]) for v in vt]).T
+    for k in (6, 17) if solver_width > 14 else (6,):
+        found = matrix.svd_row_vectors(table, k, rows=spark.range(30).withColumnRenamed("id", "doc_id"))
+        got = np.array([r["vec"] for r in found.vectors.orderBy("doc_id").collect()])
+        want = np.zeros((30, k - 1))
+        want[:, : min(k, 14) - 1] = (x @ basis)[:, 1:k]
+        np.testing.assert_allclose(got, want, atol=1e-8)
+        assert found.basis.count() == 14
+
+
 def test_truncated_svd_rejects_bad_rank(spark, sf):
     with pytest.raises(ValueError):
         mx.content_prior(spark, sf, k=0)
