@@ -15,6 +15,10 @@ from pyspark.sql import types as T
 from editquiz.operators.topk import top_k_dot
 
 
+#: Cells of one block of the matrix factorisation.
+CELLS_PER_BLOCK = 2_000_000
+
+
 def flag_hits(recs: DataFrame, holdout: DataFrame) -> DataFrame:
     truth = holdout.filter(F.col("label") == 1).select("user_id", "doc_id", F.lit(1).alias("_hit"))
     return recs.join(truth, ["user_id", "doc_id"], "left").withColumn(
@@ -87,6 +91,16 @@ def global_order_recs(order: DataFrame, users: DataFrame, seen: DataFrame, holdo
     return out.select(*names)
 
 
+def hits_in_order(order: DataFrame, holdout: DataFrame, k: int = 300) -> DataFrame:
+    """(user_id, position, hit): where held-out docs stand among the first k of one global ranking.
+
+    Held-out docs are never seen ones, so metrics need no list per user.
+    """
+    head = order.filter(F.col("position") <= k).select("doc_id", "position")
+    truth = holdout.filter(F.col("label") == 1).select("user_id", "doc_id")
+    return truth.join(F.broadcast(head), "doc_id").select("user_id", "position", F.lit(1).alias("hit"))
+
+
 def edit_popularity_order(train: DataFrame, matrix_docs: DataFrame, k: int) -> DataFrame:
     """(doc_id, position, score): docs by total training edits (docs without any score 0), top k."""
     totals = train.groupBy("doc_id").agg(F.sum("n").cast("double").alias("score"))
@@ -120,9 +134,13 @@ def als_factors(fit_cells: DataFrame, rank: int = 50, max_iter: int = 10, reg: f
     didx = build_index(cells, "doc_id", name="_d", **kw)
     data = cells.join(uidx, "user_id").join(didx, "doc_id").select(
         F.col("_u").cast("int").alias("u"), F.col("_d").cast("int").alias("d"), F.col("n").cast("float").alias("r"))
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, implicitPrefs=True, seed=seed,
+    data = data.persist()
+    # Ten blocks are the solver's default; larger inputs get more, so that a block stays small.
+    blocks = max(10, data.count() // CELLS_PER_BLOCK)
+    als = ALS(numUserBlocks=blocks, numItemBlocks=blocks, rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, implicitPrefs=True, seed=seed,
               userCol="u", itemCol="d", ratingCol="r", nonnegative=False)
     model = als.fit(data)
+    data.unpersist()
     users = model.userFactors.join(uidx, F.col("id") == F.col("_u")).select(
         "user_id", F.col("features").cast("array<double>").alias("vec"))
     docs = model.itemFactors.join(didx, F.col("id") == F.col("_d")).select(

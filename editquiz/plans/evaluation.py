@@ -194,11 +194,14 @@ def resolve_pageviews(spark: SparkSession, data_dir: str, day=None) -> DataFrame
     return resolve_views(readers.flatten_pageviews(top), readers.read_catalog(spark, data_dir), day, days=top)
 
 
-def _view_popularity(d: EditData, k: int = DEPTH) -> DataFrame:
+def _view_order(d: EditData) -> DataFrame:
     top = read_table(d.spark, d.data_dir, "top_views")
     resolved = resolve_views(readers.flatten_pageviews(top), d.catalog, days=top)
-    order = recommend.view_popularity_order(resolved, d.matrix_docs)
-    return recommend.global_order_recs(order, d.holdout_users, d.visible, d.holdout, k, with_score=False)
+    return recommend.view_popularity_order(resolved, d.matrix_docs)
+
+
+def _view_popularity(d: EditData, k: int = DEPTH) -> DataFrame:
+    return recommend.global_order_recs(_view_order(d), d.holdout_users, d.visible, d.holdout, k, with_score=False)
 
 
 def recommend_view_popularity(spark: SparkSession, data_dir: str, k: int = DEPTH) -> DataFrame:
@@ -257,8 +260,10 @@ def profile_questionnaire_eval(spark: SparkSession, data_dir: str, ks: Sequence[
 
 def popularity_baseline_eval(spark: SparkSession, data_dir: str, ks: Sequence[int] = KS) -> DataFrame:
     d = EditData(spark, data_dir)
-    edits = evaluate.precision_recall_at_k(_edit_popularity(d, max(ks)), d.holdout, ks).withColumn("method", F.lit("edits"))
-    views = evaluate.precision_recall_at_k(_view_popularity(d, max(ks)), d.holdout, ks).withColumn("method", F.lit("views"))
+    orders = {"edits": recommend.edit_popularity_order(d.train, d.matrix_docs, max(ks)), "views": _view_order(d)}
+    edits, views = (
+        evaluate.precision_recall_at_k(recommend.hits_in_order(order, d.holdout, max(ks)), d.holdout, ks).withColumn("method", F.lit(name))
+        for name, order in orders.items())
     out = evaluate.metric_summary(edits.unionByName(views), by=("method", "k"))
     return out.select("method", "k", "users", "precision_mean", "precision_sd", "recall_mean", "recall_sd")
 

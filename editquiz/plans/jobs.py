@@ -19,11 +19,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editquiz.operators import evaluate, filters, questions, stats
+from editquiz.operators import evaluate, filters, matrix, questions, stats
 from editquiz.operators.indexing import dense_index
 from editquiz.plans import evaluation, factors, matrices
 from editquiz.plans.context import EditData, MatrixParams
-from editquiz.sources import readers
+from editquiz.sources import readers, text_files
 from editquiz.sources.writers import write_matrix
 
 
@@ -132,6 +132,30 @@ def run_als_baseline_eval(spark: SparkSession, data: str, out: str, rank: int =
     return _eval_outputs(spark, out, d, evaluation._als(d, rank=rank), "als")
 
 
+def run_import_text(spark: SparkSession, data: str, out: str) -> dict:
+    """Typed tables from tab-separated and JSON files, for all other jobs to read."""
+    return text_files.import_tables(spark, data, out)
+
+
+def run_one_pass_matrix(spark: SparkSession, data: str, out: str, discard_docs: str = "", discard_users: str = "") -> dict:
+    """The count matrix in one pass; the lists are files with one id per line."""
+    def ids(path: str, column: str) -> DataFrame | None:
+        return readers.read_id_list(spark, path, column).select(F.col(column).cast("bigint")) if path else None
+
+    m = matrices.one_pass_matrix(spark, data, ids(discard_docs, "doc_id"), ids(discard_users, "user_id"))
+    _write(m, out, "one_pass_matrix")
+    return stats.matrix_info(m, split_col=None).drop("split").first().asDict()
+
+
+def run_edit_svd_vectors(spark: SparkSession, data: str, out: str, k: int = 20) -> dict:
+    """Doc vectors from the edits, and the editor basis V that they are projected on."""
+    d = EditData(spark, data)
+    found = matrix.svd_row_vectors(d.train, k, rows=d.matrix_docs)
+    _write(found.vectors, out, "edit_vectors")
+    _write(found.basis, out, "edit_basis")
+    return {"singular_values": found.sigma.tolist()}
+
+
 def run_title_map_export(spark: SparkSession, data: str, out: str) -> dict:
     """The id-to-title map as JSON lines, one {"doc_id", "title"} entry per line, written by many tasks."""
     m = readers.read_catalog(spark, data).select(F.col("doc_id").cast("string").alias("doc_id"), "title")
@@ -208,6 +232,9 @@ JOBS: dict[str, Callable[..., dict]] = {
     "questionnaire-offline-eval": run_questionnaire_offline_eval,
     "popularity-baseline-eval": run_popularity_baseline_eval,
     "als-baseline-eval": run_als_baseline_eval,
+    "import-text": run_import_text,
+    "one-pass-matrix": run_one_pass_matrix,
+    "edit-svd-vectors": run_edit_svd_vectors,
     "title-map-export": run_title_map_export,
     "online-bundle-export": run_online_bundle_export,
     "joint-topic-model": run_joint_topic_model,
