@@ -25,12 +25,20 @@ def clean_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies, and one row of a document that comes repeatedly."""
     groups = stored(set_join.similar_texts(docs), "groups")
     dropped = groups.filter("doc_id <> component_id").select("doc_id")
     if dropped.count() <= set_join.MAX_BROADCAST_ROWS:
         dropped = F.broadcast(dropped)
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    repeated = stored(groups.filter("doc_id = component_id").groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated")
+    n_repeated = repeated.count()
+    if not n_repeated:
+        return kept
+    if n_repeated <= set_join.MAX_BROADCAST_ROWS:
+        repeated = F.broadcast(repeated)
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").union(once.select(docs.columns))
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
