@@ -62,13 +62,17 @@ def link_parts(parts: DataFrame, keys: list[str]) -> DataFrame:
     """Strong parts, and weak ones with a complementary part within ``SCOPE`` characters.
 
     A weak secret needs an identifier or an endpoint near it, and a weak
-    identifier or endpoint needs a secret.  Both sides are cut into blocks of
-    ``SCOPE`` characters, so that a part meets only those of three blocks.
+    identifier or endpoint needs a secret.  The text is cut into blocks of
+    ``SCOPE`` characters: a part is in every block that it touches, and a weak
+    one meets those of every block that its scope touches.
     """
     strong = F.col("kind").isin(*STRONG)
-    block = F.floor(F.col("start") / SCOPE)
-    weak = parts.filter(~strong).withColumn("block", F.explode(F.array(*[block + i for i in (-1, 0, 1)])))
-    other = parts.select(*keys, block.alias("block"), F.col("role").alias("other_role"), F.col("start").alias("other_start"), F.col("end").alias("other_end"))
+
+    def blocks(first: Column, last: Column) -> Column:
+        return F.explode(F.sequence(F.floor(first / SCOPE), F.floor(last / SCOPE))).alias("block")
+
+    weak = parts.filter(~strong).select("*", blocks(F.col("start") - SCOPE, F.col("end") + SCOPE))
+    other = parts.select(*keys, blocks(F.col("start"), F.col("end")), F.col("role").alias("other_role"), F.col("start").alias("other_start"), F.col("end").alias("other_end"))
     near = (F.col("start") <= F.col("other_end") + SCOPE) & (F.col("other_start") <= F.col("end") + SCOPE)
     completes = (F.col("role") == "secret") != (F.col("other_role") == "secret")
     on = [F.col(f"w.{k}") == F.col(f"o.{k}") for k in [*keys, "block"]]

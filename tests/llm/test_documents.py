@@ -134,6 +134,16 @@ def test_secrets_and_linked_parts(spark):
     assert hidden[2] == "é [SECRET]' and secret: ab" and hidden[3] == "[SECRET] goes with [SECRET]" and hidden[4] == texts[4] and hidden[0] is None
 
 
+def test_credential_parts_at_the_edge_of_their_scope(spark):
+    # Made-up credentials.
+    key, access = "Ab1" * 13 + "x", "login=someone"
+    near = "." * 298 + " " + key + " " * 271 + access
+    far = "." * 298 + " " + key + " " * 301 + access
+    after_long_link = "https://example.org/" + "a/" * 400 + " " + key
+    found = {r.doc_id: [(s.kind, s.start) for s in r.spans] for r in secret_scan.scan_secrets(documents(spark, [near, far, after_long_link])).collect()}
+    assert found == {0: [("key", 299), ("account", 610)], 1: [], 2: [("endpoint", 0), ("key", 821)]}
+
+
 def test_personal_data(spark):
     # Made-up personal data with valid checksums.
     texts = [None, "mail a.b@x.example.org or 10.0.0.1, not 10.0.0.256", "card 4111 1111 1111 1111, call +1 (555) 555-0100", "4111 1111 1111 1112", "account GB82 WEST 1234 5698 7654 32 NOW", "@@ a@b"]
