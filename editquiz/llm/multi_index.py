@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +69,11 @@ def _codebook(points: np.ndarray, size: int, rng: np.random.Generator) -> np.nda
     return centres
 
 
+def codewords(rows: int) -> int:
+    """Codewords of each half for a table of ``rows`` rows."""
+    return min(MAX_CODEWORDS, max(1, round((rows / PER_CELL) ** 0.5)))
+
+
 def fit_index(sample: np.ndarray, rows: int, seed: int = 7) -> MultiIndex:
     """Fit the codebooks on sampled unit vectors of a table of ``rows`` rows and choose the number of visits.
 
@@ -75,7 +81,7 @@ def fit_index(sample: np.ndarray, rows: int, seed: int = 7) -> MultiIndex:
     threshold in a random direction; closer pairs are easier to find.
     """
     rng = np.random.default_rng(seed)
-    size = int(min(MAX_CODEWORDS, len(sample), max(1, round((rows / PER_CELL) ** 0.5))))
+    size = min(len(sample), codewords(rows))
     middle = sample.shape[1] // 2
     index = MultiIndex((_codebook(sample[:, :middle], size, rng), _codebook(sample[:, middle:], size, rng)), size * size)
     probes = sample[rng.choice(len(sample), min(len(sample), 2000), replace=False)]
@@ -144,26 +150,27 @@ class _Cell:
 def similar_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """Links of each vector: (id, n_links, component_id), one row per input row.
 
-    Vectors link when their labels are equal and their cosine reaches
-    ``THRESHOLD``.  Null or zero vectors, vectors with null or non-finite
-    components or of another length than the table's longest, and rows without
-    a label link with nothing.  Exact copies are compared once and counted as
-    often as they occur.  Ids must be unique integers; other columns are
-    ignored.
+    Vectors link when their labels and numbers of components are equal and
+    their cosine reaches ``THRESHOLD``.  Null, empty or zero vectors, vectors
+    with null or non-finite components and rows without a label link with
+    nothing.  Exact copies are compared once and counted as often as they
+    occur.  Ids must be unique integers; other columns are ignored.
     """
     rows = table.select(table[id_col].cast("long").alias("id"), table[vector_col].alias("vector"), table[label_col].cast("string").alias("label"))
-    facts = rows.agg(F.max(F.size("vector")).alias("width"), F.count("*").alias("rows")).first()
+    widths = dict(rows.groupBy(F.size("vector")).count().filter(F.col("size(vector)") > 0).collect())
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    usable = (F.size("vector") == max(1, facts.width or 0)) & F.col("label").isNotNull() & finite
+    usable = F.col("label").isNotNull() & finite
     keyed = rows.select("*", F.when(usable, F.xxhash64("label", "vector")).alias("copy_a"), F.when(usable, F.hash("vector", "label")).alias("copy_b"))
     copies = stored(keyed.filter("copy_a is not null").groupBy("copy_a", "copy_b").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "vector-copies")
     firsts = keyed.join(copies, (F.col("id") == F.col("first")) & (keyed["copy_a"] == copies["copy_a"]), "inner").select("id", "label", "copies", "vector")
     firsts = stored(firsts, "vectors")
-    sampled = firsts.orderBy(F.xxhash64("id")).select("vector").limit(SAMPLE).toArrow().column("vector").combine_chunks()
-    if len(sampled):
-        found = stored(_visit(firsts, fit_index(_unit(_matrix(sampled)), facts.rows)), "vector-links")
-    else:
-        found = keyed.sparkSession.createDataFrame([], "id long, links long, root long")
+    indexes = {}
+    for width, n in widths.items():
+        if codewords(n) > 1:
+            sampled = firsts.filter(F.size("vector") == width).orderBy(F.xxhash64("id")).select("vector").limit(SAMPLE).toArrow().column("vector").combine_chunks()
+            if len(sampled):
+                indexes[width] = fit_index(_unit(_matrix(sampled)), n)
+    found = stored(_visit(firsts, indexes), "vector-links")
     groups = smallest_reachable(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     out = keyed.select("id", "copy_a", "copy_b").join(copies, ["copy_a", "copy_b"], "left").withColumn("first", F.coalesce("first", "id"))
@@ -172,18 +179,27 @@ def similar_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str =
     return out.select(F.col("id").alias(id_col), n_links.cast("long").alias("n_links"), F.coalesce("component_id", "first").alias("component_id"))
 
 
-def _visit(vectors: DataFrame, index: MultiIndex) -> DataFrame:
-    """(id, links, root) per vector and cell; vectors has id, label, copies and vector."""
-    shared = vectors.sparkSession.sparkContext.broadcast(index)
+def _visit(vectors: DataFrame, indexes: dict[int, MultiIndex]) -> DataFrame:
+    """(id, links, root) per vector and cell; vectors has id, label, copies and vector.
+
+    ``indexes`` go by the number of components; vectors of a number without one share a single cell.
+    """
+    shared = vectors.sparkSession.sparkContext.broadcast(indexes)
+    # Only vectors of one length can be compared, so the length is a part of the label from here on.
+    vectors = vectors.withColumn("label", F.concat_ws("-", F.size("vector"), "label"))
     inner = vectors.schema["vector"].dataType.simpleString()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                cells = shared.value.nearest_cells(_unit(_matrix(part.column("vector")))).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1]), pa.array(cells.ravel()))
-                yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "visits"])
+                mixed = batch.slice(at, 1000)
+                widths = pc.list_value_length(mixed.column("vector"))
+                for width in widths.unique().to_pylist():
+                    part = mixed.filter(pc.equal(widths, width))
+                    index = shared.value.get(width)
+                    cells = index.nearest_cells(_unit(_matrix(part.column("vector")))).astype(np.int32) if index else np.zeros((part.num_rows, 1), np.int32)
+                    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1]), pa.array(cells.ravel()))
+                    yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "visits"])
 
     placed = stored(vectors.mapInArrow(place, f"id long, label string, copies long, vector {inner}, visits array<int>"), "visits")
     # Crowded cells are cut into blocks, which all of their visitors pass.

@@ -203,6 +203,17 @@ def test_similar_vectors(spark):
     assert all(found[i] == (0, i) for i in [*range(100, 105), 200])
 
 
+def test_vectors_of_several_lengths(spark):
+    rng = np.random.default_rng(6)
+    long, short = rng.normal(size=(60, 16)), rng.normal(size=(50, 12))
+    vectors = [*long.tolist(), *long[:5].tolist(), *(long[5:10] * 3).tolist(), *short.tolist(), *(short[:5] * 2).tolist(), [1.0] * 17, [2.0, 1.0], [4.0, 2.0], []]
+    table = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    group = {60 + i: i for i in range(10)} | {120 + i: 70 + i for i in range(5)} | {127: 126}
+    linked = {*group, *group.values()}
+    found = {r.vec_id: (r.n_links, r.component_id) for r in multi_index.similar_vectors(table).collect()}
+    assert found == {i: (int(i in linked), group.get(i, i)) for i in range(len(vectors))}
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).filter("false")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
