@@ -8,6 +8,7 @@ with them is rejected, as is one that is very short or repeats itself.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,8 @@ MAX_LOST_PERCENT = 50
 MAX_PUNCTUATION = 0.15
 #: Lines shorter than this many words are judged by their ending instead.
 SHORT_LINE = 4
+#: A boilerplate phrase spoils a line of up to this many words, and in a longer one as many words of its sentence at most.
+BOILERPLATE_WORDS = 20
 
 SYMBOLS = b"#*$%&|<>"
 WHITE = b" \t\n\r\x0b\x0c"
@@ -33,6 +36,7 @@ NAVIGATION_WORDS = re.compile(r"(?i)^\W*(home|menu|search|log ?in|log ?out|sign
 BOILERPLATE = re.compile(r"(?i)all rights reserved|\bcookies?\b.{0,80}\b(accept|consent|policy|settings|experience)|\b(accept|use)\b.{0,20}\bcookies\b|terms of (use|service)|privacy policy|javascript (is|must be|needs to be) |lorem ipsum")
 #: One of these is in every boilerplate line.
 BOILERPLATE_CUES = (b"rights reserved", b"cookie", b"terms of ", b"privacy policy", b"javascript", b"lorem ipsum")
+SENTENCE_END = re.compile(r"[.!?…]+[\"'”’»)]*\s+|[。！？۔।]\s*")
 ENDINGS = (".", "!", "?", "…", ":", ";", '"', "'", "”", "’", "»", ")", "。", "！", "？", "۔", "।")
 
 SCHEMA = (
@@ -41,13 +45,24 @@ SCHEMA = (
 )
 
 
+def _is_boilerplate(line: str) -> bool:
+    """Whether a line is short and has a boilerplate phrase, or such phrases' sentences make up half of it."""
+    found = list(BOILERPLATE.finditer(line))
+    n = len(line.split())
+    if not found or n <= BOILERPLATE_WORDS:
+        return bool(found)
+    edges = [0, *(m.end() for m in SENTENCE_END.finditer(line)), len(line)]
+    hit = {i for m in found for i in range(bisect_right(edges, m.start()) - 1, bisect_left(edges, m.end()))}
+    return 2 * sum(min(BOILERPLATE_WORDS, len(line[edges[i] : edges[i + 1]].split())) for i in hit) >= n
+
+
 def failing_rule(line: bytes) -> str | None:
     """The first rule that a line with at least one word fails: navigation, boilerplate, punctuation or none."""
     words = line.split()
     if 3 * sum(map(NAVIGATION_MARKS.__contains__, words)) >= len(words):
         return "navigation"
     lower = line.lower()
-    if any(cue in lower for cue in BOILERPLATE_CUES) and BOILERPLATE.search(line.decode()):
+    if any(cue in lower for cue in BOILERPLATE_CUES) and _is_boilerplate(line.decode()):
         return "boilerplate"
     if len(words) < SHORT_LINE:
         text = line.decode()

@@ -115,6 +115,16 @@ def test_quality_counts(spark):
     assert [rows[i].n_words for i in (1, 2)] == [0, 0] and not rows[1].kept
 
 
+def test_boilerplate_in_long_lines(spark):
+    prose = "The council met on Tuesday to discuss the new bridge, and several residents spoke about the noise it may bring. "
+    story = prose + "One of them asked why the privacy policy of the toll system was never published. " + "Nobody on the panel could say, but an answer was promised before the end of the month."
+    unbroken = " ".join(f"word{i}" for i in range(100)) + " privacy policy"
+    footer = "Copyright Example Press and its partners. All rights reserved."
+    banner = "We use cookies to give you the best experience on all of our pages. " + "By staying here you accept our terms of service and the privacy policy of each of our partners."
+    assert [quality.failing_rule(line.encode()) for line in (story, unbroken, footer, banner)] == [None, None, "boilerplate", "boilerplate"]
+    assert [r.text for r in quality.clean_documents(documents(spark, [story])).collect()] == [story]
+
+
 def test_clean_documents_keeps_columns(spark):
     good = "A clean line of several plain words, as people write them.\nAnother line follows it here."
     docs = documents(spark, [good, good + "\nAll rights reserved.", None])
