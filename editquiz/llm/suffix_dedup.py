@@ -4,8 +4,8 @@ Each ``LENGTH``-byte window has an anchor: the k-gram in it with the smallest
 hash.  Equal windows have equal anchors, so only stretches around anchors that
 occur repeatedly need a closer look.  These are gathered by anchor into shards;
 each shard gets a suffix array (Larsson-Sadakane refinement) and its common
-prefixes (Kasai), and windows of an anchor that spreads over several shards are
-matched by binary search.
+prefixes (Kasai).  Windows of an anchor with more text than a shard holds are
+matched by hashes that are dealt out over all tasks.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ LENGTH = 200
 GRAM = 24
 #: Text bytes of one suffix array: positions and ranks of 21 bits fit one sortable integer.
 SHARD_BYTES = (1 << 21) - 1
+#: Neighbouring windows of a large anchor that are first compared by the bytes that all of them cover.
+STEP = 12
 #: Ids up to which a table of them is sent to every executor instead of shuffling the texts to it.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -254,6 +256,53 @@ def _batches(rows: Iterator[tuple], names: list[str], types: list[pa.DataType])
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held, strict=True), types, strict=True)], names)
 
 
+def _cut_run(prefixes: np.ndarray, anchor: int, first: int, count: int, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, first, count) of a run's pieces: up to ``step`` windows each, cut at fixed distances from the anchor.
+
+    Equal windows are in pieces with equal keys, as a key is the hash of the
+    bytes that any windows at these distances have in common.
+    """
+    at = np.arange(first + count - 1, first + LENGTH - GRAM + 1)
+    place = at[(span_hashes(prefixes, at, at + GRAM).view(np.int64) == anchor).argmax()]
+    piece = np.arange((place - first - count + 1) // step, (place - first) // step + 1)
+    # Windows of a piece start between these two, if the run has them.
+    low, high = place - piece * step - step + 1, place - piece * step
+    keys = mix(span_hashes(prefixes, high, low + LENGTH) + piece.astype(np.uint64))
+    starts = np.maximum(low, first)
+    return keys.view(np.int64), starts, np.minimum(high + 1, first + count) - starts
+
+
+def _match_large_anchors(source: DataFrame, runs: DataFrame) -> DataFrame:
+    """(id, first, last) start ranges of repeated windows, from (id, anchor, first, count) runs.
+
+    Only pieces whose common bytes occur repeatedly are cut into single windows,
+    and no task needs all runs of an anchor.
+    """
+    for step in (STEP, 1):
+
+        def cut(batches: Iterator[pa.RecordBatch], step: int = step) -> Iterator[pa.RecordBatch]:
+            for batch in chunks(batches, "text"):
+                for i, text, own in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), batch.column("runs").to_pylist(), strict=True):
+                    prefixes = prefix_hashes(np.frombuffer(text, np.uint8))
+                    pieces = [_cut_run(prefixes, r["anchor"], r["first"], r["count"], step) for r in own]
+                    keys, firsts, counts = map(np.concatenate, zip(*pieces, strict=True))
+                    anchors = np.repeat(np.array([r["anchor"] for r in own], np.int64), [len(p[0]) for p in pieces])
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, np.full(len(keys), i, np.int64), anchors, firsts, counts)], ["key", "id", "anchor", "first", "count"])
+
+        own = stored(runs.groupBy("id").agg(F.collect_list(F.struct("anchor", "first", "count")).alias("runs")), "large-runs")
+        pieces = stored(_with_runs(source, own).mapInArrow(cut, "key long, id long, anchor long, first long, count long"), "pieces")
+        repeated = pieces.groupBy("key").agg(F.count("*").alias("times")).filter("times > 1")
+        runs = pieces.join(repeated, "key", "left_semi").drop("key")
+    return runs.select("id", "first", (F.col("first") + F.col("count")).alias("last"))
+
+
+def _with_runs(source: DataFrame, runs: DataFrame) -> DataFrame:
+    """The texts that have runs, with them."""
+    if runs.count() <= MAX_BROADCAST_ROWS:
+        source = source.join(F.broadcast(runs.select("id")), "id", "left_semi")
+    return source.join(runs, "id")
+
+
 def find_repeats(source: DataFrame) -> DataFrame:
     """(id, ranges) of the texts with repeated windows: ranges of their first bytes, sorted.
 
@@ -278,13 +327,15 @@ def find_repeats(source: DataFrame) -> DataFrame:
     )
     marked = stored(marked.filter("settled or again or more or differ"), "anchors")
     settled = marked.filter("settled or again or more").select("id", "first", (F.col("first") + F.col("count")).alias("last"))
-    wanted = marked.filter("differ and not again").groupBy("id").agg(F.collect_list(F.struct("anchor", "first", "count")).alias("runs"))
-    wanted = stored(wanted, "stretches")
-    if wanted.count() <= MAX_BROADCAST_ROWS:
-        ids = F.broadcast(wanted.select("id"))
-        texts = source.join(ids, "id", "left_semi").join(wanted, "id")
-    else:
-        texts = source.join(wanted, "id")
+    differing = marked.filter("differ and not again").select("id", "anchor", "first", "count")
+    large = stored(differing.groupBy("anchor").agg(F.sum(F.col("count") - 1 + LENGTH).alias("bytes")).filter(F.col("bytes") > SHARD_BYTES).select("anchor"), "large-anchors")
+    n_large = large.count()
+    if n_large:
+        large = F.broadcast(large) if n_large <= MAX_BROADCAST_ROWS else large
+        settled = settled.union(_match_large_anchors(source, differing.join(large, "anchor", "left_semi")))
+        differing = differing.join(large, "anchor", "left_anti")
+    wanted = stored(differing.groupBy("id").agg(F.collect_list(F.struct("anchor", "first", "count")).alias("runs")), "stretches")
+    texts = _with_runs(source, wanted)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def stretches() -> Iterator[tuple]:

@@ -99,6 +99,19 @@ def test_an_anchor_spread_over_shards(texts, monkeypatch):
     assert starts() == whole and whole
 
 
+def test_anchors_with_more_text_than_a_shard(spark, texts, monkeypatch):
+    line = "This line of some length stands in many documents that have nothing else in common. "
+    rng = random.Random(9)
+    shared = [" ".join(rng.choices(texts[8].split(), k=30)) + line * rng.choice((1, 1, 1, 3)) + " ".join(rng.choices(texts[8].split(), k=30)) for _ in range(40)]
+    every = [*texts, *shared, *(t[50:-40] for t in shared[:5])]
+    tasks = []
+    match = suffix_dedup._match_large_anchors
+    monkeypatch.setattr(suffix_dedup, "_match_large_anchors", lambda source, runs: tasks.append(runs.count()) or match(source, runs))
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 1500)
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in suffix_dedup.remove_repeats(documents(spark, every)).collect()}
+    assert found == without_repeats(every, suffix_dedup.LENGTH) and tasks[0] > 40
+
+
 def test_suffix_array_and_common_prefixes():
     data = np.frombuffer(b"banana bandana " * 20 + b"cabana", np.uint8)
     order = suffix_dedup.suffix_array(data, len(data))
