@@ -11,10 +11,8 @@ from pyspark.sql import DataFrame
 from editquiz.llm.text import chunks
 
 KINDS = ("email", "ip", "card", "phone", "iban")
-#: Kinds whose matches are reported whatever the words around them say.
-ALWAYS = KINDS[:4]
-#: Lowest score at which a span of another kind is reported.
-MIN_SCORE = 0.5
+#: Kinds that are found in most corpora.
+COMMON = KINDS[:4]
 #: Characters on either side of a span that are searched for context words.
 CONTEXT = 60
 
@@ -89,17 +87,16 @@ def find_personal_data(text: str) -> list[tuple[str, int, int, float]]:
     for kind, start, end in spans:
         around = text[max(0, start - CONTEXT) : start] + " " + text[end : end + CONTEXT]
         score = BASE_SCORE[kind] + 0.2 * bool(FOR[kind].search(around)) - 0.4 * bool(AGAINST.search(around))
-        if kind in ALWAYS or score >= MIN_SCORE:
-            out.append((kind, start, end, round(min(1.0, max(0.0, score)), 2)))
+        out.append((kind, start, end, round(min(1.0, max(0.0, score)), 2)))
     return out
 
 
 def scan_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each row's personal data: (id, spans), spans an array of (kind, start, end, score).
 
-    Emails, IP addresses, card numbers that pass the Luhn check and phone
-    numbers are always reported, with their score; bank accounts must pass the
-    mod-97 check and reach ``MIN_SCORE``.  A null or empty text has no spans.
+    Emails, IP addresses, phone numbers, card numbers that pass the Luhn check
+    and bank accounts that pass the mod-97 check are always reported; the words
+    around them change only their score.  A null or empty text has no spans.
     One row per input row, repeated rows included; other columns are ignored.
     """
     source = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))

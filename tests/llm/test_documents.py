@@ -174,6 +174,12 @@ def test_personal_data(spark):
     assert found == {0: [], 1: [("email", 5, 22), ("ip", 26, 34)], 2: [("card", 5, 24), ("phone", 31, 48)], 3: [], 4: [("iban", 8, 35)], 5: []}
 
 
+def test_valid_accounts_are_reported_in_any_context():
+    # A made-up invoice with a bank's example account.
+    text = "Invoice 4711: please pay to DE89 3704 0044 0532 0130 00"
+    assert pii.find_personal_data(text) == [("iban", 28, 55, 0.4)]
+
+
 def test_licenses(spark):
     texts = [None, "Some text.\nReleased under the MIT License.\nMore text. All rights reserved.", "licensed under cc by-nc 4.0", "A driver's licence is needed.", "Licensed under the Apache License, Version 2.0."]
     found = {r.doc_id: [n.license for n in r.notices] for r in licenses.scan_licenses(documents(spark, texts)).collect()}
