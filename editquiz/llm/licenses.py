@@ -2,7 +2,8 @@
 
 A block of text near licence wording is compressed alone and with each notice
 template as a raw zstandard dictionary.  The template that saves most bytes is
-the candidate; it is confirmed by comparing the wording word by word.
+the candidate; it is confirmed by comparing the wording word by word.  Lines
+that name licences by SPDX identifiers have a fixed form and are read as such.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
-from functools import cache
+from functools import cache, lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -18,17 +19,38 @@ from pyspark.sql import DataFrame
 
 from editquiz.llm.text import chunks
 
+_GNU = "This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published by the Free Software Foundation"
+
+
+def _gnu_headers(version: str, license_name: str, *subjects: str) -> tuple[str, ...]:
+    """The headers that the GNU licences tell authors to put into their files, with the version after or before the publisher."""
+    return tuple(
+        header
+        for subject in subjects
+        for header in (
+            f"{_GNU.format(subject, license_name)}; either version {version} of the License, or (at your option) any later version.",
+            f"{_GNU.format(subject, f'{license_name} version {version}')}.",
+            f"{_GNU.format(subject, license_name)}; version {version} of the License.",
+        )
+    )
+
+
 #: Notices as they are commonly written, by licence identifier.
 TEMPLATES = {
     "MIT": (
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ),
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",),
-    "LGPL-3.0": ("This library is licensed under the GNU Lesser General Public License, version 3.",),
-    "AGPL-3.0": ("This program is licensed under the GNU Affero General Public License, version 3.",),
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0.",
+        "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. The ASF licenses this file to you under the Apache License, Version 2.0",
+    ),
+    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.", *_gnu_headers("2", "General Public License", "program")),
+    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.", *_gnu_headers("3", "General Public License", "program")),
+    "LGPL-2.0": _gnu_headers("2", "Library General Public License", "library") + _gnu_headers("2", "Lesser General Public License", "library"),
+    "LGPL-2.1": ("This library is licensed under the GNU Lesser General Public License, version 2.1.", *_gnu_headers("2.1", "Lesser General Public License", "library")),
+    "LGPL-3.0": ("This library is licensed under the GNU Lesser General Public License, version 3.", *_gnu_headers("3", "Lesser General Public License", "library")),
+    "AGPL-3.0": ("This program is licensed under the GNU Affero General Public License, version 3.", *_gnu_headers("3", "Affero General Public License", "program")),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
@@ -38,6 +60,11 @@ TEMPLATES = {
     "CC0-1.0": ("Released into the public domain under CC0 1.0.",),
     "all-rights-reserved": ("All rights reserved.",),
 }
+_NAME = r"[A-Za-z0-9]+(?:[.-][A-Za-z0-9]+)*\+?"
+#: A line that names licences by their identifiers alone.
+SPDX = re.compile(rf"SPDX-License-Identifier:[ \t]*(?P<names>\(*{_NAME}(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+{_NAME})*)")
+#: One identifier in such a line, after its operator; WITH adds an exception to a licence and names none.
+SPDX_NAME = re.compile(rf"(?:(AND|OR|WITH)[ \t(]+)?(?P<name>{_NAME})")
 #: A block is text within this many characters of one of these words.
 CUES = re.compile(r"(?i)licen[sc]e|creative commons|permission is hereby|redistribution|public domain|rights reserved")
 REACH = 200
@@ -47,19 +74,41 @@ MIN_SAVED = 4
 MIN_SAME = 0.75
 #: Words of the form of a licence that carry no meaning: a notice may differ in these.
 FORM = frozenset("this that the a an is are was to of in on by under with and or work works library program software file code source form released licensed license licence public terms subject into international v version".split())
+#: Words that turn a licence's name into that of another one.
+RENAMING = frozenset(("lesser", "affero"))
 WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 
 
+def _compressor(words: list[str]) -> zstandard.ZstdCompressor:
+    """A compressor that knows a notice's words."""
+    content = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) if words else None
+    return zstandard.ZstdCompressor(dict_data=content, level=3, write_content_size=False, write_checksum=False, write_dict_id=False)
+
+
 @cache
-def _compressors() -> list[tuple[str, list[str], zstandard.ZstdCompressor]]:
-    plain = dict(level=3, write_content_size=False, write_checksum=False, write_dict_id=False)
-    out = [("", [], zstandard.ZstdCompressor(**plain))]
-    for name, notices in TEMPLATES.items():
-        for notice in notices:
-            words = WORD.findall(notice.lower())
-            content = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            out.append((name, words, zstandard.ZstdCompressor(dict_data=content, **plain)))
-    return out
+def _compressors() -> list[tuple[str, list[str], frozenset[str], zstandard.ZstdCompressor]]:
+    """(licence, words, telling words, compressor) of every template, after one that knows no words."""
+    notices = [("", [])] + [(name, WORD.findall(notice.lower())) for name, notices in TEMPLATES.items() for notice in notices]
+    return [(name, words, frozenset(words) - FORM, _compressor(words)) for name, words in notices]
+
+
+@lru_cache
+def _saved_by_itself(line: str) -> int:
+    words = WORD.findall(line.lower())
+    raw = " ".join(words).encode()
+    return len(_compressors()[0][-1].compress(raw)) - len(_compressor(words).compress(raw))
+
+
+def _identified(text: str) -> Iterator[tuple[str, int, int, int, list[str]]]:
+    """The licences that SPDX lines name, as ``find_licenses`` gives them."""
+    known = {name.lower(): name for name in TEMPLATES}
+    for line in SPDX.finditer(text):
+        start = line.start()
+        for found in SPDX_NAME.finditer(text, line.start("names"), line.end()):
+            name = re.sub(r"(?i)(-only|-or-later|\+)$", "", found["name"])
+            if found[1] != "WITH" and name not in ("NONE", "NOASSERTION"):
+                yield known.get(name.lower(), name), start, found.end(), _saved_by_itself(f"SPDX-License-Identifier: {found['name']}"), []
+            start = found.end()
 
 
 def _same_wording(template: list[str], block: list[str]) -> tuple[int, int, list[str]] | None:
@@ -73,7 +122,8 @@ def _same_wording(template: list[str], block: list[str]) -> tuple[int, int, list
     if set(missing) - FORM or last - first > 2 * len(template):
         return None
     inside = {i for m in same for i in range(m.b, m.b + m.size)}
-    return first, last, missing + [w for i, w in enumerate(block[first:last], first) if i not in inside]
+    added = [w for i, w in enumerate(block[first:last], first) if i not in inside]
+    return None if RENAMING.intersection(added) else (first, last, missing + added)
 
 
 def find_licenses(text: str) -> list[tuple[str, int, int, int, list[str]]]:
@@ -85,7 +135,7 @@ def find_licenses(text: str) -> list[tuple[str, int, int, int, list[str]]]:
             blocks[-1][1] = end
         else:
             blocks.append([start, end])
-    out = []
+    out = list(_identified(text)) if blocks else []
     for start, end in blocks:
         # Lower-casing a few letters changes a text's length, so words are found first and lowered after.
         found = [(m.group().lower(), start + m.start(), start + m.end()) for m in re.finditer(WORD.pattern, text[start:end], re.IGNORECASE | re.ASCII)]
@@ -93,9 +143,10 @@ def find_licenses(text: str) -> list[tuple[str, int, int, int, list[str]]]:
         while found:
             words = [w for w, _, _ in found]
             raw = " ".join(words).encode()
-            (_, _, alone), *others = _compressors()
-            size = len(alone.compress(raw))
-            ranked = sorted(((size - len(c.compress(raw)), i) for i, (_, _, c) in enumerate(others)), key=lambda x: (-x[0], x[1]))
+            (*_, alone), *others = _compressors()
+            size, present = len(alone.compress(raw)), set(words)
+            # A template without one of its telling words in the block can't be confirmed.
+            ranked = sorted(((size - len(c.compress(raw)), i) for i, (_, _, telling, c) in enumerate(others) if telling <= present), key=lambda x: (-x[0], x[1]))
             for saved, i in ranked:
                 if saved >= MIN_SAVED and (same := _same_wording(others[i][1], words)):
                     first, last, differing = same

@@ -186,6 +186,43 @@ def test_licenses(spark):
     assert found == {0: [], 1: ["MIT", "all-rights-reserved"], 2: ["CC-BY-NC-4.0"], 3: [], 4: ["Apache-2.0"]}
 
 
+GNU_HEADER = """# This {} is free software{} you can redistribute it and/or modify
+# it under the terms of the GNU {} as published by
+# the Free Software Foundation{} either version {} of the License, or
+# (at your option) any later version.
+#
+# It is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU {} for more details."""
+
+
+@pytest.mark.parametrize(
+    ("license_id", "subject", "name", "version"),
+    [
+        ("GPL-2.0", "program", "General Public License", "2"),
+        ("GPL-3.0", "file", "General Public License", "3"),
+        ("LGPL-2.0", "library", "Library General Public License", "2"),
+        ("LGPL-2.1", "library", "Lesser General Public License", "2.1"),
+        ("LGPL-3.0", "program", "Lesser General Public License", "3"),
+        ("AGPL-3.0", "program", "Affero General Public License", "3"),
+    ],
+)
+def test_license_headers(license_id, subject, name, version):
+    header = GNU_HEADER.format(subject, ";", name, ";", version, name)
+    assert [n[0] for n in licenses.find_licenses("import os\n" + header + "\nprint(os.name)")] == [license_id]
+
+
+def test_other_license_headers():
+    kernel = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."
+    apache = 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
+    names = lambda text: [n[0] for n in licenses.find_licenses(text)]
+    assert names(kernel) == ["GPL-2.0"] and names(apache) == ["Apache-2.0"]
+    assert names("// SPDX-License-Identifier: MIT\nint x;") == ["MIT"]
+    assert names("/* SPDX-License-Identifier: (GPL-2.0-or-later WITH Linux-syscall-note) OR BSD-3-Clause */") == ["GPL-2.0", "BSD-3-Clause"]
+    assert names("SPDX-License-Identifier: NONE") == []
+
+
 def test_packing(spark):
     rng = random.Random(2)
     rows = [(i, rng.choice([None, 0, 5, 40, 90, 130, 250]), rng.choice(["a", "a", "b", None]), rng.choice(["x", "x", f"c{i}"])) for i in range(500)]
