@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editquiz.llm import language_id, licenses, multi_index, packing, pieces, pii, quality, secret_scan, set_join, suffix_dedup
+from editquiz.llm import language_id, licenses, mixing, multi_index, packing, pieces, pii, quality, secret_scan, set_join, suffix_dedup, whitening
 from editquiz.llm.tables import read
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -88,3 +88,14 @@ def encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None
     encoded = pieces.encode_texts(read(spark, data_dir, "documents"), vocabulary)
     decoded = pieces.decode_ids(encoded, vocabulary)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("text", 256).alias("text_sha256"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes from every document, next to its source's size and target."""
+    plan = mixing.plan_mix(read(spark, data_dir, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the sixteen leading principal components, each scaled to unit variance."""
+    return whitening.whiten_vectors(read(spark, data_dir, "embeddings"))
