@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editquiz.functions import vectors as V
+from editquiz.operators.quantiles import exact_quantiles
 
 
 def explode_topics(factors: DataFrame, n_topics: int, vec: str = "vec", value: str = "value") -> DataFrame:
@@ -116,34 +117,6 @@ def level_count(levels: int) -> int:
     return L
 
 
-def exact_quantiles(values: DataFrame, col: str, fractions: list[float], tie_cols: list[str]) -> list[float]:
-    """Linearly interpolated quantiles at the given fractions, computed exactly.
-
-    Values are numbered in sorted order with the range-bucket index (no
-    one-task sort), and only the few rows at the needed positions are read.
-    """
-    from editquiz.operators.indexing import dense_index
-
-    n = values.count()
-    if n == 0:
-        return [0.0 for _ in fractions]
-    positions = set()
-    for f in fractions:
-        pos = (n - 1) * f
-        positions.add(int(pos // 1))
-        positions.add(min(n - 1, int(pos // 1) + 1))
-    ranked = dense_index(values.select(col, *tie_cols), [col, *tie_cols], name="_pos", n_rows=n)
-    picked = {r["_pos"]: r[col] for r in ranked.filter(F.col("_pos").isin(sorted(positions))).select("_pos", col).collect()}
-    cuts = []
-    for f in fractions:
-        pos = (n - 1) * f
-        lo = int(pos // 1)
-        hi = min(n - 1, lo + 1)
-        frac = pos - lo
-        cuts.append(picked[lo] + (picked[hi] - picked[lo]) * frac)
-    return cuts
-
-
 def approx_quantiles(values: DataFrame, col: str, fractions: list[float], accuracy: int = 10000) -> list[float]:
     """Pooled quantiles from a mergeable sketch (rank error at most n / accuracy)."""
     row = values.agg(F.percentile_approx(col, fractions, accuracy).alias("q")).first()
@@ -174,7 +147,8 @@ def stratify_answers(answers: DataFrame, levels: int = 7, approximate: bool = Fa
     if approximate:
         cuts = approx_quantiles(answers, "answer", fractions, accuracy)
     else:
-        cuts = exact_quantiles(answers, "answer", fractions, ["user_id", "topic"])
+        row = exact_quantiles(answers, "answer", fractions).first()
+        cuts = row["cuts"] if row else [0.0] * len(fractions)
     return Stratified(levels=apply_cuts(answers, cuts, L, int_division=int_division), cuts=cuts)
 
 
@@ -211,3 +185,20 @@ def latent_profiles(answers: DataFrame, centroids: DataFrame, dim: int, value: s
     contrib = [pos * F.coalesce(F.col("_top")[i], F.lit(0.0)) + neg * F.coalesce(F.col("_bot")[i], F.lit(0.0)) for i in range(dim)]
     sums = j.groupBy("user_id").agg(*[F.sum(x).alias(f"_s{i}") for i, x in enumerate(contrib)])
     return sums.select("user_id", V.assemble(dim).alias("vec"))
+
+
+def levels_by_length(answers: DataFrame, n_q: int, levels: int = 7) -> DataFrame:
+    """(user_id, questions, vec): every user's stratified answers to the first 1, 2, ... n_q questions.
+
+    ``answers`` is (user_id, vec).  Each length has its own cuts, pooled over
+    its questions; questions that are not asked count as 0.
+    """
+    L = level_count(levels)
+    asked = F.explode(F.sequence(F.lit(1), F.lit(n_q))).alias("questions")
+    each = answers.select("user_id", "vec", asked)
+    pooled = each.select("questions", F.explode(F.slice("vec", 1, F.col("questions"))).alias("answer"))
+    cuts = exact_quantiles(pooled, "answer", [i / L for i in range(1, L)], ["questions"])
+    m = F.lit((L - 1) / 2)
+    level = F.transform(F.slice("vec", 1, F.col("questions")), lambda a: (F.size(F.filter("cuts", lambda c: c < a)) - m) / m)
+    return each.join(F.broadcast(cuts), "questions").select(
+        "user_id", "questions", F.concat(level, F.array_repeat(F.lit(0.0), F.lit(n_q) - F.col("questions"))).alias("vec"))

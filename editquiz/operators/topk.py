@@ -112,10 +112,12 @@ def _blocks(n: int, per_block: int) -> int:
     return max(1, int(math.ceil(n / max(1, per_block))))
 
 
-def _cogrouped(users: DataFrame, docs: DataFrame, n_users: int, n_docs: int, user_block: int, doc_block: int):
-    ub = _blocks(n_users, user_block)
+def _cogrouped(users: DataFrame, docs: DataFrame, n_users: int, n_docs: int, user_block: int, doc_block: int, keys=("user_id",)):
     db = _blocks(n_docs, doc_block)
-    u = users.withColumn("_ub", F.pmod(F.xxhash64("user_id"), F.lit(ub))).withColumn(
+    # A small job still gets a block for every core.
+    cores = users.sparkSession.sparkContext.defaultParallelism
+    ub = max(_blocks(n_users, user_block), min(_blocks(n_users, CHUNK_USERS // 8), _blocks(cores, db)))
+    u = users.withColumn("_ub", F.pmod(F.xxhash64(*keys), F.lit(ub))).withColumn(
         "_db", F.explode(F.sequence(F.lit(0), F.lit(db - 1))))
     d = docs.withColumn("_db", F.pmod(F.xxhash64("doc_id"), F.lit(db))).withColumn(
         "_ub", F.explode(F.sequence(F.lit(0), F.lit(ub - 1))))
@@ -161,3 +163,46 @@ def bottom_k_hash(users: DataFrame, docs: DataFrame, take, seed: str, user_block
     if isinstance(take, int):
         return ranked.filter(F.col("rank") <= take)
     return ranked.join(u, "user_id").filter(F.col("rank") <= F.col("_take")).drop("_take")
+
+
+def _ahead_kernel(keys: list[str]):
+    """Per user of a block: how many docs of the other block rank before each of the user's targets."""
+    def kernel(users: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
+        ids = docs["doc_id"].to_numpy(dtype=np.int64)
+        q = np.stack(docs["vec"].to_numpy()).astype(np.float64) if len(docs) else np.zeros((0, 1))
+        rows, found, ahead = [], [], []
+        for row, (vec, targets, flat) in enumerate(zip(users["vec"], users["_ids"], users["_vecs"], strict=True)):
+            scores, own = np.zeros(len(ids)), np.zeros(len(targets))
+            wanted = np.asarray(flat, dtype=np.float64).reshape(len(targets), -1)
+            # Left-to-right sums over dimensions for both, so that equal vectors score alike.
+            for j, a in enumerate(vec[: q.shape[1]]):
+                scores += a * q[:, j]
+                own += a * wanted[:, j]
+            scores, own = np.round(scores, 9), np.round(own, 9)[:, None]
+            before = (scores > own) | ((scores == own) & (ids < np.asarray(targets)[:, None]))
+            rows += [row] * len(targets)
+            found += list(targets)
+            ahead += before.sum(axis=1).tolist()
+        out = users[keys].iloc[rows].reset_index(drop=True)
+        return out.assign(doc_id=np.array(found, dtype=np.int64), ahead=np.array(ahead, dtype=np.int64))
+    return kernel
+
+
+def target_positions(users: DataFrame, docs: DataFrame, targets: DataFrame, keys: tuple[str, ...] = ("user_id",),
+                     user_block: int = 16384, doc_block: int = 65536) -> DataFrame:
+    """(keys..., doc_id, position): where each user's few target docs rank among all ``docs`` by dot product.
+
+    ``users`` is (keys..., vec) with ``user_id`` among the keys, ``targets`` is
+    (user_id, doc_id).  The order is that of ``top_k_dot``.  No ranking is
+    built: each pair of blocks counts the docs ahead of the targets.
+    """
+    keys = list(keys)
+    own = targets.select("user_id", "doc_id").join(docs.select("doc_id", "vec"), "doc_id")
+    own = own.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("doc_id", "vec"))).alias("_t")).select(
+        "user_id", F.col("_t.doc_id").alias("_ids"), F.flatten("_t.vec").alias("_vecs"))
+    u = users.select(*keys, "vec").join(own, "user_id").select(*keys, "vec", "_ids", "_vecs").persist()
+    d = docs.select("doc_id", "vec")
+    schema = T.StructType([u.schema[k] for k in keys] + [T.StructField("doc_id", T.LongType()), T.StructField("ahead", T.LongType())])
+    kernel = _ahead_kernel(keys)
+    counted = _cogrouped(u, d, u.count(), d.count(), user_block, doc_block, keys).applyInPandas(lambda a, b: kernel(a, b), schema)
+    return counted.groupBy(*keys, "doc_id").agg((F.sum("ahead") + 1).cast("int").alias("position"))

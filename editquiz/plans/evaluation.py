@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from editquiz.operators import evaluate, filters, questions, recommend, sampling
+from editquiz.operators import evaluate, filters, matrix, questions, recommend, sampling, topic_fit
+from editquiz.operators.topk import target_positions
 from editquiz.plans.context import EditData
-from editquiz.plans.factors import VECTORS_CTE
+from editquiz.plans.factors import VECTORS_CTE, content_start, fit_model
 from editquiz.plans.logs import REVISIONS_CTE
 from editquiz.plans.matrices import MATRIX_CTE, content_prior
 from editquiz.sources import readers
@@ -258,6 +260,53 @@ def profile_questionnaire_eval(spark: SparkSession, data_dir: str, ks: Sequence[
     return _summary(d, _profile_ranking(d, True, max(ks)), ks)
 
 
+def question_count_curve(spark: SparkSession, data_dir: str, ks: Sequence[int] = KS, data: EditData | None = None) -> DataFrame:
+    """Recommendation quality by number of questions asked, for raw and for column-normalised factors.
+
+    (normalized, questions, k, users, precision and recall as in the other
+    evaluations.)  Normalised factors serve for both answers and scores.
+    """
+    d = data or EditData(spark, data_dir)
+    keys = ("user_id", "normalized", "questions")
+    found = []
+    for normalized in (False, True):
+        q = matrix.normalize_columns(d.candidates, d.width).persist() if normalized else d.candidates
+        answers = questions.projection_answers(d.visible, q, d.holdout_users, d.width)
+        levels = questions.levels_by_length(questions.answers_to_vectors(answers, d.width), d.width)
+        found.append(target_positions(levels.withColumn("normalized", F.lit(normalized)), q, d.holdout, keys))
+    # A user with a setting counts as a user of its own.
+    setting = F.struct(*keys).alias("user_id")
+    hits = found[0].unionByName(found[1]).select(setting, "position", F.lit(1).alias("hit"))
+    truth = d.holdout.withColumn("normalized", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn(
+        "questions", F.explode(F.sequence(F.lit(1), F.lit(d.width)))).select(setting, "label")
+    metrics = evaluate.precision_recall_at_k(hits, truth, ks).select("user_id.normalized", "user_id.questions", "k", "precision", "recall")
+    return evaluate.metric_summary(metrics, ("normalized", "questions", "k"))
+
+
+def evaluate_factors(d: EditData, methods: dict[str, DataFrame], ks: Sequence[int] = KS) -> DataFrame:
+    """(method, user_id, k, hits, precision, recall): the questionnaire's metrics per editor for several doc factor tables."""
+    metrics = []
+    for method, factors in methods.items():
+        width = readers.vector_width(factors)
+        answers = questions.projection_answers(d.visible, factors, d.holdout_users, width)
+        levels = questions.answers_to_vectors(questions.stratify_answers(answers).levels, width, "level")
+        hits = target_positions(levels, factors, d.holdout).withColumn("hit", F.lit(1))
+        metrics.append(evaluate.precision_recall_at_k(hits, d.holdout, ks).select(F.lit(method).alias("method"), "*"))
+    return reduce(DataFrame.unionByName, metrics)
+
+
+def summarize_methods(metrics: DataFrame) -> DataFrame:
+    return evaluate.metric_summary(metrics, ("method", "k"))
+
+
+def joint_model_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendation quality of a fitted topic model's questionnaire, next to the content prior that it starts from."""
+    d = EditData(spark, data_dir)
+    fit, _ = fit_model(d)
+    prior = topic_fit.every_doc(content_start(d), d.matrix_docs, fit.k)
+    return summarize_methods(evaluate_factors(d, {"joint": fit.doc_factors.persist(), "prior": prior.persist()}))
+
+
 def popularity_baseline_eval(spark: SparkSession, data_dir: str, ks: Sequence[int] = KS) -> DataFrame:
     d = EditData(spark, data_dir)
     orders = {"edits": recommend.edit_popularity_order(d.train, d.matrix_docs, max(ks)), "views": _view_order(d)}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editquiz.operators import matrix, questions, topics
+from editquiz.operators import matrix, questions, sampling, topic_fit, topics
 from editquiz.operators.indexing import dense_index
 from editquiz.plans.context import EditData
 from editquiz.plans.matrices import MATRIX_CTE
@@ -74,10 +74,7 @@ def online_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _model_inputs(spark: SparkSession, data_dir: str, k: int | None = None):
     d = EditData(spark, data_dir)
-    w = d.width
-    kk = w if k is None else k
-    qvec = d.doc_vectors.join(d.matrix_docs, "doc_id", "left_semi")
-    qbar = matrix.prepare_prior(qvec, w, kk).persist()
+    qbar = content_start(d, k)
     dim = readers.vector_width(qbar)
     P = topics.init_user_factors(d.train.select("user_id"), dim, d.params.seed)
     return d, qbar, P, dim
@@ -113,28 +110,45 @@ def training_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    from editquiz.operators.sampling import validation_split
-
     d, qbar, P, dim = _model_inputs(spark, data_dir)
-    pairs = validation_split(d.train).filter(F.col("role") == "masked")
+    pairs = sampling.validation_split(d.train).filter(F.col("role") == "masked")
     return topics.validation_error(pairs, P, qbar, dim)
 
 
-def joint_topic_model(spark: SparkSession, data_dir: str, steps: int = 20, batch_size: int = 20_000,
-                      samples: int | None = None, k: int | None = None) -> DataFrame:
-    """(kind, id, vec): user and doc topic factors after seeded minibatch descent.
+def fit_model(d: EditData, validate: bool = False, k: int | None = None, params: topics.ModelParams | None = None,
+              steps: int = 500) -> tuple[topic_fit.TopicFit, DataFrame | None]:
+    """Fit the joint topic model to the training cells, and return it with its validation cells (user_id, doc_id, n).
 
-    ``samples`` (10,000,000 = 500 steps of 20,000 in the full-length fit)
-    fixes the training length in samples; when omitted the fit runs ``steps``
-    minibatch steps, which keeps the job's length independent of how few
-    cells a small data set has.
+    With ``validate``, every fifth cell of the last twentieth of editors counts
+    as unobserved while fitting, so that the model can be judged by it.
     """
-    d, qbar, _, dim = _model_inputs(spark, data_dir, k)
-    total = samples if samples is not None else steps * min(batch_size, d.train.count())
-    fit = topics.fit_joint_topics(d.train, d.matrix_docs, qbar, dim,
-                                  topics.ModelParams(batch_size=batch_size), total, d.params.seed)
-    return fit.P.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "vec").unionByName(
-        fit.Q.select(F.lit("doc").alias("kind"), F.col("doc_id").alias("id"), "vec"))
+    prior = content_start(d, k)
+    cells, masked = d.train, None
+    if validate:
+        split = sampling.validation_split(d.train).persist()
+        cells, masked = (split.filter(F.col("role") == role).select("user_id", "doc_id", "n") for role in ("fit", "masked"))
+    width = readers.vector_width(prior)
+    return topic_fit.fit_joint_topics(cells, d.train, d.matrix_docs, prior, width, params, steps, d.params.seed), masked
+
+
+def content_start(d: EditData, k: int | None = None) -> DataFrame:
+    """(doc_id, vec): the content prior, from which doc factors start, of every matrix doc with a vector."""
+    vectors = d.doc_vectors.join(d.matrix_docs, "doc_id", "left_semi")
+    return matrix.prepare_prior(vectors, d.width, d.width if k is None else k).persist()
+
+
+def joint_topic_model(spark: SparkSession, data_dir: str, steps: int = 500, batch_size: int = 20_000, k: int | None = None) -> DataFrame:
+    """(kind, id, vec): user and doc topic factors after seeded minibatch descent."""
+    fit, _ = fit_model(EditData(spark, data_dir), k=k, params=topics.ModelParams(batch_size=batch_size), steps=steps)
+    return fit.user_factors.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "vec").unionByName(
+        fit.doc_factors.select(F.lit("doc").alias("kind"), F.col("doc_id").alias("id"), "vec"))
+
+
+def joint_model_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(step, user_penalty, prior_penalty, error, total, validation_error): how the fit gets on, every 20th step."""
+    d = EditData(spark, data_dir)
+    fit, masked = fit_model(d, validate=True)
+    return topic_fit.training_trace(fit, sampling.mask_holdout(d.train, masked), masked)
 
 
 # ---------------------------------------------------------------- result SQL

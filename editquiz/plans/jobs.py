@@ -15,16 +15,17 @@ import argparse
 import json
 import os
 from collections.abc import Callable
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editquiz.operators import evaluate, filters, matrix, questions, stats
+from editquiz.operators import evaluate, filters, matrix, questions, sampling, stats, topic_fit, topics
 from editquiz.operators.indexing import dense_index
 from editquiz.plans import evaluation, factors, matrices
 from editquiz.plans.context import EditData, MatrixParams
 from editquiz.sources import readers, text_files
-from editquiz.sources.writers import write_matrix
+from editquiz.sources.writers import write_matrix, write_model
 
 
 def _write(df: DataFrame, out: str, name: str, fmt: str = "parquet") -> str:
@@ -175,11 +176,37 @@ def run_online_bundle_export(spark: SparkSession, data: str, out: str) -> dict:
     return {"docs": b.count(), "avoid": b.filter("avoid").count()}
 
 
-def run_joint_topic_model(spark: SparkSession, data: str, out: str, samples: int = 10_000_000,
-                          batch_size: int = 20_000) -> dict:
-    res = factors.joint_topic_model(spark, data, batch_size=batch_size, samples=samples)
-    _write(res, out, "factors")
-    return {"samples": samples, "batch_size": batch_size}
+def run_joint_topic_model(spark: SparkSession, data: str, out: str, steps: int = 500, batch_size: int = 20_000,
+                          validate: bool = True) -> dict:
+    """Fit the topic model and store it, with its training trace; report how coherent its topics are in content.
+
+    With ``validate``, some cells are kept out of the fit to judge it by.
+    """
+    d = EditData(spark, data)
+    fit, masked = factors.fit_model(d, validate, params=topics.ModelParams(batch_size=batch_size), steps=steps)
+    prior = topic_fit.every_doc(factors.content_start(d), d.matrix_docs, fit.k).persist()
+    parameters = asdict(fit.params) | {"k": fit.k, "steps": steps, "seed": fit.seed, "validate": validate}
+    write_model(out, fit.user_factors, fit.doc_factors, prior, parameters)
+    report = {"parameters": parameters}
+    if masked is not None:
+        _write(topic_fit.training_trace(fit, sampling.mask_holdout(d.train, masked), masked), out, "trace")
+        report |= masked.agg(F.countDistinct("user_id").alias("validation_editors"), F.count("*").alias("masked_cells")).first().asDict()
+    sides = questions.topic_extremes(readers.read_model(spark, out).doc_factors, fit.k)
+    cohesion = evaluate.set_cohesion(sides.select("topic", "side", "doc_id"), prior, fit.k, ["topic", "side"])
+    return report | {"cohesion": evaluation.summarize_cohesion(cohesion.groupBy("topic").agg(F.avg("cohesion").alias("cohesion"))).first().asDict()}
+
+
+def run_joint_model_eval(spark: SparkSession, data: str, out: str, model: str = "") -> dict:
+    """Evaluate a stored topic model, given by its folder, next to its prior; without one, fit it first."""
+    if not model:
+        model = os.path.join(out, "model")
+        run_joint_topic_model(spark, data, model, validate=False)
+    stored = readers.read_model(spark, model)
+    metrics = evaluation.evaluate_factors(EditData(spark, data), {"joint": stored.doc_factors, "prior": stored.prior})
+    _write(metrics, out, "metrics")
+    summary = evaluation.summarize_methods(spark.read.parquet(os.path.join(out, "metrics")))
+    _write(summary, out, "summary")
+    return {f"{r.method} {r.k}": r.recall_mean for r in summary.collect()}
 
 
 def run_doc_index(spark: SparkSession, data: str, out: str) -> dict:
@@ -238,6 +265,7 @@ JOBS: dict[str, Callable[..., dict]] = {
     "title-map-export": run_title_map_export,
     "online-bundle-export": run_online_bundle_export,
     "joint-topic-model": run_joint_topic_model,
+    "joint-model-eval": run_joint_model_eval,
     "doc-index": run_doc_index,
     "stream-ingest": run_stream_ingest,
     "stream-daily-activity": run_stream_daily_activity,

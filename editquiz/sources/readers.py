@@ -7,6 +7,7 @@ lazily computed counts.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -156,3 +157,19 @@ def read_matrix(spark: SparkSession, folder: str) -> StoredMatrix:
         return spark.read.parquet(os.path.join(folder, name))
 
     return StoredMatrix(part("train"), part("test"), part("user_index"), part("doc_index"), part("test_users"))
+
+
+@dataclass
+class StoredModel:
+    """A topic model written by the fitting job."""
+
+    user_factors: DataFrame
+    doc_factors: DataFrame
+    prior: DataFrame
+    parameters: dict
+
+
+def read_model(spark: SparkSession, folder: str) -> StoredModel:
+    """Read back what ``writers.write_model`` wrote."""
+    parameters = json.loads(spark.read.text(f"{folder}/parameters").first()["value"])
+    return StoredModel(*(spark.read.parquet(f"{folder}/{name}") for name in ("user_factors", "doc_factors", "prior")), parameters)

@@ -28,3 +28,11 @@ def write_matrix(matrix: DataFrame, folder: str, manifest: dict) -> None:
     spark = matrix.sparkSession
     spark.createDataFrame([(json.dumps(manifest, default=str),)], "value string").coalesce(1).write.mode(
         "overwrite").text(os.path.join(folder, "manifest"))
+
+
+def write_model(folder: str, user_factors: DataFrame, doc_factors: DataFrame, prior: DataFrame, parameters: dict) -> None:
+    """Write a fitted topic model: both factor tables, the prior that it started from, and its parameters."""
+    for name, table in (("user_factors", user_factors), ("doc_factors", doc_factors), ("prior", prior)):
+        table.write.mode("overwrite").parquet(os.path.join(folder, name))
+    line = user_factors.sparkSession.createDataFrame([(json.dumps(parameters),)], "value string")
+    line.coalesce(1).write.mode("overwrite").text(os.path.join(folder, "parameters"))

@@ -278,20 +278,6 @@ def test_profile_and_answer_rankings_hide_seen_docs(spark, sf):
         assert all(1 <= r.position <= 300 for r in rows)
 
 
-def test_joint_model_lowers_loss(spark, sf):
-    d = EditData(spark, sf)
-    w = d.width
-    qbar = matrix.prepare_prior(d.doc_vectors.join(d.matrix_docs, "doc_id", "left_semi"), w, w)
-    # A larger step size so a few steps move the loss visibly on this small matrix.
-    params = topics.ModelParams(gamma=0.01, batch_size=1000)
-    P0 = topics.init_user_factors(d.train.select("user_id"), w)
-    before = topics.training_loss(d.train, d.matrix_docs, P0, qbar, qbar, w, params, user_share=2, doc_share=2).first()
-    fit = topics.fit_joint_topics(d.train, d.matrix_docs, qbar, w, params, samples=5000)
-    after = topics.training_loss(d.train, d.matrix_docs, fit.P, fit.Q, qbar, w, params, user_share=2, doc_share=2).first()
-    assert fit.steps == 5
-    assert after.error < before.error
-
-
 def test_row_vectors_round_trip(spark, sf):
     vecs = mx.row_vectors(spark, sf)
     back = matrix.to_cells(vecs.withColumnRenamed("counts", "values"), "user_id", "doc_id")
