@@ -25,7 +25,10 @@ _LETTERS = np.array([chr(c).isalpha() for c in range(1 << 16)])
 
 @dataclass
 class LanguageModel:
-    """Languages and their log-probabilities, one row of ``BUCKETS`` values each, and log-priors."""
+    """Languages, their log-probabilities, and log-priors.
+
+    Each language has a row of ``BUCKETS`` values and a 0 for n-grams that don't count.
+    """
 
     languages: list[str]
     log_probs: np.ndarray
@@ -33,8 +36,8 @@ class LanguageModel:
 
 
 def _characters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(code points, offsets, letters per text); all but letters become spaces, and each text ends with one."""
-    lowered = [(t or "").lower() + " " for t in texts]
+    """(code points, offsets, letters per text); all but letters become spaces, and each text has one at either end."""
+    lowered = [f" {(t or '').lower()} " for t in texts]
     offsets = np.concatenate([[0], np.cumsum([len(t) for t in lowered])]).astype(np.int64)
     codes = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), np.uint32)
     letters = _LETTERS[np.minimum(codes, 0xFFFF)]
@@ -43,15 +46,21 @@ def _characters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nda
     return np.where(letters, codes, np.uint32(_SPACE)), offsets, np.add.reduceat(letters, offsets[:-1], dtype=np.int64)
 
 
-def _ngrams(codes: np.ndarray) -> Iterator[np.ndarray]:
-    """Hash buckets of the n-grams that start at each character, for each order."""
+def _ngrams(codes: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+    """Hash buckets of the n-grams that start at each character, for each order.
+
+    Where an n-gram would run on into the next text, the bucket is ``BUCKETS``.
+    """
     total = codes * _FACTORS[0]
     for k in range(1, max(ORDERS)):
         total = total.copy()
         total[:-k] += codes[k:] * _FACTORS[k]
         if k + 1 in ORDERS:
             spread = (total ^ (total >> np.uint32(15))) * np.uint32(0x85EBCA6B + 2 * k)
-            yield (spread >> np.uint32(16)).astype(np.int32)
+            buckets = (spread >> np.uint32(16)).astype(np.int32)
+            for back in range(1, k + 1):
+                buckets[offsets[1:] - back] = BUCKETS
+            yield buckets
 
 
 def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -71,11 +80,11 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
             texts = batch.column("text").to_pylist()
             for lang in set(langs):
                 own = [t for t, x in zip(texts, langs, strict=True) if x == lang]
-                codes, _, _ = _characters(own)
+                codes, offsets, _ = _characters(own)
                 total = sums.setdefault(lang, np.zeros(BUCKETS, np.int64))
                 rows[lang] = rows.get(lang, 0) + len(own)
-                for grams in _ngrams(codes):
-                    total += np.bincount(grams, minlength=BUCKETS)
+                for grams in _ngrams(codes, offsets):
+                    total += np.bincount(grams, minlength=BUCKETS + 1)[:BUCKETS]
         for lang, total in sums.items():
             parts = [total[i : i + _BLOCK].tobytes() for i in range(0, BUCKETS, _BLOCK)]
             n = len(parts)
@@ -103,7 +112,8 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         counts[i, r.block * _BLOCK : (r.block + 1) * _BLOCK] = np.frombuffer(r.counts, np.int64)
         rows[i] = r.rows
     smoothed = counts + 0.5
-    return LanguageModel(languages, np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32), np.log(rows / max(1, rows.sum())))
+    log_probs = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32)
+    return LanguageModel(languages, np.pad(log_probs, ((0, 0), (0, 1))), np.log(rows / max(1, rows.sum())))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -111,7 +121,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
 
     The score is the language's posterior probability.  ``und`` with score 0 is
     given for null texts and texts without a letter.  One row per input row,
-    repeated rows included; other columns are ignored.
+    repeated rows included; other columns are ignored, and an empty table gives
+    an empty result.  A text's result doesn't depend on other rows.
     """
     source = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
     kind = source.schema["id"].dataType.simpleString()
@@ -122,7 +133,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
         for batch in chunks(batches, "text"):
             codes, offsets, letters = _characters(batch.column("text").to_pylist())
             scores = np.repeat(known.log_priors[:, None], batch.num_rows, axis=1) if known.languages else np.zeros((1, batch.num_rows))
-            for grams in _ngrams(codes):
+            for grams in _ngrams(codes, offsets):
                 for i in range(len(known.languages)):
                     scores[i] += np.add.reduceat(known.log_probs[i][grams], offsets[:-1], dtype=np.float64)
             best = scores.argmax(axis=0)

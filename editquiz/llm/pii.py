@@ -64,12 +64,15 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _ibans(text: str) -> Iterator[tuple[int, int]]:
-    for found in IBAN.finditer(text):
+    found = IBAN.search(text)
+    while found:
         account = found.group()
         while account and not iban_valid(account):  # words in capitals may follow the number
             account = account.rpartition(" ")[0]
         if account:
             yield found.start(), found.start() + len(account)
+        # A code in capitals may come before the number, so a failed match is searched, too.
+        found = IBAN.search(text, found.start() + max(1, len(account)))
 
 
 def find_personal_data(text: str) -> list[tuple[str, int, int, float]]:
@@ -96,7 +99,8 @@ def scan_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Emails, IP addresses, phone numbers, card numbers that pass the Luhn check
     and bank accounts that pass the mod-97 check are always reported; the words
-    around them change only their score.  A null or empty text has no spans.
+    around them change only their score.  A null or empty text has no spans,
+    and an empty table gives an empty result.
     One row per input row, repeated rows included; other columns are ignored.
     """
     source = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))

@@ -41,8 +41,10 @@ ENDINGS = (".", "!", "?", "…", ":", ";", '"', "'", "”", "’", "»", ")", "
 
 SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "base_failed boolean, n_lines_removed long, n_words_removed long, kept boolean"
+    "base_failed boolean, kept boolean, n_lines_removed long, n_words_removed long"
 )
+#: Where the verdict stands in a row of these columns.
+KEPT = 6
 
 
 def _is_boilerplate(line: str) -> bool:
@@ -108,7 +110,7 @@ def _judge(text: str, raw: bytes, words: np.ndarray) -> tuple[tuple, str]:
     kept = not base_failed and 100 * lost <= MAX_LOST_PERCENT * n
     white = len(raw) - len(raw.translate(None, WHITE))
     symbols = len(raw) - len(raw.translate(None, SYMBOLS))
-    return (n, len(text) - white, symbols, dup_lines, repeated, base_failed, removed, lost, kept), b"\n".join(kept_lines).decode() if removed else text
+    return (n, len(text) - white, symbols, dup_lines, repeated, base_failed, kept, removed, lost), b"\n".join(kept_lines).decode() if removed else text
 
 
 def judge_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", with_text: bool = False) -> DataFrame:
@@ -155,7 +157,7 @@ def clean_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 for i, text in enumerate(batch.column(text_col).to_pylist())
             ]
             cleaned = pa.array([text for _, text in judged], pa.string()).cast(batch.schema.field(text_col).type)
-            kept = pa.array([row[-1] for row, _ in judged], pa.bool_())
+            kept = pa.array([row[KEPT] for row, _ in judged], pa.bool_())
             columns = [cleaned if i == place else column for i, column in enumerate(batch.columns)]
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names).filter(kept)
 

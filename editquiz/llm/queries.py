@@ -73,10 +73,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data in every document: counts of the common kinds, their digest and all spans."""
+    """Personal data in every document: counts of the common kinds, their digest, all spans, and how sure each is."""
     found = pii.scan_personal_data(read(spark, data_dir, "documents"))
     counts = [F.size(_of_kind("spans", k)).cast("long").alias(f"n_{k}") for k in pii.COMMON]
-    return found.select("doc_id", *counts, F.sha2(_listed(_of_kind("spans", *pii.COMMON)), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(_listed(_of_kind("spans", *pii.COMMON)), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"), F.col("spans.score").alias("scores"))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editquiz.llm.tables import stored
+from editquiz.llm.tables import free_name, stored
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kinds in the order in which spans of one start are listed: pattern, role in a credential, cheap precondition.
@@ -25,6 +25,9 @@ PATTERNS = {
     "endpoint": (r"(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[A-Za-z0-9._~:/?#@%&=+-]+", "endpoint", "contains(text, '://')"),
 }
 STRONG = ("assign", "access", "hex")
+#: A web address without a login completes a credential, but is none itself.
+ADDRESS = "address"
+LOGIN = r"://[^/?#@]+@"
 #: Shortest value of an assigned secret.
 MIN_VALUE = 6
 #: Characters between two parts of one credential at most.
@@ -55,14 +58,17 @@ def find_parts(docs: DataFrame, keys: list[str]) -> DataFrame:
     so_far = "sum(before + coalesce(length(match), 0)) over (partition by {} order by at rows unbounded preceding)".format(", ".join([*keys, "rank"]))
     placed = rows.withColumn("end", F.expr(so_far)).filter(F.col("match").isNotNull())
     long_enough = (F.col("kind") != "assign") | (_value_length(F.col("match")) >= MIN_VALUE)
-    return placed.filter(long_enough).select(*keys, "kind", "rank", "role", (F.col("end") - F.length("match")).alias("start"), "end")
+    harmless = (F.col("kind") == "endpoint") & F.col("match").rlike("^https?:") & ~F.col("match").rlike(LOGIN)
+    kind = F.when(harmless, ADDRESS).otherwise(F.col("kind")).alias("kind")
+    return placed.filter(long_enough).select(*keys, kind, "rank", "role", (F.col("end") - F.length("match")).alias("start"), "end")
 
 
 def link_parts(parts: DataFrame, keys: list[str]) -> DataFrame:
     """Strong parts, and weak ones with a complementary part within ``SCOPE`` characters.
 
     A weak secret needs an identifier or an endpoint near it, and a weak
-    identifier or endpoint needs a secret.  The text is cut into blocks of
+    identifier or endpoint needs a secret.  Plain web addresses complete others
+    only.  The text is cut into blocks of
     ``SCOPE`` characters: a part is in every block that it touches, and a weak
     one meets those of every block that its scope touches.
     """
@@ -71,7 +77,7 @@ def link_parts(parts: DataFrame, keys: list[str]) -> DataFrame:
     def blocks(first: Column, last: Column) -> Column:
         return F.explode(F.sequence(F.floor(first / SCOPE), F.floor(last / SCOPE))).alias("block")
 
-    weak = parts.filter(~strong).select("*", blocks(F.col("start") - SCOPE, F.col("end") + SCOPE))
+    weak = parts.filter(~strong & (F.col("kind") != ADDRESS)).select("*", blocks(F.col("start") - SCOPE, F.col("end") + SCOPE))
     other = parts.select(*keys, blocks(F.col("start"), F.col("end")), F.col("role").alias("other_role"), F.col("start").alias("other_start"), F.col("end").alias("other_end"))
     near = (F.col("start") <= F.col("other_end") + SCOPE) & (F.col("other_start") <= F.col("end") + SCOPE)
     completes = (F.col("role") == "secret") != (F.col("other_role") == "secret")
@@ -104,8 +110,13 @@ def row_key(id_col: str, text_col: str) -> Column:
 
 
 def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The same rows and columns, with every reported secret replaced by a mask."""
-    found = scan_secrets(docs, id_col, text_col).filter(F.size("spans") > 0).select("row_key", "spans").dropDuplicates(["row_key"])
+    """The same rows and columns, with every reported secret replaced by a mask.
+
+    Null and empty texts stay as they are, and so do repeated rows and tables
+    without rows.
+    """
+    key, spans = free_name(docs, "row_key"), free_name(docs, "spans")
+    found = scan_secrets(docs, id_col, text_col).filter(F.size("spans") > 0).select(F.col("row_key").alias(key), F.col("spans").alias(spans)).dropDuplicates([key])
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
     text = F.col(text_col).cast("string")
 
@@ -114,7 +125,7 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         mask = F.when(span["end"] <= state["at"], "").when(span["start"] < state["at"], "").otherwise(MASK)
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], gap, mask).alias("out"))
 
-    masked = F.aggregate("spans", start, step, lambda s: F.concat(s["out"], F.substring(text, (s["at"] + 1).cast("int"), F.length(text))))
-    keyed = docs.withColumn("row_key", row_key(id_col, F.coalesce(F.col(text_col).cast("string"), F.lit(""))))
-    joined = keyed.join(found, "row_key", "left")
-    return joined.withColumn(text_col, F.when(F.col("spans").isNull(), F.col(text_col)).otherwise(masked)).select(docs.columns)
+    masked = F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, (s["at"] + 1).cast("int"), F.length(text))))
+    keyed = docs.withColumn(key, row_key(id_col, F.coalesce(F.col(text_col).cast("string"), F.lit(""))))
+    joined = keyed.join(found, key, "left")
+    return joined.withColumn(text_col, F.when(F.col(spans).isNull(), F.col(text_col)).otherwise(masked)).select(docs.columns)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from editquiz.llm.tables import stored
+from editquiz.llm.tables import free_name, stored
 from editquiz.llm.text import chunks, column_bytes, mix, prefix_hashes, span_hashes
 
 #: Bytes of a string that may occur only once.
@@ -355,6 +355,34 @@ def find_repeats(source: DataFrame) -> DataFrame:
     return stored(ranges.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("ranges")), "repeats")
 
 
+def first_copies(source: DataFrame, repeats: DataFrame) -> DataFrame:
+    """(id, firsts): where the first copies of repeated windows start, by id and position, for texts that have some."""
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "text"):
+            for i, text, ranges in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), batch.column("ranges").to_pylist(), strict=True):
+                starts = np.unique(np.concatenate([np.arange(r["first"], r["last"]) for r in ranges]))
+                hashes = span_hashes(prefix_hashes(np.frombuffer(text, np.uint8)), starts, starts + LENGTH)
+                own, at = np.unique(hashes.view(np.int64), return_index=True)
+                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.full(len(own), i, np.int64)), pa.array(starts[at])], ["window", "id", "start"])
+
+    found = _with_runs(source, repeats).select("id", "text", "ranges").mapInArrow(windows, "window long, id long, start long")
+    first = found.groupBy("window").agg(F.min(F.struct("id", "start")).alias("w")).select("w.*")
+    return first.groupBy("id").agg(F.array_sort(F.collect_list("start")).alias("firsts"))
+
+
+def _without_later(text: bytes, ranges: list[dict], firsts: list[int]) -> bytes:
+    """The text without the bytes of repeated windows, but with all bytes of those that are first copies."""
+    size = len(text) + 1
+    repeated, first = np.zeros(size, np.int64), np.zeros(size, np.int64)
+    np.add.at(repeated, [r["first"] for r in ranges], 1)
+    np.add.at(repeated, [r["last"] - 1 + LENGTH for r in ranges], -1)
+    np.add.at(first, firsts, 1)
+    np.add.at(first, np.asarray(firsts, np.int64) + LENGTH, -1)
+    kept = (np.cumsum(repeated) == 0) | (np.cumsum(first) > 0)
+    return np.frombuffer(text, np.uint8)[kept[:-1]].tobytes()
+
+
 def _without(text: bytes, ranges: list[dict] | None) -> tuple[int, bytes]:
     """The number of maximal removed spans and the remaining bytes."""
     kept, at, spans = [], 0, 0
@@ -399,25 +427,34 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The same rows and columns without repeated strings; rows of which nothing is left are dropped.
+    """The same rows and columns, with only the first copy of every repeated string.
 
-    Characters that a cut splits are dropped, too.
+    The first copy is the one with the smallest id, then position; what overlaps
+    it stays whole.  Rows of which nothing is left are dropped, as are null and
+    blank texts among those that lose something; others stay as they are.
+    Characters that a cut splits are dropped, too.  Rows that share an id must
+    have the same text.  An empty table stays empty.
     """
-    removed = find_repeats(_source(docs, id_col, text_col)).withColumnRenamed("id", "repeats_id")
-    ids = removed.select("repeats_id")
+    source = _source(docs, id_col, text_col)
+    repeats = find_repeats(source)
+    key, cuts = free_name(docs, "repeats_id"), free_name(docs, "cuts")
+    firsts = first_copies(source, repeats)
+    cut = F.struct("ranges", F.coalesce("firsts", F.array().cast("array<long>")).alias("firsts")).alias(cuts)
+    removed = stored(repeats.join(firsts, "id", "left").select(F.col("id").alias(key), cut), "cuts")
+    ids = removed.select(key)
     if removed.count() <= MAX_BROADCAST_ROWS:
         ids = F.broadcast(ids)
-    match = F.col(id_col).cast("long") == F.col("repeats_id")
+    match = F.col(id_col).cast("long") == F.col(key)
     place = docs.columns.index(text_col)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, text_col):
-            pairs = zip(batch.column(text_col).to_pylist(), batch.column("ranges").to_pylist(), strict=True)
-            texts = [_without((t or "").encode(), r)[1].decode("utf-8", "ignore") for t, r in pairs]
+            pairs = zip(batch.column(text_col).to_pylist(), batch.column(cuts).to_pylist(), strict=True)
+            texts = [_without_later((t or "").encode(), c["ranges"], c["firsts"]).decode("utf-8", "ignore") for t, c in pairs]
             columns = [pa.array(texts, pa.string()).cast(c.type) if i == place else c for i, c in enumerate(batch.columns[:-1])]
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1]).filter(pa.array([bool(t.strip()) for t in texts], pa.bool_()))
 
-    hit = docs.join(ids, match, "left_semi").join(removed, match).select(*docs.columns, "ranges")
+    hit = docs.join(ids, match, "left_semi").join(removed, match).select(*docs.columns, cuts)
     return docs.join(ids, match, "left_anti").union(hit.mapInArrow(strip, docs.schema))
 
 

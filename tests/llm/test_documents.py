@@ -164,7 +164,40 @@ def test_credential_parts_at_the_edge_of_their_scope(spark):
     far = "." * 298 + " " + key + " " * 301 + access
     after_long_link = "https://example.org/" + "a/" * 400 + " " + key
     found = {r.doc_id: [(s.kind, s.start) for s in r.spans] for r in secret_scan.scan_secrets(documents(spark, [near, far, after_long_link])).collect()}
-    assert found == {0: [("key", 299), ("account", 610)], 1: [], 2: [("endpoint", 0), ("key", 821)]}
+    assert found == {0: [("key", 299), ("account", 610)], 1: [], 2: [("key", 821)]}
+
+
+def test_web_addresses_confirm_secrets(spark):
+    # Made-up credentials and links; only those with a login are secrets themselves.
+    key = "Ab1" * 13 + "x"
+    texts = ["Download https://example.org/tool-1.2.tar.gz (md5 " + "d41d8c" * 5 + ")", f"https://me:pw@example.org/ {key}", f"postgres://db.example.org/x {key}"]
+    found = {r.doc_id: [s.kind for s in r.spans] for r in secret_scan.scan_secrets(documents(spark, texts)).collect()}
+    assert found == {0: ["hex"], 1: ["endpoint", "key"], 2: ["endpoint", "key"]}
+
+
+def test_columns_named_like_internal_ones(spark, texts):
+    """Made-up columns with the names that these operators use themselves."""
+    names = ["row_key", "spans", "ranges", "repeats_id", "cuts", "firsts"]
+    docs = documents(spark, [*texts[:20], "secret=abcdefgh"])
+    docs = docs.select("*", *[F.lit(n).alias(n) for n in names])
+    for out in (secret_scan.mask_secrets(docs), suffix_dedup.without_repeats(docs)):
+        assert out.columns == docs.columns
+        rows = out.collect()
+        assert rows and all([r[n] for n in names] == names for r in rows)
+
+
+def test_first_copies_of_repeated_strings_stay(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(2000)]
+    prose = lambda n: " ".join(rng.choices(words, k=n))
+    one, two = prose(60), prose(60)
+    own = [prose(40) for _ in range(5)]
+    texts = [own[0], f"{own[1]} {one} {own[2]}", f"{own[3]} {one}", two + own[4] + two, f"{one} {two}", one, None, ""]
+    left = {r.doc_id: r.text for r in suffix_dedup.without_repeats(documents(spark, texts)).collect()}
+    assert left[0] == texts[0] and left[1] == texts[1] and left[3] == two + own[4]
+    assert left[2].strip() == own[3] and 5 not in left
+    assert left[6] is None and left[7] == ""
+    assert sum(t.count(one) for t in left.values() if t) == sum(t.count(two) for t in left.values() if t) == 1
 
 
 def test_personal_data(spark):
@@ -253,6 +286,18 @@ def test_languages(spark):
     assert found[200].lang_pred == found[201].lang_pred == "und"
 
 
+def test_languages_do_not_depend_on_other_rows(spark):
+    rng = random.Random(1)
+    words = {"aa": ["lorem", "ipsum", "an"], "bb": ["schnee", "wald", "an"]}
+    langs = {i: ("aa", "bb")[i % 2] for i in range(60)}
+    texts = [" ".join(rng.choices(words[langs[i]], k=3)) for i in range(60)] + ["an"] * 20
+    docs = documents(spark, texts, langs)
+    model = language_id.fit_languages(docs.filter("doc_id < 60"))
+    found = [sorted(language_id.predict_languages(d, model).collect()) for d in (docs.coalesce(1), docs.repartition(7), docs.orderBy(F.desc("text")))]
+    assert found[0] == found[1] == found[2]
+    assert len({r.score for r in found[0] if r.doc_id >= 60}) == 1
+
+
 def test_similar_vectors(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(40, 16))
