@@ -1,7 +1,9 @@
 """Prepare a corpus for training: clean, remove near and exact repeats, mask secrets, pack.
 
 Each stage takes (spark, docs, data_dir) and returns the documents that the
-next one works on; the last returns the packed sequences.
+next one works on; the last returns the packed sequences.  Null and empty texts
+go in the first stage, repeated rows in the second; an empty table stays empty.
+Columns of any other name stay as they are.
 """
 
 from __future__ import annotations
@@ -15,7 +17,9 @@ from editquiz.llm.tables import read, stored
 
 
 def _with_text(docs: DataFrame) -> DataFrame:
-    """Bring the character counts in line with changed texts."""
+    """Bring the character counts, if there are any, in line with changed texts."""
+    if "n_chars" not in docs.columns:
+        return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -42,7 +46,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove long strings that occur more than once; documents of which nothing is left go."""
+    """Keep only the first copy of long strings that occur more than once; documents of which nothing is left go."""
     return _with_text(suffix_dedup.without_repeats(docs))
 
 
