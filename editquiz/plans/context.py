@@ -35,10 +35,15 @@ class MatrixParams:
 
 
 class EditData:
-    """Lazily built tables for one data folder."""
+    """Lazily built tables for one data folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str, params: MatrixParams | None = None):
+    With ``matrix_dir``, the folder of a stored count matrix, that matrix is
+    read instead of being built, and the revision log isn't needed for it.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, params: MatrixParams | None = None, matrix_dir: str | None = None):
         self.spark = spark
+        self.matrix_dir = matrix_dir or None
         self.data_dir = data_dir
         self.params = params or MatrixParams()
         self.core_rounds: int | None = None
@@ -97,6 +102,9 @@ class EditData:
     @cached_property
     def matrix(self) -> DataFrame:
         """(user_id, doc_id, n, split): the core of the kept edits, without the anonymous user."""
+        if self.matrix_dir:
+            stored = readers.read_matrix(self.spark, self.matrix_dir)
+            return stored.train.withColumn("split", F.lit("train")).unionByName(stored.test.withColumn("split", F.lit("test")))
         p = self.params
         # Edits become (user, doc, n) cells first: a partial aggregate, so repeats of a pair never shuffle.
         cells = self.kept_pairs.groupBy("user_id", "doc_id").agg(F.count(F.lit(1)).alias("n"))

@@ -6,7 +6,9 @@ Run from the command line as::
 
 Every job writes Parquet (and JSON where a serving system wants it) and
 prints a one-line JSON report.  Outputs are written with ``overwrite`` into
-paths the job owns, so re-running a job replaces its previous results.
+paths the job owns, so re-running a job replaces its previous results.  Jobs
+with a ``matrix`` parameter can start from the folder of a stored count matrix
+instead of the revision log.
 """
 
 from __future__ import annotations
@@ -20,9 +22,10 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editquiz.operators import evaluate, filters, matrix, questions, sampling, stats, topic_fit, topics
+from editquiz.operators import evaluate, filters, questions, sampling, stats, topic_fit, topics
 from editquiz.operators.indexing import dense_index
-from editquiz.plans import evaluation, factors, matrices
+from editquiz.operators.matrix import svd_row_vectors
+from editquiz.plans import evaluation, exports, factors, matrices
 from editquiz.plans.context import EditData, MatrixParams
 from editquiz.sources import readers, text_files
 from editquiz.sources.writers import write_matrix, write_model
@@ -91,8 +94,8 @@ def run_content_prior(spark: SparkSession, data: str, out: str, k: int = 20, min
     return {"k": k, "rows": spark.read.parquet(path).count()}
 
 
-def run_holdout_set(spark: SparkSession, data: str, out: str) -> dict:
-    d = EditData(spark, data)
+def run_holdout_set(spark: SparkSession, data: str, out: str, matrix: str = "") -> dict:
+    d = EditData(spark, data, matrix_dir=matrix)
     _write(d.holdout, out, "holdout")
     return {"users": d.holdout_users.count(), "rows": d.holdout.count()}
 
@@ -116,20 +119,20 @@ def _eval_outputs(spark, out, d: EditData, recs: DataFrame, prefix: str) -> dict
     return {str(r["k"]): r.asDict() for r in summary.collect()}
 
 
-def run_questionnaire_offline_eval(spark: SparkSession, data: str, out: str, stratified: bool = True) -> dict:
-    d = EditData(spark, data)
+def run_questionnaire_offline_eval(spark: SparkSession, data: str, out: str, stratified: bool = True, matrix: str = "") -> dict:
+    d = EditData(spark, data, matrix_dir=matrix)
     recs = evaluation._answer_ranking(d, stratified)
     return _eval_outputs(spark, out, d, recs, "questionnaire")
 
 
-def run_popularity_baseline_eval(spark: SparkSession, data: str, out: str) -> dict:
-    d = EditData(spark, data)
+def run_popularity_baseline_eval(spark: SparkSession, data: str, out: str, matrix: str = "") -> dict:
+    d = EditData(spark, data, matrix_dir=matrix)
     return {"edits": _eval_outputs(spark, out, d, evaluation._edit_popularity(d), "edits"),
             "views": _eval_outputs(spark, out, d, evaluation._view_popularity(d), "views")}
 
 
-def run_als_baseline_eval(spark: SparkSession, data: str, out: str, rank: int = 50) -> dict:
-    d = EditData(spark, data)
+def run_als_baseline_eval(spark: SparkSession, data: str, out: str, rank: int = 50, matrix: str = "") -> dict:
+    d = EditData(spark, data, matrix_dir=matrix)
     return _eval_outputs(spark, out, d, evaluation._als(d, rank=rank), "als")
 
 
@@ -148,15 +151,50 @@ def run_one_pass_matrix(spark: SparkSession, data: str, out: str, discard_docs:
     return stats.matrix_info(m, split_col=None).drop("split").first().asDict()
 
 
-def run_edit_svd_vectors(spark: SparkSession, data: str, out: str, k: int = 20) -> dict:
+def run_edit_svd_vectors(spark: SparkSession, data: str, out: str, k: int = 20, matrix: str = "") -> dict:
     """Doc vectors from the edits, and the editor basis V that they are projected on."""
-    d = EditData(spark, data)
-    found = matrix.svd_row_vectors(d.train, k, rows=d.matrix_docs)
+    d = EditData(spark, data, matrix_dir=matrix)
+    found = svd_row_vectors(d.train, k, rows=d.matrix_docs)
     _write(found.vectors, out, "edit_vectors")
     _write(found.basis, out, "edit_basis")
     return {"singular_values": found.sigma.tolist()}
 
 
+def run_indexed_matrix_export(spark: SparkSession, data: str, out: str) -> dict:
+    """Number a stored count matrix and its TF-IDF matrix; ``data`` is the folder that both jobs wrote to."""
+    found = exports.index_matrices(readers.read_matrix(spark, data), spark.read.parquet(os.path.join(data, "tfidf")))
+    _write(found.cells, out, "cells")
+    for name, index in found.indexes.items():
+        _write(index, out, f"{name}_index")
+    return found.shapes()
+
+
+def run_core_filter(spark: SparkSession, data: str, out: str, min_doc: int = 20, min_user: int = 20,
+                    max_user_docs: int = 200_000, max_rounds: int = 100) -> dict:
+    """The activity core of the cleaned edits, and how many rounds it took to reach it."""
+    edits = EditData(spark, data).kept_pairs
+    cells = edits.groupBy("user_id", "doc_id").agg(F.count("*").alias("n"))
+    core = filters.core_filter(cells, min_doc, min_user, max_user_docs, max_rounds)
+    path = _write(edits.join(core.cells.select("user_id", "doc_id"), ["user_id", "doc_id"], "left_semi"), out, "core_edits")
+    return {"rounds": core.rounds, "edits": spark.read.parquet(path).count()}
+
+
+def run_stratify_answers(spark: SparkSession, data: str, out: str, levels: int = 7, approximate: bool = False, matrix: str = "") -> dict:
+    """The test editors' answers in levels, and the values at which they were cut."""
+    d = EditData(spark, data, matrix_dir=matrix)
+    answers = questions.projection_answers(d.visible, d.doc_vectors, d.holdout_users, d.width)
+    found = questions.stratify_answers(answers, levels, approximate)
+    _write(found.levels, out, "answer_levels")
+    return {"cuts": found.cuts}
+
+
+def run_title_words(spark: SparkSession, data: str, out: str) -> dict:
+    """Word counts of all article titles, and the vocabulary with its dense indices."""
+    counts, vocabulary = matrices.title_words(spark, data)
+    _write(counts, out, "title_words")
+    return {"words": spark.read.parquet(_write(vocabulary, out, "title_vocabulary")).count()}
+
+
 def run_title_map_export(spark: SparkSession, data: str, out: str) -> dict:
     """The id-to-title map as JSON lines, one {"doc_id", "title"} entry per line, written by many tasks."""
     m = readers.read_catalog(spark, data).select(F.col("doc_id").cast("string").alias("doc_id"), "title")
@@ -177,12 +215,12 @@ def run_online_bundle_export(spark: SparkSession, data: str, out: str) -> dict:
 
 
 def run_joint_topic_model(spark: SparkSession, data: str, out: str, steps: int = 500, batch_size: int = 20_000,
-                          validate: bool = True) -> dict:
+                          validate: bool = True, matrix: str = "") -> dict:
     """Fit the topic model and store it, with its training trace; report how coherent its topics are in content.
 
     With ``validate``, some cells are kept out of the fit to judge it by.
     """
-    d = EditData(spark, data)
+    d = EditData(spark, data, matrix_dir=matrix)
     fit, masked = factors.fit_model(d, validate, params=topics.ModelParams(batch_size=batch_size), steps=steps)
     prior = topic_fit.every_doc(factors.content_start(d), d.matrix_docs, fit.k).persist()
     parameters = asdict(fit.params) | {"k": fit.k, "steps": steps, "seed": fit.seed, "validate": validate}
@@ -196,13 +234,13 @@ def run_joint_topic_model(spark: SparkSession, data: str, out: str, steps: int =
     return report | {"cohesion": evaluation.summarize_cohesion(cohesion.groupBy("topic").agg(F.avg("cohesion").alias("cohesion"))).first().asDict()}
 
 
-def run_joint_model_eval(spark: SparkSession, data: str, out: str, model: str = "") -> dict:
+def run_joint_model_eval(spark: SparkSession, data: str, out: str, model: str = "", matrix: str = "") -> dict:
     """Evaluate a stored topic model, given by its folder, next to its prior; without one, fit it first."""
     if not model:
         model = os.path.join(out, "model")
-        run_joint_topic_model(spark, data, model, validate=False)
+        run_joint_topic_model(spark, data, model, validate=False, matrix=matrix)
     stored = readers.read_model(spark, model)
-    metrics = evaluation.evaluate_factors(EditData(spark, data), {"joint": stored.doc_factors, "prior": stored.prior})
+    metrics = evaluation.evaluate_factors(EditData(spark, data, matrix_dir=matrix), {"joint": stored.doc_factors, "prior": stored.prior})
     _write(metrics, out, "metrics")
     summary = evaluation.summarize_methods(spark.read.parquet(os.path.join(out, "metrics")))
     _write(summary, out, "summary")
@@ -262,6 +300,10 @@ JOBS: dict[str, Callable[..., dict]] = {
     "import-text": run_import_text,
     "one-pass-matrix": run_one_pass_matrix,
     "edit-svd-vectors": run_edit_svd_vectors,
+    "indexed-matrix-export": run_indexed_matrix_export,
+    "core-filter": run_core_filter,
+    "stratify-answers": run_stratify_answers,
+    "title-words": run_title_words,
     "title-map-export": run_title_map_export,
     "online-bundle-export": run_online_bundle_export,
     "joint-topic-model": run_joint_topic_model,

@@ -140,20 +140,18 @@ def tfidf_matrix(spark: SparkSession, data_dir: str, min_df: int = 50, max_df: f
     return text.tf_idf(d.doc_terms, d.matrix_docs, min_df, max_df)
 
 
-def title_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(doc_id, token, n): letter-run tokens of lowercased content-page titles."""
+def title_words(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, token, n) for the letter-run tokens of lowercased content-page titles, and their vocabulary (token, idx)."""
     cat = readers.read_catalog(spark, data_dir).filter(F.col("namespace") == 0)
-    toks = cat.select("doc_id", text.tokenize_letters("title").alias("tokens"))
-    counts, _ = text.count_vectorize(toks, "doc_id", "tokens")
-    return counts
+    return text.count_vectorize(cat.select("doc_id", text.tokenize_letters("title").alias("tokens")), "doc_id", "tokens")
+
+
+def title_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return title_words(spark, data_dir)[0]
 
 
 def title_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(token, idx): the title vocabulary with dense indices in token order."""
-    cat = readers.read_catalog(spark, data_dir).filter(F.col("namespace") == 0)
-    toks = cat.select("doc_id", text.tokenize_letters("title").alias("tokens"))
-    _, vocab = text.count_vectorize(toks, "doc_id", "tokens")
-    return vocab
+    return title_words(spark, data_dir)[1]
 
 
 def truncated_svd(spark: SparkSession, data_dir: str, k: int = 20, min_df: int = 50, max_df: float = 0.1) -> DataFrame:
