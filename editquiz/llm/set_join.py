@@ -83,14 +83,6 @@ def link_sets(sets: list[np.ndarray]) -> np.ndarray:
                 low, high = sorted((group, groups[x]))
                 groups[groups == high] = low
 
-    if n <= 6:
-        for x in range(n):
-            for y in range(x):
-                need = 3 * (sizes[x] + sizes[y])
-                if groups[x] != groups[y] and 7 * min(sizes[x], sizes[y]) >= need and 7 * len(np.intersect1d(sets[x], sets[y], assume_unique=True)) >= need:
-                    link(x, np.array([y]))
-        return groups
-
     order = np.argsort(sizes, kind="stable")
     sets, sizes = [sets[i] for i in order], sizes[order]
     bounds = np.concatenate([[0], np.cumsum(sizes)])
@@ -135,9 +127,17 @@ def link_sets(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _family_blocks(families: DataFrame) -> DataFrame:
-    """(id, family, task): the joins that each set takes part in; large families are cut by set size."""
-    by_size = Window.partitionBy("family").orderBy("n", "id").rowsBetween(Window.unboundedPreceding, 0)
-    placed = families.withColumn("block", F.floor((F.sum("n").over(by_size) - 1) / BLOCK_SHINGLES))
+    """(id, family, task): the joins that each set takes part in; large families are cut by set size.
+
+    Blocks are laid out from the number of sets of each size, and a size with
+    more sets than a block holds is dealt out by hash, so no task needs all
+    sets of a family.
+    """
+    sizes = families.groupBy("family", "n").agg((F.count("*") * F.col("n")).alias("held"))
+    earlier = Window.partitionBy("family").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.floor(F.coalesce(F.sum("held").over(earlier), F.lit(0)) / BLOCK_SHINGLES)
+    sizes = sizes.select("family", "n", first.alias("first"), F.ceil(F.col("held") / BLOCK_SHINGLES).alias("parts"))
+    placed = families.join(sizes, ["family", "n"]).withColumn("block", F.col("first") + F.pmod(F.xxhash64("id"), "parts")).drop("first", "parts")
     blocks = placed.groupBy("family", "block").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     a, b = blocks.alias("a"), blocks.alias("b")
     meet = a.join(b, (F.col("a.family") == F.col("b.family")) & (F.col("a.block") <= F.col("b.block")) & (4 * F.col("a.most") >= 3 * F.col("b.least")))
