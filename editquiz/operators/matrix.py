@@ -47,8 +47,8 @@ def irf_weight(cells: DataFrame, binary: bool = False, row: str = "user_id", col
     if n_rows is None:
         n_rows = base.select(row).distinct().count()
     sums = base.groupBy(col).agg(F.sum("_v").alias("_s"))
-    w = sums.select(col, F.log(F.lit(float(n_rows)) / (1.0 + F.col("_s"))).alias("_w"))
-    return base.join(w, col).select(row, col, (F.col("_v") * F.col("_w")).alias("value"))
+    weights = sums.select(col, F.log(F.lit(float(n_rows)) / (1.0 + F.col("_s"))).alias("weight"))
+    return matrix_scale(base, weights, col, "_v").select(row, col, F.col("_v").alias("value"))
 
 
 def matrix_add(a: DataFrame, b: DataFrame, keys=("doc_id", "term_id"), value: str = "n") -> DataFrame:
@@ -130,7 +130,7 @@ def to_cells(vectors: DataFrame, row: str = "user_id", col: str = "doc_id") -> D
 
 
 def _partial_moments(k: int):
-    """Per-partition row count, column sums and X'X of a k-wide vector column, as one row."""
+    """Row count, column sums and X'X of a k-wide vector column, one (place, value) row per number and partition."""
     def run(batches):
         n = 0
         total = np.zeros(k)
@@ -143,23 +143,21 @@ def _partial_moments(k: int):
             n += x.shape[0]
             total += x.sum(axis=0)
             g += x.T @ x
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([n], pa.int64()), pa.array([total.tolist()], pa.list_(pa.float64())),
-             pa.array([g.ravel().tolist()], pa.list_(pa.float64()))], names=["n", "s", "g"])
+        values = np.concatenate([[n], total, g.ravel()])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], names=["at", "v"])
     return run
 
 
 def moments(factors: DataFrame, dim: int, vec: str = "vec") -> tuple[int, np.ndarray, np.ndarray]:
-    """(rows, column sums, X'X) in one pass: each partition reduces its rows with NumPy, and the
-    driver adds one small row per partition (bounded by partitions x dim^2)."""
+    """(rows, column sums, X'X) in one pass: each partition reduces its rows with NumPy, Spark adds the
+    partitions up, and only the sums reach the driver."""
     if dim == 0:
         return factors.count(), np.zeros(0), np.zeros((0, 0))
-    parts = factors.select(F.col(vec).cast("array<double>")).mapInArrow(
-        _partial_moments(dim), "n bigint, s array<double>, g array<double>").collect()
-    n = sum(int(r["n"]) for r in parts)
-    total = np.sum([np.array(r["s"]) for r in parts], axis=0) if parts else np.zeros(dim)
-    g = np.sum([np.array(r["g"]) for r in parts], axis=0).reshape(dim, dim) if parts else np.zeros((dim, dim))
-    return n, total, g
+    parts = factors.select(F.col(vec).cast("array<double>")).mapInArrow(_partial_moments(dim), "at long, v double")
+    found = np.zeros(1 + dim + dim * dim)
+    for r in parts.groupBy("at").agg(F.sum("v").alias("v")).collect():
+        found[r["at"]] = r["v"]
+    return int(found[0]), found[1:dim + 1], found[dim + 1:].reshape(dim, dim)
 
 
 def column_stats(factors: DataFrame, dim: int, vec: str = "vec") -> dict:

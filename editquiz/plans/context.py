@@ -67,7 +67,7 @@ class EditData:
 
     @cached_property
     def doc_terms(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "doc_terms")
+        return readers.read_term_counts(self.spark, self.data_dir)
 
     @cached_property
     def doc_vectors(self) -> DataFrame:

@@ -63,7 +63,8 @@ def online_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     v, w = _vectors(spark, data_dir)
     cat = readers.read_catalog(spark, data_dir)
     shown = questions.avoid_list(questionnaire(spark, data_dir)).select("doc_id", F.lit(True).alias("_shown"))
-    indexed = dense_index(v, ["doc_id"], name="idx")
+    # Only ids are numbered, so that vectors needn't be sorted.
+    indexed = v.join(dense_index(v.select("doc_id"), ["doc_id"], name="idx"), "doc_id")
     titled = questions.attach_titles(indexed, cat)
     return titled.join(F.broadcast(shown), "doc_id", "left").select(
         "doc_id", "idx", "title", "vec", F.coalesce(F.col("_shown"), F.lit(False)).alias("avoid"))

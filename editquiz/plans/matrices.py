@@ -115,22 +115,22 @@ def co_edit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.map_concepts(read_table(spark, data_dir, "concept_terms"), read_table(spark, data_dir, "concept_docs"))
+    return text.map_concepts(readers.read_term_counts(spark, data_dir, "concept_terms"), read_table(spark, data_dir, "concept_docs"))
 
 
 def matrix_add(spark: SparkSession, data_dir: str) -> DataFrame:
     """Doc bags of words plus concept bags mapped to docs, cell by cell."""
-    a = text.sum_pairs(read_table(spark, data_dir, "doc_terms"))
+    a = text.sum_pairs(readers.read_term_counts(spark, data_dir))
     b = map_concepts(spark, data_dir)
     return matrix.matrix_add(a, b, ("doc_id", "term_id"), "n").select("doc_id", "term_id", F.col("n").cast("bigint").alias("n"))
 
 
 def prune_terms(spark: SparkSession, data_dir: str, min_df: int = 50, max_df: float = 0.1) -> DataFrame:
-    return text.prune_terms(read_table(spark, data_dir, "doc_terms"), None, min_df, max_df)
+    return text.prune_terms(readers.read_term_counts(spark, data_dir), None, min_df, max_df)
 
 
 def tf_idf(spark: SparkSession, data_dir: str, min_df: int = 50, max_df: float = 0.1) -> DataFrame:
-    return text.tf_idf(read_table(spark, data_dir, "doc_terms"), None, min_df, max_df)
+    return text.tf_idf(readers.read_term_counts(spark, data_dir), None, min_df, max_df)
 
 
 def tfidf_matrix(spark: SparkSession, data_dir: str, min_df: int = 50, max_df: float = 0.1,
@@ -171,7 +171,7 @@ def content_prior(spark: SparkSession, data_dir: str, k: int = 20, min_df: int =
     ids, sigma, v = matrix.truncated_svd(x, k)
     basis = matrix.vectors_table(spark, ids, v[:, 1:] if v.shape[1] > 1 else np.zeros((len(ids), 0)), "term_id")
     dim = max(0, v.shape[1] - 1)
-    return matrix.project_rows(x, F.broadcast(basis) if len(ids) <= 1_000_000 else basis, dim)
+    return matrix.project_rows(x, F.broadcast(basis) if v.nbytes <= matrix.MAX_BROADCAST_BYTES else basis, dim)
 
 
 def holdout_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import shutil
 import numpy as np
 import pytest
 
-from editquiz.plans import evaluation, exports, jobs, matrices
+from editquiz.plans import evaluation, exports, factors, jobs, matrices
 from tests.compare import assert_same, duck
 
 
@@ -53,3 +53,14 @@ def test_reports(spark, folder, stored, tmp_path):
     answers = evaluation.projection_answers(spark, folder).join(matrices.holdout_set(spark, folder).select("user_id").distinct(), "user_id")
     assert np.allclose(cuts, np.quantile(answers.toPandas().answer, np.arange(1, 7) / 7))
     assert jobs.run_title_words(spark, folder, str(tmp_path))["words"] == matrices.title_vocabulary(spark, folder).count() > 0
+
+
+def test_online_bundle(spark, folder, tmp_path):
+    """What a questionnaire service loads: vectors by dense index, titles, and the articles shown in questions."""
+    report = jobs.run_online_bundle_export(spark, folder, str(tmp_path))
+    vectors = duck(folder).execute("SELECT doc_id, vec FROM doc_vectors ORDER BY doc_id").fetchall()
+    found = sorted(spark.read.parquet(f"{tmp_path}/factors").collect())
+    assert [(r.idx, r.doc_id, r.vec) for r in found] == [(i, d, v) for i, (d, v) in enumerate(vectors)]
+    shown = {r.doc_id for r in factors.questionnaire(spark, folder).collect()}
+    assert {r.doc_id for r in spark.read.parquet(f"{tmp_path}/avoid_list").collect()} == shown
+    assert (report["docs"], report["avoid"]) == (len(vectors), len(shown)) and shown
