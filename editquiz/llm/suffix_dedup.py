@@ -355,20 +355,25 @@ def find_repeats(source: DataFrame) -> DataFrame:
     return stored(ranges.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("ranges")), "repeats")
 
 
+def _window_hashes(text: bytes, ranges: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct windows of the ranges as hashes, and where each starts first."""
+    starts = np.unique(np.concatenate([np.arange(r["first"], r["last"]) for r in ranges]))
+    hashes = span_hashes(prefix_hashes(np.frombuffer(text, np.uint8)), starts, starts + LENGTH)
+    own, at = np.unique(hashes.view(np.int64), return_index=True)
+    return own, starts[at]
+
+
 def first_copies(source: DataFrame, repeats: DataFrame) -> DataFrame:
-    """(id, firsts): where the first copies of repeated windows start, by id and position, for texts that have some."""
+    """(id, firsts): the hashes of the repeated windows of which a text has the first copy, by id."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             for i, text, ranges in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), batch.column("ranges").to_pylist(), strict=True):
-                starts = np.unique(np.concatenate([np.arange(r["first"], r["last"]) for r in ranges]))
-                hashes = span_hashes(prefix_hashes(np.frombuffer(text, np.uint8)), starts, starts + LENGTH)
-                own, at = np.unique(hashes.view(np.int64), return_index=True)
-                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.full(len(own), i, np.int64)), pa.array(starts[at])], ["window", "id", "start"])
+                own, _ = _window_hashes(text, ranges)
+                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.full(len(own), i, np.int64))], ["window", "id"])
 
-    found = _with_runs(source, repeats).select("id", "text", "ranges").mapInArrow(windows, "window long, id long, start long")
-    first = found.groupBy("window").agg(F.min(F.struct("id", "start")).alias("w")).select("w.*")
-    return first.groupBy("id").agg(F.array_sort(F.collect_list("start")).alias("firsts"))
+    found = _with_runs(source, repeats).select("id", "text", "ranges").mapInArrow(windows, "window long, id long")
+    return found.groupBy("window").agg(F.min("id").alias("id")).groupBy("id").agg(F.collect_list("window").alias("firsts"))
 
 
 def _without_later(text: bytes, ranges: list[dict], firsts: list[int]) -> bytes:
@@ -377,8 +382,10 @@ def _without_later(text: bytes, ranges: list[dict], firsts: list[int]) -> bytes:
     repeated, first = np.zeros(size, np.int64), np.zeros(size, np.int64)
     np.add.at(repeated, [r["first"] for r in ranges], 1)
     np.add.at(repeated, [r["last"] - 1 + LENGTH for r in ranges], -1)
-    np.add.at(first, firsts, 1)
-    np.add.at(first, np.asarray(firsts, np.int64) + LENGTH, -1)
+    own, starts = _window_hashes(text, ranges)
+    starts = starts[np.isin(own, np.asarray(firsts, np.int64))]
+    first[starts] += 1
+    first[starts + LENGTH] -= 1
     kept = (np.cumsum(repeated) == 0) | (np.cumsum(first) > 0)
     return np.frombuffer(text, np.uint8)[kept[:-1]].tobytes()
 
