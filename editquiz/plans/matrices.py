@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editquiz.operators import filters, matrix, sampling, stats, text
-from editquiz.operators.indexing import build_index
 from editquiz.operators.topk import bottom_k_hash
 from editquiz.plans.context import EditData
 from editquiz.plans.logs import KEEP_LISTS_CTE, REVISIONS_CTE, core_rounds_sql
