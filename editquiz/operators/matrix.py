@@ -9,7 +9,6 @@ bring only that small matrix to the driver, where NumPy finishes the job.
 from __future__ import annotations
 
 import sys
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -221,67 +220,6 @@ def pca(factors: DataFrame, dim: int, k: int = 5, vec: str = "vec"):
     return loads, vals[order]
 
 
-GRAM_SVD_MAX_COLS = 4096
-
-
-def truncated_svd(cells: DataFrame, k: int = 20, row: str = "doc_id", col: str = "term_id",
-                  value: str = "weight", rows_per_bucket: int | None = None):
-    """Top-k singular values and right singular vectors of a sparse matrix (uncentred).
-
-    Columns get dense indices and rows become sparse vectors.  Up to
-    ``GRAM_SVD_MAX_COLS`` columns, one distributed pass sums the Gramian X'X
-    and NumPy takes its top eigenpairs; wider matrices use MLlib's ARPACK
-    solver over distributed Gramian-vector products.  Only V (columns x k)
-    returns to the driver, which is bounded by the vocabulary.  Each vector is signed so its largest-magnitude entry is
-    positive (ties: smaller column id).  Returns (col ids, sigma, V).
-    """
-    if not 1 <= k <= 1000:
-        raise ValueError(f"k must be between 1 and 1000, got {k}")
-    from pyspark import StorageLevel
-    from pyspark.mllib.linalg import Vectors as MV
-    from pyspark.mllib.linalg.distributed import RowMatrix
-
-    from editquiz.operators.indexing import build_index
-
-    kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    index = build_index(cells, col, name="_c", **kwargs).persist()
-    n_cols = index.count()
-    if n_cols == 0:
-        index.unpersist()
-        return [], np.zeros(0), np.zeros((0, 0))
-    indexed = cells.join(F.broadcast(index) if n_cols <= 2_000_000 else index, col)
-    rows = indexed.groupBy(row).agg(F.sort_array(F.collect_list(F.struct("_c", F.col(value).cast("double").alias("v")))).alias("_e"))
-    vec_rdd = rows.select(F.transform("_e", lambda e: e["_c"]).alias("i"), F.transform("_e", lambda e: e["v"]).alias("v")).rdd.map(
-        lambda r: MV.sparse(n_cols, r["i"], r["v"]))
-    kk = min(k, n_cols)
-    vec_rdd = vec_rdd.persist(StorageLevel.MEMORY_AND_DISK)
-    mat = RowMatrix(vec_rdd, numCols=n_cols)
-    if n_cols <= GRAM_SVD_MAX_COLS:
-        # Narrow matrix: one pass sums the columns x columns Gramian; its eigenpairs give V and sigma.
-        g = np.array(mat.computeGramianMatrix().toArray(), dtype=float)
-        vals, vecs = np.linalg.eigh(g)
-        order = np.argsort(-vals, kind="stable")[:kk]
-        sigma = np.sqrt(np.maximum(vals[order], 0.0))
-        vmat = np.array(vecs[:, order], dtype=float)
-    else:
-        # Wide matrix: ARPACK over distributed Gramian-vector products, one pass per iteration.
-        svd = mat.computeSVD(kk, computeU=False)
-        sigma = np.asarray(svd.s.toArray())
-        vmat = np.array(svd.V.toArray(), dtype=float).reshape(n_cols, -1)
-    ids = [r[col] for r in index.orderBy("_c").select(col).collect()]
-    index.unpersist()
-    vec_rdd.unpersist()
-    for c in range(vmat.shape[1]):
-        vmat[:, c] = fix_sign(vmat[:, c])
-    return ids, sigma, vmat
-
-
-def vectors_table(spark: SparkSession, ids, mat: np.ndarray, id_col: str, vec_col: str = "vec") -> DataFrame:
-    """Rows of a driver-side matrix (bounded by a vocabulary or a width) as (id, vec)."""
-    schema = T.StructType([T.StructField(id_col, T.LongType()), T.StructField(vec_col, T.ArrayType(T.DoubleType()))])
-    return spark.createDataFrame([(int(i), [float(x) for x in mat[r]]) for r, i in enumerate(ids)], schema)
-
-
 def project_rows(cells: DataFrame, basis: DataFrame, dim: int, row: str = "doc_id", col: str = "term_id",
                  value: str = "weight") -> DataFrame:
     """Row vectors X * B: join cells to the basis rows on the column key and sum per row."""
@@ -294,46 +232,3 @@ def project_rows(cells: DataFrame, basis: DataFrame, dim: int, row: str = "doc_i
 
 #: Bytes of a projection basis up to which every executor gets a copy.
 MAX_BROADCAST_BYTES = 256 << 20
-
-
-@dataclass
-class RowVectors:
-    """Short vectors of a matrix's rows, and the column basis V that they come from."""
-
-    vectors: DataFrame
-    basis: DataFrame
-    sigma: np.ndarray
-
-
-def svd_row_vectors(cells: DataFrame, k: int = 20, rows: DataFrame | None = None, transposed: bool = False,
-                    binary: bool = True, reweight: bool = True, row: str = "doc_id", col: str = "user_id",
-                    value: str = "n") -> RowVectors:
-    """One vector of k - 1 values per row: X * V without V's first column, by decreasing singular value.
-
-    ``rows`` selects the rows, and those without cells get a zero vector;
-    ``transposed`` swaps rows and columns first; ``binary`` turns values into 1;
-    ``reweight`` multiplies each column by ln(rows / (1 + its sum)).  Values
-    beyond the rank of X are 0.  V is held by the driver: columns x k doubles.
-    """
-    if not 1 <= k <= 1000:
-        raise ValueError(f"k must be between 1 and 1000, got {k}")
-    if transposed:
-        row, col = col, row
-    rows = (cells if rows is None else rows).select(row).distinct().persist()
-    x = cells.select(row, col, F.col(value).cast("double").alias("value")).join(rows, row, "left_semi")
-    if reweight:
-        x = irf_weight(x, binary, row, col, "value", n_rows=rows.count())
-    elif binary:
-        x = binarize(x, "value")
-    x = x.persist()
-    ids, sigma, v = truncated_svd(x, k, row, col, "value")
-    full = np.zeros((len(ids), k))
-    full[:, : v.shape[1]] = v
-    spark = cells.sparkSession
-    side = vectors_table(spark, ids, full[:, 1:], col)
-    if full.nbytes <= MAX_BROADCAST_BYTES:
-        side = F.broadcast(side)
-    found = project_rows(x, side, k - 1, row, col, "value")
-    zero = F.array_repeat(F.lit(0.0), k - 1)
-    vectors = rows.join(found, row, "left").select(row, F.coalesce("vec", zero).alias("vec"))
-    return RowVectors(vectors, vectors_table(spark, ids, full, col), sigma)

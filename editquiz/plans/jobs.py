@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from editquiz.operators import evaluate, filters, questions, sampling, stats, topic_fit, topics
 from editquiz.operators.indexing import dense_index
-from editquiz.operators.matrix import svd_row_vectors
+from editquiz.operators.svd import svd_row_vectors
 from editquiz.plans import evaluation, exports, factors, matrices
 from editquiz.plans.context import EditData, MatrixParams
 from editquiz.sources import readers, text_files

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editquiz.operators import filters, matrix, sampling, stats, text
+from editquiz.operators import filters, matrix, sampling, stats, svd, text
 from editquiz.operators.topk import bottom_k_hash
 from editquiz.plans.context import EditData
 from editquiz.plans.logs import KEEP_LISTS_CTE, REVISIONS_CTE, core_rounds_sql
@@ -84,7 +83,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str, min_users: Sequence[int]
 def edit_svd_vectors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """(doc_id, vec): doc vectors from who edits what, an alternative to those from texts."""
     d = EditData(spark, data_dir)
-    return matrix.svd_row_vectors(d.train, k, rows=d.matrix_docs).vectors
+    return svd.svd_row_vectors(d.train, k, rows=d.matrix_docs).vectors
 
 
 def matrix_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,21 +155,18 @@ def title_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def truncated_svd(spark: SparkSession, data_dir: str, k: int = 20, min_df: int = 50, max_df: float = 0.1) -> DataFrame:
     """(component, term_id, value, sigma): leading right singular vectors of the TF-IDF matrix."""
     x = tf_idf(spark, data_dir, min_df, max_df)
-    ids, sigma, v = matrix.truncated_svd(x, k)
-    rows = [(int(c), int(t), float(v[i, c]), float(sigma[c])) for c in range(v.shape[1]) for i, t in enumerate(ids)]
-    return spark.createDataFrame(rows, "component int, term_id bigint, value double, sigma double")
+    found = svd.singular_vectors(x, k)
+    sigma = F.array(*[F.lit(float(s)) for s in found.sigma]).cast("array<double>")
+    entries = found.vectors.select("term_id", F.posexplode("vec").alias("component", "value"))
+    return entries.select("component", "term_id", "value", F.get(sigma, F.col("component")).alias("sigma"))
 
 
 def content_prior(spark: SparkSession, data_dir: str, k: int = 20, min_df: int = 50, max_df: float = 0.1,
                   data: EditData | None = None) -> DataFrame:
     """(doc_id, vec): TF-IDF rows projected on singular vectors 2..k (the first is dropped)."""
-    if not 1 <= k <= 1000:
-        raise ValueError(f"k must be between 1 and 1000, got {k}")
+    svd.check_rank(k)
     x = tfidf_matrix(spark, data_dir, min_df, max_df, data=data).persist()
-    ids, sigma, v = matrix.truncated_svd(x, k)
-    basis = matrix.vectors_table(spark, ids, v[:, 1:] if v.shape[1] > 1 else np.zeros((len(ids), 0)), "term_id")
-    dim = max(0, v.shape[1] - 1)
-    return matrix.project_rows(x, F.broadcast(basis) if v.nbytes <= matrix.MAX_BROADCAST_BYTES else basis, dim)
+    return svd.projected(x, svd.singular_vectors(x, k))
 
 
 def holdout_set(spark: SparkSession, data_dir: str) -> DataFrame:

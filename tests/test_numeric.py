@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from editquiz.operators import matrix, questions, text, topics
+from editquiz.operators import matrix, questions, svd, text, topics
 from editquiz.plans import evaluation as ev
 from editquiz.plans import factors as fa
 from editquiz.plans import logs as lg
@@ -51,7 +51,9 @@ def test_truncated_svd_and_content_prior_match_numpy(spark, sf):
     # The default pruning keeps no terms at this scale, so use a lower document-frequency floor.
     tc = spark.read.parquet(os.path.join(sf, "doc_terms.parquet"))
     x = text.tf_idf(tc, min_df=5).persist()
-    ids, sigma, v = matrix.truncated_svd(x, k=6)
+    found = svd.singular_vectors(x, k=6)
+    sigma, lines = found.sigma, found.vectors.orderBy("term_id").collect()
+    ids, v = [r.term_id for r in lines], np.array([r.vec for r in lines])
     pdf = x.toPandas()
     docs = sorted(pdf.doc_id.unique())
     terms = sorted(pdf.term_id.unique())
@@ -67,17 +69,14 @@ def test_truncated_svd_and_content_prior_match_numpy(spark, sf):
         w = vt[c]
         w = -w if w[np.argmax(np.abs(w))] < 0 else w
         assert np.allclose(v[:, c], w, atol=1e-6)
-    basis = matrix.vectors_table(spark, ids, v[:, 1:], "term_id")
-    proj = {r.doc_id: r.vec for r in matrix.project_rows(x, basis, 5).collect()}
+    proj = {r.doc_id: r.vec for r in svd.projected(x, found).collect()}
     want = dense @ v[:, 1:]
     for d, i in di.items():
         assert np.allclose(proj[d], want[i], atol=1e-9)
 
 
-@pytest.mark.parametrize("solver_width", [4096, 10])
-def test_edit_vectors_match_numpy(spark, monkeypatch, solver_width):
-    """Both solvers; one doc has no cells, and k may exceed the rank."""
-    monkeypatch.setattr(matrix, "GRAM_SVD_MAX_COLS", solver_width)
+def test_edit_vectors_match_numpy(spark):
+    """One doc has no cells, and k may exceed the rank."""
     rng = np.random.default_rng(3)
     dense = (rng.random((30, 14)) < rng.uniform(0.1, 0.7, 14)).astype(float)
     dense[7] = 0
@@ -86,8 +85,8 @@ def test_edit_vectors_match_numpy(spark, monkeypatch, solver_width):
     x = dense * np.log(30 / (1 + dense.sum(axis=0)))
     _, _, vt = np.linalg.svd(x, full_matrices=False)
     basis = np.array([v * np.sign(v[np.argmax(np.abs(v))]) for v in vt]).T
-    for k in (6, 17) if solver_width > 14 else (6,):
-        found = matrix.svd_row_vectors(table, k, rows=spark.range(30).withColumnRenamed("id", "doc_id"))
+    for k in (6, 17):
+        found = svd.svd_row_vectors(table, k, rows=spark.range(30).withColumnRenamed("id", "doc_id"))
         got = np.array([r["vec"] for r in found.vectors.orderBy("doc_id").collect()])
         want = np.zeros((30, k - 1))
         want[:, : min(k, 14) - 1] = (x @ basis)[:, 1:k]
@@ -95,6 +94,29 @@ def test_edit_vectors_match_numpy(spark, monkeypatch, solver_width):
         assert found.basis.count() == 14
 
 
+@pytest.mark.parametrize(("centred", "rank"), [(False, 200), (True, 200), (False, 9)])
+def test_wide_singular_vectors_match_numpy(spark, monkeypatch, centred, rank):
+    """Block steps on tables: plain, about the column means, and for a matrix with fewer rows than a block."""
+    monkeypatch.setattr(svd, "MAX_GRAM_COLS", 50)
+    rng = np.random.default_rng(5)
+    dense = (rng.random((200, 500)) < 0.1) * rng.uniform(0.5, 2, (200, 500)) * 0.97 ** np.arange(500)
+    dense[rank:] = 0
+    cells = [(int(r), int(c), float(dense[r, c])) for r, c in zip(*np.nonzero(dense), strict=True)]
+    table = spark.createDataFrame(cells, "doc_id long, term_id long, weight double")
+    found = (svd.principal_axes if centred else svd.singular_vectors)(table, 4, n_rows=200)
+    got = {r.term_id: r.vec for r in found.vectors.collect()}
+    _, s, vt = np.linalg.svd(dense - dense.mean(axis=0) if centred else dense, full_matrices=False)
+    np.testing.assert_allclose(found.sigma, s[:4], rtol=1e-9)
+    for c in range(4):
+        want = vt[c] * np.sign(vt[c][np.argmax(np.abs(vt[c]))])
+        np.testing.assert_allclose([got[i][c] if i in got else 0 for i in range(500)], want, atol=1e-6)
+
+
+def test_singular_vectors_of_an_empty_matrix(spark):
+    found = svd.singular_vectors(spark.createDataFrame([], "doc_id long, term_id long, weight double"), 4)
+    assert found.k == 0 and found.vectors.count() == 0
+
+
 def test_truncated_svd_rejects_bad_rank(spark, sf):
     with pytest.raises(ValueError):
         mx.content_prior(spark, sf, k=0)
