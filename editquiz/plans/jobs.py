@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from editquiz.operators import evaluate, filters, questions, sampling, stats, topic_fit, topics
 from editquiz.operators.indexing import dense_index
 from editquiz.operators.svd import svd_row_vectors
-from editquiz.plans import evaluation, exports, factors, matrices
+from editquiz.plans import discovery, evaluation, exports, factors, matrices
 from editquiz.plans.context import EditData, MatrixParams
 from editquiz.sources import readers, text_files
 from editquiz.sources.writers import write_matrix, write_model
@@ -247,6 +247,13 @@ def run_joint_model_eval(spark: SparkSession, data: str, out: str, model: str =
     return {f"{r.method} {r.k}": r.recall_mean for r in summary.collect()}
 
 
+def run_editor_fold_in(spark: SparkSession, data: str, out: str, model: str = "", matrix: str = "") -> dict:
+    """Topic factors of the test editors; ``model`` is the folder of a fitted model, else the content prior serves."""
+    doc_factors = readers.read_model(spark, model).doc_factors if model else None
+    _write(discovery.editor_fold_in(spark, data, doc_factors, EditData(spark, data, matrix_dir=matrix)), out, "editor_factors")
+    return {"editors": spark.read.parquet(os.path.join(out, "editor_factors")).count()}
+
+
 def run_doc_index(spark: SparkSession, data: str, out: str) -> dict:
     idx = dense_index(EditData(spark, data).edit_pairs.select("doc_id").distinct(), ["doc_id"])
     _write(idx, out, "doc_index")
@@ -308,6 +315,7 @@ JOBS: dict[str, Callable[..., dict]] = {
     "online-bundle-export": run_online_bundle_export,
     "joint-topic-model": run_joint_topic_model,
     "joint-model-eval": run_joint_model_eval,
+    "editor-fold-in": run_editor_fold_in,
     "doc-index": run_doc_index,
     "stream-ingest": run_stream_ingest,
     "stream-daily-activity": run_stream_daily_activity,

@@ -51,6 +51,21 @@ def parse_lines(lines: DataFrame, schema: T.StructType, fields: list[str], neede
     return Imported(typed.filter(good).select(*fields), typed.filter(~good).select("value"))
 
 
+def parse_catalog(lines: DataFrame) -> Imported:
+    """(doc_id, namespace, title) from lines whose titles may hold tabs.
+
+    All fields from the third on make up the title, joined with commas; blanks
+    around it and then double quotes around it go.  Without a third field it is ''.
+    """
+    parts = F.split(F.regexp_replace("value", r"\A[ \t]+|[ \t]+\z", ""), "\t", -1)
+    title = F.regexp_replace(F.array_join(F.slice(parts, 3, F.greatest(F.size(parts) - 2, F.lit(0))), ","), r"\A[ \t]+|[ \t]+\z", "")
+    typed = lines.select("value", *[_typed(F.get(parts, F.lit(i)), ARTICLE_TITLES[name].dataType).alias(name)
+                                    for i, name in enumerate(["doc_id", "namespace"])],
+                         F.regexp_replace(title, r'\A"+|"+\z', "").alias("title"))
+    good = F.col("doc_id").isNotNull() & F.col("namespace").isNotNull()
+    return Imported(typed.filter(good).drop("value"), typed.filter(~good).select("value"))
+
+
 def parse_pageviews(lines: DataFrame) -> Imported:
     """One JSON object per line, each with a day's most viewed articles."""
     items = F.from_json("value", T.StructType([TOP_VIEWS["items"]]))["items"]
@@ -71,7 +86,8 @@ def import_tables(spark: SparkSession, folder: str, out: str, names: list[str] |
     for name in names or [*LAYOUTS, "top_views"]:
         path = os.path.join(folder, name + (".json" if name == "top_views" else ".tsv"))
         lines = spark.read.text(path, lineSep="\n")
-        found = parse_pageviews(lines) if name == "top_views" else parse_lines(lines, *LAYOUTS[name])
+        parse = {"top_views": parse_pageviews, "article_titles": parse_catalog}.get(name)
+        found = parse(lines) if parse else parse_lines(lines, *LAYOUTS[name])
         rejected = os.path.join(out, "rejected", name)
         found.rows.write.parquet(table_path(out, name))
         found.rejected.write.text(rejected)

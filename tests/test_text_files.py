@@ -1,7 +1,7 @@
 """Import of text files; all lines are made up for the tests."""
 
 from editquiz.plans import jobs
-from editquiz.sources import readers
+from editquiz.sources import readers, text_files
 
 
 def test_import_sets_unreadable_lines_aside(spark, tmp_path):
@@ -35,3 +35,11 @@ def test_import_sets_unreadable_lines_aside(spark, tmp_path):
     assert readers.read_revisions(spark, out).clean.count() == 3
     view = readers.read_pageviews(spark, out).first()
     assert (str(view["day"]), view["rank"], view["title"], view["views"]) == ("2017-01-31", 1, "A b", 5)
+
+
+def test_catalog_titles_may_hold_tabs(spark):
+    lines = ["10\t0\tOne\ttwo", ' 11\t0\t "Three ""four""" \t', "12\t0", "13\t0\t\tFive", "14\tx\tSix", "", '15\t4\t\\"a b"']
+    found = text_files.parse_catalog(spark.createDataFrame([(line,) for line in lines], "value string"))
+    assert {tuple(r) for r in found.rows.collect()} == {
+        (10, 0, "One,two"), (11, 0, 'Three ""four'), (12, 0, ""), (13, 0, ",Five"), (15, 4, '\\"a b')}
+    assert {r["value"] for r in found.rejected.collect()} == {"14\tx\tSix", ""}
