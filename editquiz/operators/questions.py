@@ -187,18 +187,21 @@ def latent_profiles(answers: DataFrame, centroids: DataFrame, dim: int, value: s
     return sums.select("user_id", V.assemble(dim).alias("vec"))
 
 
+def pooled_levels(answers: DataFrame, by: str, levels: int = 7) -> DataFrame:
+    """Stratify whole answer vectors ``vec``; the rows of each ``by`` value are pooled and cut on their own."""
+    L = level_count(levels)
+    cuts = exact_quantiles(answers.select(by, F.explode("vec").alias("answer")), "answer", [i / L for i in range(1, L)], [by])
+    m = F.lit((L - 1) / 2)
+    level = F.transform("vec", lambda a: (F.size(F.filter("cuts", lambda c: c < a)) - m) / m)
+    return answers.join(F.broadcast(cuts), by).withColumn("vec", level).select(answers.columns)
+
+
 def levels_by_length(answers: DataFrame, n_q: int, levels: int = 7) -> DataFrame:
     """(user_id, questions, vec): every user's stratified answers to the first 1, 2, ... n_q questions.
 
     ``answers`` is (user_id, vec).  Each length has its own cuts, pooled over
     its questions; questions that are not asked count as 0.
     """
-    L = level_count(levels)
-    asked = F.explode(F.sequence(F.lit(1), F.lit(n_q))).alias("questions")
-    each = answers.select("user_id", "vec", asked)
-    pooled = each.select("questions", F.explode(F.slice("vec", 1, F.col("questions"))).alias("answer"))
-    cuts = exact_quantiles(pooled, "answer", [i / L for i in range(1, L)], ["questions"])
-    m = F.lit((L - 1) / 2)
-    level = F.transform(F.slice("vec", 1, F.col("questions")), lambda a: (F.size(F.filter("cuts", lambda c: c < a)) - m) / m)
-    return each.join(F.broadcast(cuts), "questions").select(
-        "user_id", "questions", F.concat(level, F.array_repeat(F.lit(0.0), F.lit(n_q) - F.col("questions"))).alias("vec"))
+    asked = answers.select("user_id", "vec", F.explode(F.sequence(F.lit(1), F.lit(n_q))).alias("questions"))
+    each = pooled_levels(asked.withColumn("vec", F.slice("vec", 1, F.col("questions"))), "questions", levels)
+    return each.select("user_id", "questions", F.concat("vec", F.array_repeat(F.lit(0.0), F.lit(n_q) - F.col("questions"))).alias("vec"))

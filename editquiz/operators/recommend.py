@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from editquiz.operators.indexing import build_index, dense_index
 from editquiz.operators.topk import top_k_dot
 
 
@@ -101,14 +102,29 @@ def hits_in_order(order: DataFrame, holdout: DataFrame, k: int = 300) -> DataFra
     return truth.join(F.broadcast(head), "doc_id").select("user_id", "position", F.lit(1).alias("hit"))
 
 
-def edit_popularity_order(train: DataFrame, matrix_docs: DataFrame, k: int) -> DataFrame:
-    """(doc_id, position, score): docs by total training edits (docs without any score 0), top k."""
+def edit_popularity_order(train: DataFrame, matrix_docs: DataFrame, k: int | None = None) -> DataFrame:
+    """(doc_id, position, score): docs by total training edits (docs without any score 0), top k or all."""
     totals = train.groupBy("doc_id").agg(F.sum("n").cast("double").alias("score"))
     docs = matrix_docs.select("doc_id").distinct().join(totals, "doc_id", "left").fillna(0.0, ["score"])
+    if k is None:
+        numbered = dense_index(docs.withColumn("_fewest", -F.col("score")), ["_fewest", "doc_id"])
+        return numbered.select("doc_id", (F.col("idx") + 1).cast("int").alias("position"), "score")
     head = docs.orderBy(F.desc("score"), F.asc("doc_id")).limit(k)
     return head.withColumn("position", F.row_number().over(Window.orderBy(F.desc("score"), F.asc("doc_id"))).cast("int"))
 
 
+def unseen_positions(order: DataFrame, targets: DataFrame, seen: DataFrame) -> DataFrame:
+    """(user_id, doc_id, position): where each user's targets stand in one global ranking without the docs they have seen.
+
+    ``order`` is (doc_id, position); targets and seen docs (user_id, doc_id) must not overlap.
+    """
+    cells = targets.select("user_id", "doc_id", F.lit(0).alias("_seen")).union(
+        seen.select("user_id", "doc_id", F.lit(1)).distinct())
+    skipped = F.sum("_seen").over(Window.partitionBy("user_id").orderBy("position"))
+    placed = cells.join(order.select("doc_id", "position"), "doc_id").withColumn("position", (F.col("position") - skipped).cast("int"))
+    return placed.filter("_seen = 0").select("user_id", "doc_id", "position")
+
+
 def view_popularity_order(resolved: DataFrame, matrix_docs: DataFrame) -> DataFrame:
     """(doc_id, position): resolved page-view list restricted to matrix docs, renumbered."""
     kept = resolved.join(matrix_docs.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -124,7 +140,6 @@ def als_factors(fit_cells: DataFrame, rank: int = 50, max_iter: int = 10, reg: f
     """
     from pyspark.ml.recommendation import ALS
 
-    from editquiz.operators.indexing import build_index
     from editquiz.session import checkpoint_dir
 
     checkpoint_dir(fit_cells.sparkSession)

@@ -166,41 +166,57 @@ def bottom_k_hash(users: DataFrame, docs: DataFrame, take, seed: str, user_block
 
 
 def _ahead_kernel(keys: list[str]):
-    """Per user of a block: how many docs of the other block rank before each of the user's targets."""
+    """Per user of a block: how many unseen docs of the other block rank before each of the user's targets."""
     def kernel(users: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
+        docs = docs.sort_values("doc_id")
         ids = docs["doc_id"].to_numpy(dtype=np.int64)
         q = np.stack(docs["vec"].to_numpy()).astype(np.float64) if len(docs) else np.zeros((0, 1))
         rows, found, ahead = [], [], []
-        for row, (vec, targets, flat) in enumerate(zip(users["vec"], users["_ids"], users["_vecs"], strict=True)):
+        for row, (vec, targets, flat, seen) in enumerate(zip(users["vec"], users["_ids"], users["_vecs"], users["_seen"], strict=True)):
             scores, own = np.zeros(len(ids)), np.zeros(len(targets))
             wanted = np.asarray(flat, dtype=np.float64).reshape(len(targets), -1)
             # Left-to-right sums over dimensions for both, so that equal vectors score alike.
             for j, a in enumerate(vec[: q.shape[1]]):
                 scores += a * q[:, j]
                 own += a * wanted[:, j]
-            scores, own = np.round(scores, 9), np.round(own, 9)[:, None]
-            before = (scores > own) | ((scores == own) & (ids < np.asarray(targets)[:, None]))
-            rows += [row] * len(targets)
-            found += list(targets)
-            ahead += before.sum(axis=1).tolist()
-        out = users[keys].iloc[rows].reset_index(drop=True)
-        return out.assign(doc_id=np.array(found, dtype=np.int64), ahead=np.array(ahead, dtype=np.int64))
+            unseen = ~np.isin(ids, np.asarray(seen, dtype=np.int64))
+            # Complex numbers sort by score first, then by the place of the id; a target stands just before its own doc.
+            places = -np.round(scores, 9) + 1j * np.arange(len(ids))
+            sought = -np.round(own, 9) + 1j * (np.searchsorted(ids, np.asarray(targets, dtype=np.int64)) - 0.5)
+            order = np.argsort(sought)
+            passed = np.searchsorted(sought[order], places[unseen])
+            before = np.empty(len(order), dtype=np.int64)
+            before[order] = np.cumsum(np.bincount(passed, minlength=len(order) + 1))[: len(order)]
+            rows.append(np.full(len(order), row))
+            found.append(targets)
+            ahead.append(before)
+        out = users[keys].iloc[np.concatenate(rows) if rows else []].reset_index(drop=True)
+        return out.assign(doc_id=np.concatenate(found) if found else np.zeros(0, np.int64),
+                          ahead=np.concatenate(ahead) if ahead else np.zeros(0, np.int64))
     return kernel
 
 
 def target_positions(users: DataFrame, docs: DataFrame, targets: DataFrame, keys: tuple[str, ...] = ("user_id",),
-                     user_block: int = 16384, doc_block: int = 65536) -> DataFrame:
-    """(keys..., doc_id, position): where each user's few target docs rank among all ``docs`` by dot product.
+                     user_block: int = 16384, doc_block: int = 65536, seen: DataFrame | None = None) -> DataFrame:
+    """(keys..., doc_id, position): where each user's target docs rank among all ``docs`` by dot product.
 
     ``users`` is (keys..., vec) with ``user_id`` among the keys, ``targets`` is
-    (user_id, doc_id).  The order is that of ``top_k_dot``.  No ranking is
-    built: each pair of blocks counts the docs ahead of the targets.
+    (user_id, doc_id).  The order is that of ``top_k_dot``; docs that a user has
+    ``seen`` (user_id, doc_id) are left out of it.  No ranking is built: each
+    pair of blocks counts the docs ahead of the targets.
     """
     keys = list(keys)
     own = targets.select("user_id", "doc_id").join(docs.select("doc_id", "vec"), "doc_id")
     own = own.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("doc_id", "vec"))).alias("_t")).select(
         "user_id", F.col("_t.doc_id").alias("_ids"), F.flatten("_t.vec").alias("_vecs"))
-    u = users.select(*keys, "vec").join(own, "user_id").select(*keys, "vec", "_ids", "_vecs").persist()
+    u = users.select(*keys, "vec").join(own, "user_id")
+    none = F.array().cast("array<bigint>")
+    if seen is None:
+        u = u.withColumn("_seen", none)
+    else:
+        u = u.join(seen.groupBy("user_id").agg(F.collect_set("doc_id").alias("_seen")), "user_id", "left").withColumn(
+            "_seen", F.coalesce("_seen", none))
+    u = u.select(*keys, "vec", "_ids", "_vecs", "_seen").persist()
     d = docs.select("doc_id", "vec")
     schema = T.StructType([u.schema[k] for k in keys] + [T.StructField("doc_id", T.LongType()), T.StructField("ahead", T.LongType())])
     kernel = _ahead_kernel(keys)

@@ -39,11 +39,14 @@ class EditData:
 
     With ``matrix_dir``, the folder of a stored count matrix, that matrix is
     read instead of being built, and the revision log isn't needed for it.
+    ``holdout_dir`` is likewise the folder of a stored holdout.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, params: MatrixParams | None = None, matrix_dir: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, params: MatrixParams | None = None, matrix_dir: str | None = None,
+                 holdout_dir: str | None = None):
         self.spark = spark
         self.matrix_dir = matrix_dir or None
+        self.holdout_dir = holdout_dir or None
         self.data_dir = data_dir
         self.params = params or MatrixParams()
         self.core_rounds: int | None = None
@@ -139,6 +142,8 @@ class EditData:
 
     @cached_property
     def holdout(self) -> DataFrame:
+        if self.holdout_dir:
+            return readers.read_holdout(self.spark, self.holdout_dir)
         p = self.params
         return sampling.holdout_positives(self.test, p.holdout_size, p.holdout_max_frac, p.seed).persist()
 

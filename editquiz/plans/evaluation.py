@@ -196,28 +196,31 @@ def resolve_pageviews(spark: SparkSession, data_dir: str, day=None) -> DataFrame
     return resolve_views(readers.flatten_pageviews(top), readers.read_catalog(spark, data_dir), day, days=top)
 
 
-def _view_order(d: EditData) -> DataFrame:
+def view_order(d: EditData) -> DataFrame:
     top = read_table(d.spark, d.data_dir, "top_views")
     resolved = resolve_views(readers.flatten_pageviews(top), d.catalog, days=top)
     return recommend.view_popularity_order(resolved, d.matrix_docs)
 
 
 def _view_popularity(d: EditData, k: int = DEPTH) -> DataFrame:
-    return recommend.global_order_recs(_view_order(d), d.holdout_users, d.visible, d.holdout, k, with_score=False)
+    return recommend.global_order_recs(view_order(d), d.holdout_users, d.visible, d.holdout, k, with_score=False)
 
 
 def recommend_view_popularity(spark: SparkSession, data_dir: str, k: int = DEPTH) -> DataFrame:
     return _view_popularity(EditData(spark, data_dir), k)
 
 
-def _als(d: EditData, k: int = DEPTH, rank: int = 50) -> DataFrame:
-    fit = d.train.unionByName(d.visible)
-    users, docs = recommend.als_factors(fit, rank=rank)
-    targets = users.join(d.holdout_users, "user_id", "left_semi")
+def als_vectors(d: EditData, rank: int = 50) -> tuple[DataFrame, DataFrame]:
+    """Vectors of the holdout users and of all matrix docs from a factorisation of training and visible edits."""
+    users, docs = recommend.als_factors(d.train.unionByName(d.visible), rank=rank)
     # Matrix docs seen only in held-out cells have no factor; they stay candidates with score 0.
     cands = d.matrix_docs.join(docs, "doc_id", "left").select(
         "doc_id", F.coalesce(F.col("vec"), F.array_repeat(F.lit(0.0), rank)).alias("vec"))
-    return recommend.rank_by_scores_dense(targets, cands, d.visible, d.holdout, k)
+    return users.join(d.holdout_users, "user_id", "left_semi"), cands
+
+
+def _als(d: EditData, k: int = DEPTH, rank: int = 50) -> DataFrame:
+    return recommend.rank_by_scores_dense(*als_vectors(d, rank), d.visible, d.holdout, k)
 
 
 def recommend_als(spark: SparkSession, data_dir: str, k: int = DEPTH, rank: int = 50) -> DataFrame:
@@ -309,7 +312,7 @@ def joint_model_eval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popularity_baseline_eval(spark: SparkSession, data_dir: str, ks: Sequence[int] = KS) -> DataFrame:
     d = EditData(spark, data_dir)
-    orders = {"edits": recommend.edit_popularity_order(d.train, d.matrix_docs, max(ks)), "views": _view_order(d)}
+    orders = {"edits": recommend.edit_popularity_order(d.train, d.matrix_docs, max(ks)), "views": view_order(d)}
     edits, views = (
         evaluate.precision_recall_at_k(recommend.hits_in_order(order, d.holdout, max(ks)), d.holdout, ks).withColumn("method", F.lit(name))
         for name, order in orders.items())

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from editquiz.operators import evaluate, filters, questions, sampling, stats, topic_fit, topics
 from editquiz.operators.indexing import dense_index
 from editquiz.operators.svd import svd_row_vectors
-from editquiz.plans import discovery, evaluation, exports, factors, matrices
+from editquiz.plans import comparison, discovery, evaluation, exports, factors, matrices
 from editquiz.plans.context import EditData, MatrixParams
 from editquiz.sources import readers, text_files
 from editquiz.sources.writers import write_matrix, write_model
@@ -136,6 +136,13 @@ def run_als_baseline_eval(spark: SparkSession, data: str, out: str, rank: int =
     return _eval_outputs(spark, out, d, evaluation._als(d, rank=rank), "als")
 
 
+def run_recommender_comparison(spark: SparkSession, data: str, out: str, matrix: str = "", holdout: str = "") -> dict:
+    """All recommenders on the same editors; ``matrix`` and ``holdout`` are the folders of stored ones."""
+    recalls = _write(comparison.editor_recalls(EditData(spark, data, matrix_dir=matrix, holdout_dir=holdout)), out, "editor_recalls")
+    summary = _write(comparison.compare_methods(spark.read.parquet(recalls)), out, "comparison")
+    return {f"{r.method} {r.k}": r.recall_mean for r in spark.read.parquet(summary).collect()}
+
+
 def run_import_text(spark: SparkSession, data: str, out: str) -> dict:
     """Typed tables from tab-separated and JSON files, for all other jobs to read."""
     return text_files.import_tables(spark, data, out)
@@ -304,6 +311,7 @@ JOBS: dict[str, Callable[..., dict]] = {
     "questionnaire-offline-eval": run_questionnaire_offline_eval,
     "popularity-baseline-eval": run_popularity_baseline_eval,
     "als-baseline-eval": run_als_baseline_eval,
+    "recommender-comparison": run_recommender_comparison,
     "import-text": run_import_text,
     "one-pass-matrix": run_one_pass_matrix,
     "edit-svd-vectors": run_edit_svd_vectors,

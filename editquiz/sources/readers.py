@@ -159,6 +159,11 @@ def read_matrix(spark: SparkSession, folder: str) -> StoredMatrix:
     return StoredMatrix(part("train"), part("test"), part("user_index"), part("doc_index"), part("test_users"))
 
 
+def read_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """(user_id, doc_id, label) as written by ``plans.jobs.run_holdout_set``."""
+    return spark.read.parquet(f"{folder}/holdout")
+
+
 @dataclass
 class StoredModel:
     """A topic model written by the fitting job."""
