@@ -4,8 +4,9 @@ Each ``LENGTH``-byte window has an anchor: the k-gram in it with the smallest
 hash.  Equal windows have equal anchors, so only stretches around anchors that
 occur repeatedly need a closer look.  These are gathered by anchor into shards;
 each shard gets a suffix array (Larsson-Sadakane refinement) and its common
-prefixes (Kasai).  Windows of an anchor with more text than a shard holds are
-matched by hashes that are dealt out over all tasks.
+prefixes (Kasai).  The windows of an anchor with more text than a shard holds
+are dealt over all tasks by their hashes; each task sorts them into shards and
+merges these by binary search.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ GRAM = 24
 SHARD_BYTES = (1 << 21) - 1
 #: Neighbouring windows of a large anchor that are first compared by the bytes that all of them cover.
 STEP = 12
+#: Keys that one task merges, at some 50 bytes each.
+KEYS_PER_TASK = 2_000_000
 #: Ids up to which a table of them is sent to every executor instead of shuffling the texts to it.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -176,47 +179,50 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-class _Spread:
-    """Windows of one anchor in the shards so far: sorted hashes, their places, and whether they were matched."""
+class _Shards:
+    """Keys met so far by one hash range, as sorted shards, with one row for each and whether it was matched."""
 
     def __init__(self) -> None:
         self.shards: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
-    def match(self, hashes: np.ndarray, places: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which new windows occur in earlier shards, and the places of earlier ones that were unmatched until now."""
-        order = np.argsort(hashes, kind="stable")
-        hashes, places, seen = hashes[order], places[order], repeated[order]
-        earlier = []
-        for old, old_places, old_seen in self.shards:
-            at = np.minimum(np.searchsorted(old, hashes), len(old) - 1)
-            found = old[at] == hashes
-            seen |= found
+    def add(self, keys: np.ndarray, rows: np.ndarray, matched: np.ndarray) -> np.ndarray:
+        """Sort new rows and look them up in every shard; return all rows that are first known to be repeated now."""
+        order = np.argsort(keys, kind="stable")
+        keys, rows, matched = keys[order], rows[order], matched[order]
+        new = np.concatenate([[True], keys[1:] != keys[:-1]])
+        matched |= ~new | ~np.append(new[1:], True)
+        repeated = []
+        for old, old_rows, old_matched in self.shards:
+            at = np.minimum(np.searchsorted(old, keys), len(old) - 1)
+            found = old[at] == keys
+            matched |= found
+            new &= ~found
             fresh = np.unique(at[found])
-            fresh = fresh[~old_seen[fresh]]
-            old_seen[fresh] = True
-            earlier.append(old_places[fresh])
-        new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
-        self.shards.append((hashes[new], places[new], seen[new].copy()))
-        out = np.empty(len(seen), bool)
-        out[order] = seen
-        return out, np.concatenate(earlier) if earlier else places[:0]
+            fresh = fresh[~old_matched[fresh]]
+            old_matched[fresh] = True
+            repeated.append(old_rows[fresh])
+        repeated.append(rows[matched])
+        if new.any():
+            self.shards.append((keys[new], rows[new], matched[new]))
+        # Shards of like size become one, so that there are few to search.
+        while len(self.shards) > 1 and len(self.shards[-2][0]) < 2 * len(self.shards[-1][0]):
+            keys, rows, matched = map(np.concatenate, zip(self.shards.pop(), self.shards.pop(), strict=True))
+            order = np.argsort(keys, kind="stable")
+            self.shards.append((keys[order], rows[order], matched[order]))
+        return np.concatenate(repeated)
 
 
 def _match_anchor_rows(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """(id, first, last) start ranges of repeated windows, from (anchor, id, first, count, bytes) rows sorted by anchor."""
+    """(id, first, last) start ranges of repeated windows, from (anchor, id, first, count, bytes) rows sorted by anchor.
 
-    def search(shard: list[tuple], spread: _Spread | None) -> Iterator[tuple]:
+    Whole anchors fill a shard; none has more text than a shard holds.
+    """
+
+    def search(shard: list[tuple]) -> Iterator[tuple]:
         _, ids, origins, counts, texts = zip(*shard, strict=True)
         data = np.frombuffer(b"".join(texts), np.uint8)
         firsts = np.concatenate([[0], np.cumsum([len(t) for t in texts])[:-1]]).astype(np.int64)
-        counts = np.array(counts, np.int64)
-        repeated = repeated_starts(data, firsts, counts)
-        if spread is not None:
-            starts = np.concatenate([np.arange(f, f + c) for f, c in zip(firsts, counts, strict=True)])
-            run = np.repeat(np.arange(len(ids)), counts)
-            where = np.stack([np.array(ids)[run], np.array(origins)[run] + starts - firsts[run]], axis=1)
-            repeated[starts], earlier = spread.match(span_hashes(prefix_hashes(data), starts, starts + LENGTH), where, repeated[starts])
-            yield from ((i, at, at + 1) for i, at in earlier.tolist())
+        repeated = repeated_starts(data, firsts, np.array(counts, np.int64))
         for i, origin, first, count in zip(ids, origins, firsts, counts, strict=True):
             for a, b in zip(*_runs(repeated[first : first + count]), strict=True):
                 yield i, int(origin + a), int(origin + b)
@@ -224,25 +230,15 @@ def _match_anchor_rows(rows: Iterator[tuple]) -> Iterator[tuple]:
     shard: list[tuple] = []
     held = 0
     for _, group in groupby(rows, key=itemgetter(0)):
-        own: list[tuple] = []
-        size, spread = 0, None
-        for row in group:
-            if size + len(row[4]) > SHARD_BYTES:
-                spread = spread or _Spread()
-                yield from search(own, spread)
-                own, size = [], 0
-            own.append(row)
-            size += len(row[4])
-        if spread is not None:
-            yield from search(own, spread)
-            continue
-        if held + size > SHARD_BYTES:
-            yield from search(shard, None)
+        own = list(group)
+        size = sum(len(row[4]) for row in own)
+        if shard and held + size > SHARD_BYTES:
+            yield from search(shard)
             shard, held = [], 0
         shard += own
         held += size
     if shard:
-        yield from search(shard, None)
+        yield from search(shard)
 
 
 def _batches(rows: Iterator[tuple], names: list[str], types: list[pa.DataType]) -> Iterator[pa.RecordBatch]:
@@ -272,6 +268,33 @@ def _cut_run(prefixes: np.ndarray, anchor: int, first: int, count: int, step: in
     return keys.view(np.int64), starts, np.minimum(high + 1, first + count) - starts
 
 
+_PIECE = ["id", "anchor", "first", "count"]
+
+
+def _repeated_pieces(pieces: DataFrame) -> DataFrame:
+    """The pieces (id, anchor, first, count) whose key occurs more than once.
+
+    Every task has a range of the keys' hashes.  It sorts what arrives into
+    shards and merges them by binary search.  Pieces with an equal one in their
+    own part of the input are ``settled`` before; one of those travels, so that
+    a frequent key has few rows in its task.
+    """
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards = _Shards()
+        for batch in batches:
+            if batch.num_rows:
+                rows = np.stack([batch.column(c).to_numpy() for c in _PIECE], axis=1)
+                found = shards.add(batch.column("key").to_numpy(), rows, batch.column("settled").to_numpy(zero_copy_only=False).copy())
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found.T.copy()], _PIECE)
+
+    travelling = pieces.filter("not later").select("key", *_PIECE, "settled")
+    ranges = travelling.count() // KEYS_PER_TASK + 1
+    merged = travelling.repartition(max(ranges, pieces.sparkSession.sparkContext.defaultParallelism), "key").mapInArrow(
+        merge, "id long, anchor long, first long, count long")
+    return merged.union(pieces.filter("later").select(_PIECE))
+
+
 def _match_large_anchors(source: DataFrame, runs: DataFrame) -> DataFrame:
     """(id, first, last) start ranges of repeated windows, from (id, anchor, first, count) runs.
 
@@ -282,17 +305,23 @@ def _match_large_anchors(source: DataFrame, runs: DataFrame) -> DataFrame:
 
         def cut(batches: Iterator[pa.RecordBatch], step: int = step) -> Iterator[pa.RecordBatch]:
             for batch in chunks(batches, "text"):
+                found = []
                 for i, text, own in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), batch.column("runs").to_pylist(), strict=True):
                     prefixes = prefix_hashes(np.frombuffer(text, np.uint8))
-                    pieces = [_cut_run(prefixes, r["anchor"], r["first"], r["count"], step) for r in own]
-                    keys, firsts, counts = map(np.concatenate, zip(*pieces, strict=True))
-                    anchors = np.repeat(np.array([r["anchor"] for r in own], np.int64), [len(p[0]) for p in pieces])
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, np.full(len(keys), i, np.int64), anchors, firsts, counts)], ["key", "id", "anchor", "first", "count"])
+                    for r in own:
+                        keys, firsts, counts = _cut_run(prefixes, r["anchor"], r["first"], r["count"], step)
+                        found.append((keys, np.full(len(keys), i, np.int64), np.full(len(keys), r["anchor"], np.int64), firsts, counts))
+                if not found:
+                    continue
+                columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+                _, heads, which, times = np.unique(columns[0], return_index=True, return_inverse=True, return_counts=True)
+                later = np.ones(len(which), bool)
+                later[heads] = False
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, times[which] > 1, later)], ["key", *_PIECE, "settled", "later"])
 
         own = stored(runs.groupBy("id").agg(F.collect_list(F.struct("anchor", "first", "count")).alias("runs")), "large-runs")
-        pieces = stored(_with_runs(source, own).mapInArrow(cut, "key long, id long, anchor long, first long, count long"), "pieces")
-        repeated = pieces.groupBy("key").agg(F.count("*").alias("times")).filter("times > 1")
-        runs = pieces.join(repeated, "key", "left_semi").drop("key")
+        schema = "key long, id long, anchor long, first long, count long, settled boolean, later boolean"
+        runs = _repeated_pieces(stored(_with_runs(source, own).mapInArrow(cut, schema), "pieces"))
     return runs.select("id", "first", (F.col("first") + F.col("count")).alias("last"))
 
 

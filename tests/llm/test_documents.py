@@ -88,7 +88,21 @@ def test_remove_repeats(spark, texts):
     assert found == without_repeats(texts, suffix_dedup.LENGTH)
 
 
-def test_an_anchor_spread_over_shards(texts, monkeypatch):
+def test_shards_find_every_repeated_key():
+    """Rows arrive in batches, some settled before; each repeated one comes out exactly once."""
+    rng = np.random.default_rng(3)
+    keys = np.concatenate([rng.integers(0, 4000, 3000), np.full(300, 7), [1 << 62]])
+    rng.shuffle(keys)
+    settled = rng.random(len(keys)) < 0.02
+    shards, found = suffix_dedup._Shards(), []
+    for at in np.array_split(np.arange(len(keys)), 40):
+        found += shards.add(keys[at], at[:, None], settled[at])[:, 0].tolist()
+    times = {k: n for k, n in zip(*np.unique(keys, return_counts=True), strict=True)}
+    assert sorted(found) == [i for i, k in enumerate(keys) if times[k] > 1 or settled[i]]
+    assert len(shards.shards) < 10 and sum(len(s[0]) for s in shards.shards) == len(times)
+
+
+def test_small_shards_find_the_same(texts, monkeypatch):
     rows = []
     for i, text in enumerate(t.encode() for t in texts if t):
         found = suffix_dedup.find_anchors(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
