@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
-from functools import cache, lru_cache
+from functools import cache
 
 import pyarrow as pa
 import zstandard
@@ -35,6 +35,16 @@ def _gnu_headers(version: str, license_name: str, *subjects: str) -> tuple[str,
     )
 
 
+#: Creative Commons licences by the short form of their names, and the versions in use.
+CC_KINDS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 #: Notices as they are commonly written, by licence identifier.
 TEMPLATES = {
     "MIT": (
@@ -53,10 +63,14 @@ TEMPLATES = {
     "AGPL-3.0": ("This program is licensed under the GNU Affero General Public License, version 3.", *_gnu_headers("3", "Affero General Public License", "program")),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    "CC-BY-ND-4.0": ("Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    **{
+        f"CC-{short}-{version}": (
+            f"Licensed under CC {short} {version}.",
+            f"This work is licensed under a Creative Commons {name} {version} International License.",
+        )
+        for version in CC_VERSIONS
+        for short, name in CC_KINDS.items()
+    },
     "CC0-1.0": ("Released into the public domain under CC0 1.0.",),
     "all-rights-reserved": ("All rights reserved.",),
 }
@@ -73,9 +87,11 @@ MIN_SAVED = 4
 #: Share of a template's words that a notice must hold, in order.
 MIN_SAME = 0.75
 #: Words of the form of a licence that carry no meaning: a notice may differ in these.
-FORM = frozenset("this that the a an is are was to of in on by under with and or work works library program software file code source form released licensed license licence public terms subject into international v version".split())
+FORM = frozenset("this that the a an is are was to of in on by under with and or work works library program software file code source form released licensed license public terms subject into international v version".split())
 #: Words that turn a licence's name into that of another one.
 RENAMING = frozenset(("lesser", "affero"))
+#: British spellings, read as the templates have them.
+SPELLING = {"licence": "license", "licenced": "licensed", "licences": "licenses"}
 WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 
 
@@ -92,14 +108,7 @@ def _compressors() -> list[tuple[str, list[str], frozenset[str], zstandard.ZstdC
     return [(name, words, frozenset(words) - FORM, _compressor(words)) for name, words in notices]
 
 
-@lru_cache
-def _saved_by_itself(line: str) -> int:
-    words = WORD.findall(line.lower())
-    raw = " ".join(words).encode()
-    return len(_compressors()[0][-1].compress(raw)) - len(_compressor(words).compress(raw))
-
-
-def _identified(text: str) -> Iterator[tuple[str, int, int, int, list[str]]]:
+def _identified(text: str) -> Iterator[tuple[str, int, int, int | None, list[str]]]:
     """The licences that SPDX lines name, as ``find_licenses`` gives them."""
     known = {name.lower(): name for name in TEMPLATES}
     for line in SPDX.finditer(text):
@@ -107,7 +116,7 @@ def _identified(text: str) -> Iterator[tuple[str, int, int, int, list[str]]]:
         for found in SPDX_NAME.finditer(text, line.start("names"), line.end()):
             name = re.sub(r"(?i)(-only|-or-later|\+)$", "", found["name"])
             if found[1] != "WITH" and name not in ("NONE", "NOASSERTION"):
-                yield known.get(name.lower(), name), start, found.end(), _saved_by_itself(f"SPDX-License-Identifier: {found['name']}"), []
+                yield known.get(name.lower(), name), start, found.end(), None, []
             start = found.end()
 
 
@@ -126,8 +135,11 @@ def _same_wording(template: list[str], block: list[str]) -> tuple[int, int, list
     return None if RENAMING.intersection(added) else (first, last, missing + added)
 
 
-def find_licenses(text: str) -> list[tuple[str, int, int, int, list[str]]]:
-    """(licence, start, end, bytes saved, differing words) of every notice, by start; positions count characters."""
+def find_licenses(text: str) -> list[tuple[str, int, int, int | None, list[str]]]:
+    """(licence, start, end, bytes saved, differing words) of every notice, by start; positions count characters.
+
+    Licences named by SPDX identifiers are read, not compressed, so they save nothing: None.
+    """
     blocks: list[list[int]] = []
     for cue in CUES.finditer(text):
         start, end = max(0, cue.start() - REACH), cue.end() + REACH
@@ -138,7 +150,7 @@ def find_licenses(text: str) -> list[tuple[str, int, int, int, list[str]]]:
     out = list(_identified(text)) if blocks else []
     for start, end in blocks:
         # Lower-casing a few letters changes a text's length, so words are found first and lowered after.
-        found = [(m.group().lower(), start + m.start(), start + m.end()) for m in re.finditer(WORD.pattern, text[start:end], re.IGNORECASE | re.ASCII)]
+        found = [(SPELLING.get(w := m.group().lower(), w), start + m.start(), start + m.end()) for m in re.finditer(WORD.pattern, text[start:end], re.IGNORECASE | re.ASCII)]
         # Cut into pieces around single cues, each as long as the longest template on either side.
         while found:
             words = [w for w, _, _ in found]
@@ -161,7 +173,8 @@ def find_licenses(text: str) -> list[tuple[str, int, int, int, list[str]]]:
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each row's licence notices: (id, notices), an array of (license, start, end, saved, differing).
 
-    A null or empty text has none.  One row per input row, repeated rows
+    A null or empty text has none; of templates that save equally, the first
+    listed wins; ``saved`` is null for SPDX identifiers.  One row per input row, repeated rows
     included; an empty table gives an empty result; other columns are ignored.
     """
     source = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))

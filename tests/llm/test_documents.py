@@ -268,6 +268,23 @@ def test_other_license_headers():
     assert names("// SPDX-License-Identifier: MIT\nint x;") == ["MIT"]
     assert names("/* SPDX-License-Identifier: (GPL-2.0-or-later WITH Linux-syscall-note) OR BSD-3-Clause */") == ["GPL-2.0", "BSD-3-Clause"]
     assert names("SPDX-License-Identifier: NONE") == []
+    assert [n[3] for n in licenses.find_licenses("SPDX-License-Identifier: MIT")] == [None]
+
+
+@pytest.mark.parametrize(
+    ("notice", "license_id"),
+    [
+        ("It was published under the MIT licence.", "MIT"),
+        ("Text licensed under CC BY-SA 3.0, photos by the author.", "CC-BY-SA-3.0"),
+        ("This work is licenced under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International Licence.", "CC-BY-NC-ND-4.0"),
+        ("This work is licensed under a Creative Commons Attribution 2.5 License.", "CC-BY-2.5"),
+        ("A fishing licence costs 4.0 pounds under the new terms of the MIT fund.", None),
+    ],
+)
+def test_license_wordings(notice, license_id):
+    found = licenses.find_licenses("Some words before. " + notice + " And some words after.")
+    assert [n[0] for n in found] == [license_id] * (license_id is not None)
+    assert all(n[3] > 0 for n in found)
 
 
 def test_packing(spark):
