@@ -112,6 +112,17 @@ def test_wide_singular_vectors_match_numpy(spark, monkeypatch, centred, rank):
         np.testing.assert_allclose([got[i][c] if i in got else 0 for i in range(500)], want, atol=1e-6)
 
 
+def test_wide_singular_vectors_take_many_steps(spark, monkeypatch):
+    """Nearly equal singular values need dozens of steps, and none may cost more than the one before."""
+    monkeypatch.setattr(svd, "MAX_GRAM_COLS", 50)
+    dense = np.random.default_rng(8).uniform(0.5, 2, (700, 600)) * (np.random.default_rng(9).random((700, 600)) < 0.1)
+    cells = [(int(r), int(c), float(dense[r, c])) for r, c in zip(*np.nonzero(dense), strict=True)]
+    found = svd.singular_vectors(spark.createDataFrame(cells, "doc_id long, term_id long, weight double"), 6)
+    got = np.array([r["vec"] for r in found.vectors.orderBy("term_id").collect()])
+    np.testing.assert_allclose(found.sigma, np.linalg.svd(dense, compute_uv=False)[:6], rtol=1e-9)
+    np.testing.assert_allclose(dense.T @ (dense @ got), got * found.sigma**2, atol=1e-6)
+
+
 def test_singular_vectors_of_an_empty_matrix(spark):
     found = svd.singular_vectors(spark.createDataFrame([], "doc_id long, term_id long, weight double"), 4)
     assert found.k == 0 and found.vectors.count() == 0
