@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from editquiz.operators import matrix, questions, svd, text, topics
+from editquiz.operators import matrix, questions, svd, text, topics, topk
 from editquiz.plans import evaluation as ev
 from editquiz.plans import factors as fa
 from editquiz.plans import logs as lg
@@ -123,6 +123,22 @@ def test_wide_singular_vectors_take_many_steps(spark, monkeypatch):
     np.testing.assert_allclose(dense.T @ (dense @ got), got * found.sigma**2, atol=1e-6)
 
 
+def test_top_k_is_whole_when_blocks_lie_in_many_partitions(spark):
+    """Users and docs come from one table; equal scores go to the smaller doc."""
+    vectors = np.random.default_rng(4).normal(size=(90, 3))
+    vectors[60:] = vectors[:30]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "doc_id long, vec array<double>").persist()
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        best = topk.top_k_dot(table.withColumnRenamed("doc_id", "user_id"), table, 5, user_block=20, doc_block=30)
+        found = {(r["user_id"], r["rank"]): r["doc_id"] for r in best.collect()}
+    finally:
+        spark.conf.unset(merging)
+    scores = np.round(vectors @ vectors.T, 9)
+    assert found == {(u, i + 1): d for u in range(90) for i, d in enumerate(np.lexsort((np.arange(90), -scores[u]))[:5])}
+
+
 def test_singular_vectors_of_an_empty_matrix(spark):
     found = svd.singular_vectors(spark.createDataFrame([], "doc_id long, term_id long, weight double"), 4)
     assert found.k == 0 and found.vectors.count() == 0
