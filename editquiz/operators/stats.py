@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +23,17 @@ def user_activity(edits: DataFrame) -> DataFrame:
 
 
 def approx_doc_activity(edits: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(doc_id, edits, editors_est): exact edits, HyperLogLog++ estimate of editors.
+    """(doc_id, edits, editors_est): exact edits, HyperLogLog estimate of editors.
 
-    The sketch keeps a few kilobytes per doc and merges map-side, so it never
-    needs the set of editors of a hot page in one place.
+    The sketch grows with a doc's editors up to a few kilobytes and merges
+    map-side, so neither the many docs with few editors nor the set of editors
+    of a hot page take much memory.
     """
+    # The relative error of 2^k registers is 1.04 / sqrt(2^k); sketches have 2^4 to 2^21.
+    registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
     return edits.groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("edits"),
-        F.greatest(F.approx_count_distinct("user_id", rsd), F.lit(1)).cast("bigint").alias("editors_est"),
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", registers)), F.lit(1)).cast("bigint").alias("editors_est"),
     )
 
 

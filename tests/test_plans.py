@@ -3,7 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from editquiz.operators import stats
 from editquiz.plans import evaluation, factors, logs, matrices
 
 
@@ -76,3 +78,12 @@ def test_single_reader_neither_caches_nor_reads_unused_columns(spark, sf):
     assert "InMemoryTableScan" not in text
     scan = text[text.index("revisions.parquet"):]
     assert "rev_ts" not in scan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_sketches_of_docs_with_few_editors_are_small(spark):
+    """A task holds a sketch for every doc it meets, so their size must follow the editors."""
+    edits = spark.range(40_000).select((F.col("id") % 20_000).alias("doc_id"), F.col("id").alias("user_id"))
+    found = stats.approx_doc_activity(edits)
+    assert found.filter("edits <> 2 or editors_est <> 2").count() == 0
+    # Other aggregates hold buffers of one size for all docs.
+    assert "ObjectHashAggregate" in plan_text(found)
