@@ -385,11 +385,9 @@ def find_repeats(source: DataFrame) -> DataFrame:
 
 
 def _window_hashes(text: bytes, ranges: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct windows of the ranges as hashes, and where each starts first."""
+    """Where the windows of the ranges start, in order, and their hashes."""
     starts = np.unique(np.concatenate([np.arange(r["first"], r["last"]) for r in ranges]))
-    hashes = span_hashes(prefix_hashes(np.frombuffer(text, np.uint8)), starts, starts + LENGTH)
-    own, at = np.unique(hashes.view(np.int64), return_index=True)
-    return own, starts[at]
+    return starts, span_hashes(prefix_hashes(np.frombuffer(text, np.uint8)), starts, starts + LENGTH).view(np.int64)
 
 
 def first_copies(source: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -398,7 +396,7 @@ def first_copies(source: DataFrame, repeats: DataFrame) -> DataFrame:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             for i, text, ranges in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), batch.column("ranges").to_pylist(), strict=True):
-                own, _ = _window_hashes(text, ranges)
+                own = np.unique(_window_hashes(text, ranges)[1])
                 yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.full(len(own), i, np.int64))], ["window", "id"])
 
     found = _with_runs(source, repeats).select("id", "text", "ranges").mapInArrow(windows, "window long, id long")
@@ -406,17 +404,18 @@ def first_copies(source: DataFrame, repeats: DataFrame) -> DataFrame:
 
 
 def _without_later(text: bytes, ranges: list[dict], firsts: list[int]) -> bytes:
-    """The text without the bytes of repeated windows, but with all bytes of those that are first copies."""
+    """The text without the bytes of windows that have an earlier copy.
+
+    If that copy is in the same text and overlaps the window, only what lies
+    beyond the copy goes, so that one whole window of a repeating pattern stays.
+    """
     size = len(text) + 1
-    repeated, first = np.zeros(size, np.int64), np.zeros(size, np.int64)
-    np.add.at(repeated, [r["first"] for r in ranges], 1)
-    np.add.at(repeated, [r["last"] - 1 + LENGTH for r in ranges], -1)
-    own, starts = _window_hashes(text, ranges)
-    starts = starts[np.isin(own, np.asarray(firsts, np.int64))]
-    first[starts] += 1
-    first[starts + LENGTH] -= 1
-    kept = (np.cumsum(repeated) == 0) | (np.cumsum(first) > 0)
-    return np.frombuffer(text, np.uint8)[kept[:-1]].tobytes()
+    starts, hashes = _window_hashes(text, ranges)
+    own, at, which = np.unique(hashes, return_index=True, return_inverse=True)
+    here = np.isin(own, np.asarray(firsts, np.int64))[which]
+    begins = np.where(here, np.maximum(starts, starts[at][which] + LENGTH), starts)
+    later = np.cumsum(np.bincount(begins, minlength=size) - np.bincount(starts + LENGTH, minlength=size))
+    return np.frombuffer(text, np.uint8)[later[:-1] == 0].tobytes()
 
 
 def _without(text: bytes, ranges: list[dict] | None) -> tuple[int, bytes]:
@@ -465,8 +464,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The same rows and columns, with only the first copy of every repeated string.
 
-    The first copy is the one with the smallest id, then position; what overlaps
-    it stays whole.  Rows of which nothing is left are dropped, as are null and
+    The first copy is the one with the smallest id, then position.  A byte goes
+    if any string that covers it has an earlier copy, even if another one that
+    covers it is a first copy.  Rows of which nothing is left are dropped, as are null and
     blank texts among those that lose something; others stay as they are.
     Characters that a cut splits are dropped, too.  Rows that share an id must
     have the same text.  An empty table stays empty.

@@ -214,6 +214,16 @@ def test_first_copies_of_repeated_strings_stay(spark):
     assert sum(t.count(one) for t in left.values() if t) == sum(t.count(two) for t in left.values() if t) == 1
 
 
+def test_later_copies_go_whatever_stands_beside_them(spark):
+    """The passage with its neighbouring letters has its first copy in document 1, the passage alone in document 0."""
+    rng = random.Random(6)
+    prose = lambda n: "".join(rng.choices("abcdefghij ", k=n)).strip()
+    shared, own = prose(320), [prose(300) for _ in range(6)]
+    texts = [f"{own[0]}x{shared}x{own[1]}", f"{own[2]}y{shared}y{own[3]}", f"{own[4]}y{shared}y{own[5]}", "pattern " * 100]
+    left = {r.doc_id: r.text for r in suffix_dedup.without_repeats(documents(spark, texts)).collect()}
+    assert left == {0: texts[0], 1: f"{own[2]}y" + f"y{own[3]}", 2: own[4] + own[5], 3: "pattern " * 25}
+
+
 def test_personal_data(spark):
     # Made-up personal data with valid checksums.
     texts = [None, "mail a.b@x.example.org or 10.0.0.1, not 10.0.0.256", "card 4111 1111 1111 1111, call +1 (555) 555-0100", "4111 1111 1111 1112", "account GB82 WEST 1234 5698 7654 32 NOW", "@@ a@b"]
