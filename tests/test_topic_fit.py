@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from editquiz.operators import quantiles, topic_fit, topics
+from editquiz.operators import quantiles, topic_fit, topics, topk
 from editquiz.operators.topk import target_positions, top_k_dot
 from editquiz.plans import jobs
 from editquiz.plans.evaluation import question_count_curve, questionnaire_offline_eval
@@ -96,6 +96,29 @@ def test_target_positions(spark):
     assert found == {t: ranks[t] for t in map(tuple, targets.collect()) if t in ranks}
 
 
+def test_users_with_many_targets_come_in_small_blocks(spark, monkeypatch):
+    """No task gets more than a bounded number of target vectors, and positions stay the same."""
+    rng = np.random.default_rng(3)
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(150, 3)))], "doc_id long, vec array<double>")
+    users = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(320, 3)))], "user_id long, vec array<double>")
+    targets = spark.range(320).select(F.col("id").alias("user_id"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(99).cast("long"))).alias("doc_id"))
+    want = {tuple(r) for r in target_positions(users, docs, targets).collect()}
+    plain = topk._ahead_kernel
+
+    def watched(keys):
+        kernel = plain(keys)
+
+        def run(block, others):
+            assert block["_ids"].map(len).sum() <= 1500
+            return kernel(block, others)
+        return run
+
+    monkeypatch.setattr(topk, "_ahead_kernel", watched)
+    monkeypatch.setattr(topk, "BLOCK_NUMBERS", 1600, raising=False)
+    assert {tuple(r) for r in target_positions(users, docs, targets).collect()} == want
+
+
+
 def test_curve_ends_at_the_full_questionnaire(spark, data_root):
     folder = f"{data_root}/sf0.01"
     curve = question_count_curve(spark, folder).collect()
