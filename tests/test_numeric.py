@@ -123,6 +123,19 @@ def test_wide_singular_vectors_take_many_steps(spark, monkeypatch):
     np.testing.assert_allclose(dense.T @ (dense @ got), got * found.sigma**2, atol=1e-6)
 
 
+def test_wide_singular_vectors_take_few_jobs(spark, monkeypatch):
+    """Every step waits for its Spark jobs, so a slowly converging matrix must not need hundreds of them."""
+    monkeypatch.setattr(svd, "MAX_GRAM_COLS", 50)
+    dense = np.random.default_rng(8).uniform(0.5, 2, (700, 600)) * (np.random.default_rng(9).random((700, 600)) < 0.1)
+    cells = [(int(r), int(c), float(dense[r, c])) for r, c in zip(*np.nonzero(dense), strict=True)]
+    spark.sparkContext.setJobGroup("few-jobs", "singular vectors")
+    try:
+        svd.singular_vectors(spark.createDataFrame(cells, "doc_id long, term_id long, weight double"), 6)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("few-jobs")) < 100
+
+
 def test_top_k_is_whole_when_blocks_lie_in_many_partitions(spark):
     """Users and docs come from one table; equal scores go to the smaller doc."""
     vectors = np.random.default_rng(4).normal(size=(90, 3))
